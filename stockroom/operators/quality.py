@@ -26,3 +26,81 @@ def find_double_postings(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFr
         & (F.col("cur.created_at") <= F.col("prev.created_at") + F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS"))
     )
     return cur.join(prev, cond, "inner").select("cur.*")
+
+
+def _violations(df: DataFrame, table: str, checks: list) -> DataFrame:
+    """Explode ``(rule, column, condition)`` checks into one row per violated check, in one scan."""
+    flagged = F.array(
+        *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for rule, col, cond in checks]
+    )
+    return (
+        df.select(F.col("id").alias("row_id"), F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("v"))
+        .select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "row_id")
+    )
+
+
+def _unique_violations(df: DataFrame, table: str, col: str) -> DataFrame:
+    """Every row whose value, lower-cased, equals another row's (count per key, then an equi-join back)."""
+    key = F.lower(F.col(col))
+    dup_keys = df.where(F.col(col).isNotNull()).groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n")).where(
+        F.col("__n") > 1
+    )
+    return df.select("id", key.alias("__k")).join(dup_keys, "__k").select(
+        F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), F.lit(col).alias("column_name"), F.col("id").alias("row_id")
+    )
+
+
+def _orphans(df: DataFrame, table: str, col: str, parent: DataFrame) -> DataFrame:
+    keys = parent.select(F.col("id").alias("__pk"))
+    return df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__pk"), "left_anti").select(
+        F.lit(table).alias("table_name"), F.lit("fk").alias("rule"), F.lit(col).alias("column_name"), F.col("id").alias("row_id")
+    )
+
+
+def check_constraints(
+    products: DataFrame, ledger: DataFrame, users: DataFrame, user_requests: DataFrame, resets: DataFrame
+) -> DataFrame:
+    """Audit the tables against their declared constraints: one row per violation.
+
+    ``table_name, rule, column_name, row_id``.  Rules: ``unique`` (case-insensitive
+    duplicates of products.code, users.username, users.email; every row of a
+    duplicate group), ``not_null``, ``enum`` (exact values), ``length`` (in
+    characters) and ``fk`` (ledger product and reset-token user).
+    """
+
+    def nn(*cols):
+        return [("not_null", c, F.col(c).isNull()) for c in cols]
+
+    def ln(limit, *cols):
+        return [("length", c, F.length(F.col(c)) > limit) for c in cols]
+
+    parts = [
+        _violations(products, "products", nn("name", "code", "type", "price", "quantity") + ln(255, "name") + ln(100, "code", "type", "brand")),
+        _violations(
+            ledger,
+            "stock_transactions",
+            nn("product_id", "transaction_type", "quantity")
+            + [("enum", "transaction_type", ~F.col("transaction_type").isin("in", "out"))]
+            + ln(100, "reference_number")
+            + ln(50, "created_by"),
+        ),
+        _violations(
+            users,
+            "users",
+            nn("username", "password", "email")
+            + [("enum", "role", F.col("role").isNotNull() & ~F.col("role").isin("admin", "staff", "user"))]
+            + ln(100, "email", "firstname", "lastname")
+            + ln(50, "username"),
+        ),
+        _violations(user_requests, "user_requests", ln(100, "email") + ln(50, "username")),
+        _violations(resets, "password_resets", nn("user_id", "token_hash", "expires_at")),
+        _unique_violations(products, "products", "code"),
+        _unique_violations(users, "users", "username"),
+        _unique_violations(users, "users", "email"),
+        _orphans(ledger, "stock_transactions", "product_id", products),
+        _orphans(resets, "password_resets", "user_id", users),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
