@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.sequencing import index_rows
 from stockroom.operators import posting
-from stockroom.operators.quality import find_double_postings
+from stockroom.operators import quality
 from stockroom.plans.reports import DEFAULT_AS_OF
 from stockroom.session import new_work_dir
 from stockroom.sources.tables import read_table
@@ -73,7 +73,7 @@ def reverse_transactions(spark: SparkSession, location: str, ids: DataFrame | No
     products = read_table(spark, location, "products")
     ledger = read_table(spark, location, "stock_transactions")
     if ids is None:
-        ids = index_rows(find_double_postings(ledger).select("id"), ["id"])
+        ids = index_rows(quality.find_double_postings(ledger).select("id"), ["id"])
     outcomes, balances, new_ledger = posting.reverse_transactions(products, ledger, ids)
     outcomes = write_table(outcomes, f"{out}/outcomes")
     balances = write_table(balances, f"{out}/balances")
