@@ -175,7 +175,7 @@ def approve_requests(users: DataFrame, user_requests: DataFrame, decisions: Data
     rows = rows.withColumn("__lu", F.lower("username")).withColumn("__le", F.lower("email"))
     rows = _flag(rows, "__lu", users.select(F.lower("username")), "__u_user")
     rows = _flag(rows, "__le", users.select(F.lower("email")), "__e_user")
-    pending = F.col("__rid").isNotNull() & (F.col("__processed") == F.lit(False))
+    pending = F.col("__rid").isNotNull() & F.coalesce(F.col("__processed") == F.lit(False), F.lit(False))
     rows = rows.withColumn(
         "__local",
         F.when(~F.coalesce(F.col("role").isin(*APPROVAL_ROLES), F.lit(False)), F.lit("invalid_role")).when(
