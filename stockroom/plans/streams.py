@@ -18,8 +18,12 @@ from stockroom.sources.tables import read_table
 from stockroom.streaming import balances, ledger
 
 
-def read_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table under ``location`` as a file stream with its declared schema."""
+def read_stream(spark: SparkSession, location: str, table: str, max_files: int | None = 1) -> DataFrame:
+    """A table under ``location`` as a file stream with its declared schema.
+
+    Files matching ``<table>*.parquet`` are taken one per micro-batch by default,
+    so a landing folder is processed in arrival order.
+    """
     reader = spark.readStream.schema(schema(table)).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
