@@ -8,6 +8,7 @@ from stockroom.functions.columns import (
     direction,
     holding_value,
     ledger_flows,
+    name_groups,
     spelling_key,
     with_canonical,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "direction",
     "holding_value",
     "ledger_flows",
+    "name_groups",
     "spelling_key",
     "with_canonical",
 ]

@@ -58,19 +58,32 @@ def as_timestamp(value) -> Column:
 def canonical_map(products: DataFrame, col: str) -> DataFrame:
     """``(key, canonical)`` for one facet column of the catalog.
 
-    A grouped ``min`` is partially aggregated on each partition before its
-    shuffle, so the map costs one small shuffle however skewed the catalog is.
-    The result has one row per distinct spelling group, which adaptive
-    execution broadcasts to the joins that use it when it is small.
+    Distinct ``(key, spelling)`` pairs come first: a hash aggregate with
+    partial aggregation before its shuffle, whatever the catalog's size or
+    skew.  Only those few pairs reach the ``min`` that picks each group's
+    smallest spelling (a string ``min`` runs as a sort-based aggregate).  The
+    result has one row per spelling group, which adaptive execution
+    broadcasts to the joins that use it when it is small.
     """
     return (
         products.select(spelling_key(col).alias("key"), F.col(col).alias("raw"))
         .where(F.col("key").isNotNull())
+        .distinct()
         .groupBy("key")
         .agg(F.min("raw").alias("canonical"))
     )
 
 
+def name_groups(grouped: DataFrame, products: DataFrame, col: str, key: str = "__key") -> DataFrame:
+    """Replace the spelling key ``key`` of per-group results by the group's canonical spelling ``col``.
+
+    Reports aggregate on the key with numeric aggregates only (hash
+    aggregation) and take the display name from the small canonical map.
+    """
+    names = canonical_map(products, col).withColumnRenamed("key", key).withColumnRenamed("canonical", col)
+    return grouped.join(names, key, "left").drop(key)
+
+
 def with_canonical(products: DataFrame, cols=("type",), suffix: str = "_group") -> DataFrame:
     """Add ``<col><suffix>``: the canonical spelling of each listed column."""
     out = products

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import holding_value, spelling_key
+from stockroom.functions import holding_value, name_groups, spelling_key
 
 PRODUCT_COLUMNS = ["id", "name", "code", "type", "brand", "price", "quantity", "image", "created_at", "updated_at"]
 CARD_COLUMNS = ["id", "name", "code", "type", "brand", "price", "quantity", "image"]
@@ -50,7 +50,9 @@ def filter_values(products: DataFrame) -> DataFrame:
     ).select("p.facet", "p.raw")
     return (
         pairs.where(F.col("raw").isNotNull())
-        .groupBy("facet", spelling_key("raw").alias("key"))
+        .select("facet", spelling_key("raw").alias("key"), "raw")
+        .distinct()
+        .groupBy("facet", "key")
         .agg(F.min("raw").alias("value"))
         .where(F.col("key") != "")
         .select("facet", "value")
@@ -95,7 +97,6 @@ def dashboard_kpis(products: DataFrame, threshold: int = 50) -> DataFrame:
 
 def _type_aggregates(products: DataFrame, with_value_range: bool, with_quantity_range: bool) -> DataFrame:
     aggs = [
-        F.min("type").alias("type"),
         F.count(F.lit(1)).alias("product_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum(holding_value()).cast("decimal(31,2)").alias("total_value"),
@@ -108,15 +109,16 @@ def _type_aggregates(products: DataFrame, with_value_range: bool, with_quantity_
             F.min(holding_value()).cast("decimal(21,2)").alias("min_value"),
             F.max(holding_value()).cast("decimal(21,2)").alias("max_value"),
         ]
-    grouped = products.groupBy(spelling_key("type").alias("__key")).agg(*aggs).drop("__key")
-    return grouped.orderBy(F.col("total_value").desc_nulls_last(), F.col("type"))
+    grouped = name_groups(products.groupBy(spelling_key("type").alias("__key")).agg(*aggs), products, "type")
+    columns = ["type"] + [c for c in grouped.columns if c != "type"]
+    return grouped.select(*columns).orderBy(F.col("total_value").desc_nulls_last(), F.col("type"))
 
 
 def stock_summary_by_type(products: DataFrame) -> DataFrame:
     """Per type: product count, units, value, unweighted mean price and quantity range.
 
-    Grouping on the spelling key and taking ``min(type)`` names each group by
-    its smallest raw spelling in the same aggregate, with no extra join.
+    The catalog is aggregated on the spelling key with numeric aggregates
+    only; each group's name is joined from the small canonical map.
     """
     return _type_aggregates(products, with_value_range=False, with_quantity_range=True)
 
