@@ -121,6 +121,12 @@ def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
     """One outcome per distinct ``seq`` for independent stock-in and stock-out requests.
 
     ``seq, product_id, status, previous_quantity, new_quantity, available``.
+
+    Up to a product's first refused withdrawal every request is accepted, so
+    a running sum is exact there.  The running sum is computed in the JVM with
+    the chunked, skew-safe ``running_sum``; only the rows from each product's
+    first refusal on go through the sequential fold, starting from the exact
+    balance at that point.
     """
     checked = check_requests(dedupe_requests(requests), products)
     failed = checked.where(F.col("local_status").isNotNull()).select(
@@ -131,8 +137,29 @@ def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("new_quantity"),
         F.lit(None).cast("bigint").alias("available"),
     )
-    valid = checked.where(F.col("local_status").isNull()).withColumn("is_out", F.col("type") == "out")
-    return failed.unionByName(guarded_fold(valid))
+    valid = checked.where(F.col("local_status").isNull()).select(
+        "seq", "product_id", (F.col("type") == "out").alias("is_out"), F.col("quantity").cast("bigint"), "opening"
+    )
+    signed = F.when(F.col("is_out"), -F.col("quantity")).otherwise(F.col("quantity"))
+    ran = running_sum(valid, ["product_id"], ["seq"], signed, F.floor(F.col("seq") / F.lit(65536)), "__before", inclusive=False)
+    ran = ran.withColumn("__balance", F.col("opening") + F.col("__before"))
+    refusals = (
+        ran.where(F.col("is_out") & (F.col("quantity") > F.col("__balance")))
+        .groupBy("product_id")
+        .agg(F.min("seq").alias("__first_refusal"), F.min_by("__balance", "seq").alias("__tail_opening"))
+    )
+    marked = ran.join(refusals, "product_id", "left")
+    in_tail = F.coalesce(F.col("seq") >= F.col("__first_refusal"), F.lit(False))
+    exact = marked.where(~in_tail).select(
+        "seq",
+        "product_id",
+        F.lit("accepted").alias("status"),
+        F.col("__balance").alias("previous_quantity"),
+        (F.col("__balance") + signed).cast("bigint").alias("new_quantity"),
+        F.lit(None).cast("bigint").alias("available"),
+    )
+    tail = marked.where(in_tail).select("seq", "product_id", "is_out", "quantity", F.col("__tail_opening").alias("opening"))
+    return failed.unionByName(exact).unionByName(guarded_fold(tail))
 
 
 def closing_balances(products: DataFrame, accepted: DataFrame, as_of, order: str = "seq") -> DataFrame:
