@@ -349,7 +349,9 @@ def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
 def reverse_transactions(products: DataFrame, ledger: DataFrame, ids: DataFrame):
     """Delete listed ledger rows and undo their effect on the stored balance, with no stock check.
 
-    ``ids`` holds ``position, id``.  Returns ``(outcomes, balances, new_ledger)``:
+    ``ids`` holds ``position, id``.  The ledger is first cut to the listed ids
+    with a semi join (the id list is the small side), so only those rows meet
+    the list.  Returns ``(outcomes, balances, new_ledger)``:
     one outcome per position (``reversed`` for the first occurrence of a known
     id, else ``not_found``), the new balance of each affected catalog product
     (stored minus reversed receipts plus every other reversed quantity; it may
@@ -357,7 +359,8 @@ def reverse_transactions(products: DataFrame, ledger: DataFrame, ids: DataFrame)
     """
     firsts = ids.groupBy("id").agg(F.min("position").alias("__first"))
     listed = ids.join(firsts, "id")
-    rows = ledger.select(
+    wanted = ids.select(F.col("id").alias("__want")).distinct()
+    rows = ledger.join(wanted, ledger["id"] == wanted["__want"], "left_semi").select(
         F.col("id").alias("__lid"), F.col("product_id").alias("__pid"), F.col("quantity").alias("__q"), direction().alias("__d")
     )
     matched = listed.join(rows, listed["id"] == rows["__lid"], "left")
@@ -409,7 +412,8 @@ def delete_products(products: DataFrame, ledger: DataFrame, ids: DataFrame):
     """
     wanted = ids.select(F.col(ids.columns[0]).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
     found = wanted.join(products.select(F.col("id").alias("__pid")), wanted["id"] == F.col("__pid"), "left")
-    counts = ledger.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
+    touched = ledger.join(wanted, ledger["product_id"] == wanted["id"], "left_semi")
+    counts = touched.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
     outcomes = found.join(counts, found["id"] == counts["product_id"], "left").select(
         "id",
         F.when(F.col("__pid").isNotNull(), F.lit("deleted")).otherwise(F.lit("not_found")).alias("status"),
