@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from stockroom.functions import as_timestamp, direction
 from stockroom.functions.sequencing import running_sum
 from stockroom.functions.shipping import ship_by_value
+from stockroom.session import checkpoint_root
 
 ship_by_value(__name__)
 
@@ -61,11 +62,12 @@ def check_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _fold_partition(batches):
-    """Guarded fold over rows sorted by (product_id, seq); the balance is carried across batches."""
+    """Guarded fold over rows sorted by (group, product_id, seq); the balance is carried across batches."""
     current = None
     balance = 0
     for pdf in batches:
         n = len(pdf)
+        group = pdf["fold_group"].to_numpy(dtype="int64")
         pid = pdf["product_id"].to_numpy()
         qty = pdf["quantity"].to_numpy(dtype="int64")
         is_out = pdf["is_out"].to_numpy(dtype=bool)
@@ -74,8 +76,9 @@ def _fold_partition(batches):
         new = np.zeros(n, dtype="int64")
         refused = np.zeros(n, dtype=bool)
         for i in range(n):
-            if pid[i] != current:
-                current = pid[i]
+            key = (group[i], pid[i])
+            if key != current:
+                current = key
                 balance = int(opening[i])
             if is_out[i] and qty[i] > balance:
                 refused[i] = True
@@ -101,54 +104,43 @@ def _masked(values, hide):
     return pd.Series(values, dtype="Int64").mask(hide)
 
 
-def guarded_fold(valid: DataFrame) -> DataFrame:
-    """Apply balance-checked requests per product in ``seq`` order.
+def guarded_fold(valid: DataFrame, group: str | None = None) -> DataFrame:
+    """Apply balance-checked requests per product (and optional ``group``) in ``seq`` order.
 
-    ``valid`` holds ``seq, product_id, is_out, quantity, opening``.  Products are
-    independent, so rows are hash-partitioned on ``product_id`` and sorted
-    within each partition; one pass per partition then streams Arrow batches
-    through the fold, holding only the current product's balance.
+    ``valid`` holds ``seq, product_id, is_out, quantity, opening`` (the balance
+    before the group's first row).  Groups are independent, so rows are
+    hash-partitioned on them and sorted within each partition; one pass per
+    partition then streams Arrow batches through the fold, holding only the
+    current group's balance.
     """
-    rows = valid.select("seq", "product_id", "is_out", F.col("quantity").cast("bigint"), "opening")
+    g = F.col(group).cast("bigint") if group else F.lit(0).cast("bigint")
+    rows = valid.select(g.alias("fold_group"), "seq", "product_id", "is_out", F.col("quantity").cast("bigint"), "opening")
     return (
-        rows.repartition("product_id")
-        .sortWithinPartitions("product_id", "seq")
+        rows.repartition("fold_group", "product_id")
+        .sortWithinPartitions("fold_group", "product_id", "seq")
         .mapInPandas(_fold_partition, OUTCOME_SCHEMA)
     )
 
 
-def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """One outcome per distinct ``seq`` for independent stock-in and stock-out requests.
-
-    ``seq, product_id, status, previous_quantity, new_quantity, available``.
+def fold_with_fast_path(valid: DataFrame, group: str | None = None) -> DataFrame:
+    """Outcomes of balance-checked requests: exact running sums up to the first refusal, then the fold.
 
     Up to a product's first refused withdrawal every request is accepted, so
     a running sum is exact there.  The running sum is computed in the JVM with
-    the chunked, skew-safe ``running_sum``; only the rows from each product's
-    first refusal on go through the sequential fold, starting from the exact
+    the chunked, skew-safe ``running_sum``; only the rows from each first
+    refusal on go through the sequential fold, starting from the exact
     balance at that point.
     """
-    checked = check_requests(dedupe_requests(requests), products)
-    failed = checked.where(F.col("local_status").isNotNull()).select(
-        "seq",
-        "product_id",
-        F.col("local_status").alias("status"),
-        F.lit(None).cast("bigint").alias("previous_quantity"),
-        F.lit(None).cast("bigint").alias("new_quantity"),
-        F.lit(None).cast("bigint").alias("available"),
-    )
-    valid = checked.where(F.col("local_status").isNull()).select(
-        "seq", "product_id", (F.col("type") == "out").alias("is_out"), F.col("quantity").cast("bigint"), "opening"
-    )
+    keys = [group, "product_id"] if group else ["product_id"]
     signed = F.when(F.col("is_out"), -F.col("quantity")).otherwise(F.col("quantity"))
-    ran = running_sum(valid, ["product_id"], ["seq"], signed, F.floor(F.col("seq") / F.lit(65536)), "__before", inclusive=False)
+    ran = running_sum(valid, keys, ["seq"], signed, F.floor(F.col("seq") / F.lit(65536)), "__before", inclusive=False)
     ran = ran.withColumn("__balance", F.col("opening") + F.col("__before"))
     refusals = (
         ran.where(F.col("is_out") & (F.col("quantity") > F.col("__balance")))
-        .groupBy("product_id")
+        .groupBy(*keys)
         .agg(F.min("seq").alias("__first_refusal"), F.min_by("__balance", "seq").alias("__tail_opening"))
     )
-    marked = ran.join(refusals, "product_id", "left")
+    marked = ran.join(refusals, keys, "left")
     in_tail = F.coalesce(F.col("seq") >= F.col("__first_refusal"), F.lit(False))
     exact = marked.where(~in_tail).select(
         "seq",
@@ -158,8 +150,33 @@ def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("__balance") + signed).cast("bigint").alias("new_quantity"),
         F.lit(None).cast("bigint").alias("available"),
     )
-    tail = marked.where(in_tail).select("seq", "product_id", "is_out", "quantity", F.col("__tail_opening").alias("opening"))
-    return failed.unionByName(exact).unionByName(guarded_fold(tail))
+    tail_cols = ["seq", "product_id", "is_out", "quantity", F.col("__tail_opening").alias("opening")]
+    if group:
+        tail_cols.append(group)
+    tail = marked.where(in_tail).select(*tail_cols)
+    return exact.unionByName(guarded_fold(tail, group))
+
+
+def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """One outcome per distinct ``seq`` for independent stock-in and stock-out requests.
+
+    ``seq, product_id, status, previous_quantity, new_quantity, available``.
+    Checks that need no balance run as joins; the balance check runs through
+    ``fold_with_fast_path`` per product.
+    """
+    checked = check_requests(dedupe_requests(requests), products)
+    failed = checked.where(F.col("local_status").isNotNull()).select(
+        "seq",
+        "product_id",
+        F.col("local_status").alias("status"),
+        F.lit(None).cast("bigint").alias("previous_quantity"),
+        F.lit(None).cast("bigint").alias("new_quantity"),
+        F.lit(None).cast("bigint").alias("available"),
+    )
+    valid = checked.where(F.col("local_status").isNull()).select(
+        "seq", "product_id", (F.col("type") == "out").alias("is_out"), F.col("quantity").cast("bigint"), "opening"
+    )
+    return failed.unionByName(fold_with_fast_path(valid))
 
 
 def closing_balances(products: DataFrame, accepted: DataFrame, as_of, order: str = "seq") -> DataFrame:
@@ -210,77 +227,68 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 # ---------------------------------------------------------------- all-or-nothing batches
 
-BATCH_SCHEMA = (
-    "seq BIGINT, status STRING, committed BOOLEAN, previous_quantity BIGINT, new_quantity BIGINT, available BIGINT"
-)
+START_SCHEMA = "batch_id BIGINT, product_id BIGINT, start_balance BIGINT, committed BOOLEAN"
 
 
 def _scan_batches(batches):
-    """Run batches in order over rows sorted by (batch_order, seq), committing only clean batches.
-
-    State is the committed balance of every product seen so far.  A batch runs
-    on tentative balances that start from the committed ones and include its
-    own earlier accepted rows; it commits when none of its rows failed and it
-    was not already doomed by a failure that needs no balance.
+    """Decide batches in order from one row per (batch, product), sorted by (batch_order, product_id).
+
+    Each row carries the product's ``need`` in the batch (the smallest starting
+    balance with which none of its withdrawals is refused; NULL without
+    withdrawals) and ``net`` (the batch's net effect when all its rows pass).
+    A batch commits when it is not doomed and every product's committed
+    balance meets its need; only then do the nets move the balances.
+    Emits each (batch, product)'s starting balance and the batch verdict.
     """
     committed: dict[int, int] = {}
-    pending: list[tuple] = []
-    tentative: dict[int, int] = {}
-    clean = True
     current = None
+    rows: list[tuple] = []
+    ok = True
+    out: list[tuple] = []
 
     def flush():
-        ok = clean
         if ok:
-            committed.update(tentative)
-        out = [(s, st, ok, p, nq, av) for (s, st, p, nq, av) in pending]
-        return out
+            for _, p, start, net in rows:
+                committed[p] = start + net
+        out.extend((b, p, start, ok) for b, p, start, _ in rows)
 
-    out_rows: list[tuple] = []
     for pdf in batches:
         order = pdf["batch_order"].to_numpy(dtype="int64")
-        seq = pdf["seq"].to_numpy(dtype="int64")
+        batch = pdf["batch_id"].to_numpy(dtype="int64")
         pid = pdf["product_id"].to_numpy(dtype="int64")
-        qty = pdf["quantity"].to_numpy(dtype="int64")
-        is_out = pdf["is_out"].to_numpy(dtype=bool)
         opening = pdf["opening"].to_numpy(dtype="int64")
+        need = pdf["need"].to_numpy(dtype="float64", na_value=np.nan)
+        net = pdf["net"].to_numpy(dtype="int64")
         doomed = pdf["doomed"].to_numpy(dtype=bool)
         for i in range(len(pdf)):
             if order[i] != current:
                 if current is not None:
-                    out_rows.extend(flush())
+                    flush()
                 current = order[i]
-                pending = []
-                tentative = {}
-                clean = not doomed[i]
+                rows = []
+                ok = not doomed[i]
             p = int(pid[i])
-            bal = tentative.get(p, committed.get(p, int(opening[i])))
-            if is_out[i] and qty[i] > bal:
-                pending.append((int(seq[i]), "insufficient_stock", None, None, bal))
-                clean = False
-                continue
-            new = bal - int(qty[i]) if is_out[i] else bal + int(qty[i])
-            tentative[p] = new
-            pending.append((int(seq[i]), "accepted", bal, new, None))
-        if out_rows:
-            yield _batch_frame(out_rows)
-            out_rows = []
+            start = committed.get(p, int(opening[i]))
+            if not np.isnan(need[i]) and start < need[i]:
+                ok = False
+            rows.append((int(batch[i]), p, start, int(net[i])))
+        if out:
+            yield _start_frame(out)
+            out = []
     if current is not None:
-        out_rows.extend(flush())
-    if out_rows:
-        yield _batch_frame(out_rows)
+        flush()
+    if out:
+        yield _start_frame(out)
 
 
-def _batch_frame(rows):
-    seq, status, committed, prev, new, avail = zip(*rows)
+def _start_frame(rows):
+    batch, pid, start, ok = zip(*rows)
     return pd.DataFrame(
         {
-            "seq": np.array(seq, dtype="int64"),
-            "status": list(status),
-            "committed": np.array(committed, dtype=bool),
-            "previous_quantity": pd.array(prev, dtype="Int64"),
-            "new_quantity": pd.array(new, dtype="Int64"),
-            "available": pd.array(avail, dtype="Int64"),
+            "batch_id": np.array(batch, dtype="int64"),
+            "product_id": np.array(pid, dtype="int64"),
+            "start_balance": np.array(start, dtype="int64"),
+            "committed": np.array(ok, dtype=bool),
         }
     )
 
@@ -292,50 +300,69 @@ def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
     new_quantity, available``.  Batches run in order of their smallest ``seq``;
     a batch commits only when every request in it passes.
 
-    Everything that needs no balance runs in parallel: de-duplication, the
-    catalog join, the per-batch order and positions, and the batches already
-    doomed by an invalid, unknown or mistyped row.  Whether a batch commits
-    depends on the balances left by every earlier committed batch that shares
-    a product, so the balance pass is a single ordered scan; it receives six
-    narrow columns of the rows that still need a balance and keeps one
-    balance per product.
+    Within a batch each product's rows are independent of other products, so
+    a batch commits exactly when, for each of its products, the committed
+    balance meets that product's ``need``.  Everything is parallel except one
+    ordered scan over one narrow row per (batch, product), which carries the
+    committed balances from batch to batch.  Row statuses are then folded in
+    parallel per (batch, product) from the scanned starting balance.  The
+    checked requests and the scan's result are checkpointed to the shared
+    checkpoint folder, since several branches read them.
     """
     reqs = dedupe_requests(requests)
     order = reqs.groupBy("batch_id").agg(F.min("seq").alias("batch_order"))
     reqs = reqs.join(order, "batch_id")
-    reqs = running_sum(
-        reqs, ["batch_id"], ["seq"], F.lit(1), F.floor(F.col("seq") / F.lit(65536)), "position", inclusive=False
-    ).withColumn("position", F.col("position").cast("int"))
+    chunk = F.floor(F.col("seq") / F.lit(65536))
+    reqs = running_sum(reqs, ["batch_id"], ["seq"], F.lit(1), chunk, "position", inclusive=False).withColumn(
+        "position", F.col("position").cast("int")
+    )
     checked = check_requests(reqs, products)
     doomed = checked.groupBy("batch_id").agg(F.max(F.col("local_status").isNotNull()).alias("doomed"))
-    checked = checked.join(doomed, "batch_id")
+    checkpoint_root(requests.sparkSession)
+    checked = checked.join(doomed, "batch_id").checkpoint(eager=True)
     valid = checked.where(F.col("local_status").isNull()).select(
+        "batch_id",
         "batch_order",
         "seq",
         "product_id",
-        F.col("quantity").cast("bigint").alias("quantity"),
         (F.col("type") == "out").alias("is_out"),
+        F.col("quantity").cast("bigint").alias("quantity"),
         "opening",
         "doomed",
     )
-    scanned = valid.orderBy("batch_order", "seq").coalesce(1).mapInPandas(_scan_batches, BATCH_SCHEMA)
+    signed = F.when(F.col("is_out"), -F.col("quantity")).otherwise(F.col("quantity"))
+    prefixed = running_sum(valid, ["batch_id", "product_id"], ["seq"], signed, chunk, "__pre", inclusive=False)
+    needs = prefixed.groupBy("batch_id", "batch_order", "product_id", "opening", "doomed").agg(
+        F.max(F.when(F.col("is_out"), F.col("quantity") - F.col("__pre"))).alias("need"),
+        F.sum(signed).cast("bigint").alias("net"),
+    )
+    starts = (
+        needs.orderBy("batch_order", "product_id")
+        .coalesce(1)
+        .mapInPandas(_scan_batches, START_SCHEMA)
+        .checkpoint(eager=True)
+    )
+    seeded = valid.join(starts, ["batch_id", "product_id"]).select(
+        "seq", "batch_id", "product_id", "is_out", "quantity", F.col("start_balance").alias("opening")
+    )
+    folded = fold_with_fast_path(seeded, group="batch_id")
+    verdicts = starts.groupBy("batch_id").agg(F.min("committed").alias("committed"))
     local = checked.where(F.col("local_status").isNotNull()).select(
         "seq",
         F.col("local_status").alias("status"),
-        F.lit(False).alias("committed"),
         F.lit(None).cast("bigint").alias("previous_quantity"),
         F.lit(None).cast("bigint").alias("new_quantity"),
         F.lit(None).cast("bigint").alias("available"),
     )
-    outcomes = local.unionByName(scanned)
-    meta = checked.select("batch_id", "seq", "position", "product_id", "batch_order")
+    outcomes = local.unionByName(folded.drop("product_id"))
+    meta = checked.select("batch_id", "seq", "position", "product_id", "batch_order").join(verdicts, "batch_id", "left")
     return meta.join(outcomes, "seq").select(
         "batch_id",
         "seq",
         "position",
         "product_id",
         "status",
-        "committed",
+        F.coalesce(F.col("committed"), F.lit(False)).alias("committed"),
         "previous_quantity",
         "new_quantity",
         "available",

@@ -45,10 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     single-machine runs work out of the box.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
     if root:
+        if registered is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    if registered:
+        return registered.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stockroom jobs")
