@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stockroom.plans import streams
+from stockroom.session import new_work_dir
 from stockroom.schemas import schema
 
 T0 = dt.datetime(2025, 1, 1)
@@ -47,7 +48,7 @@ def test_balances_resume_after_a_stop(spark):
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
     catalog(landing)
     land(landing, "movement_requests", "movement_requests-001", FIRST)
-    work = f"{spark.conf.get('spark.checkpoint.dir')}/balances-restart"
+    work = new_work_dir(spark, "balances-restart")
     streams.stream_stock_balances(spark, str(landing), work)
     land(landing, "movement_requests", "movement_requests-002", SECOND)
     resumed = {r.seq: (r.status, r.balance) for r in streams.stream_stock_balances(spark, str(landing), work).collect()}
@@ -68,7 +69,7 @@ def test_balances_resume_after_a_stop(spark):
 def test_request_dedupe_across_a_restart(spark):
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
     land(landing, "movement_requests", "movement_requests-001", FIRST)
-    work = f"{spark.conf.get('spark.checkpoint.dir')}/dedupe-restart"
+    work = new_work_dir(spark, "dedupe-restart")
     streams.stream_request_dedupe(spark, str(landing), work)
     land(landing, "movement_requests", "movement_requests-002", SECOND)
     seqs = [r.seq for r in streams.stream_request_dedupe(spark, str(landing), work).collect()]
@@ -84,7 +85,7 @@ def test_ledger_ingest_writes_each_id_once(spark):
     first = [ledger_row(1, 1, "in", 5, T0), ledger_row(2, 1, " Out", 2, T0), ledger_row(3, 1, "adjust", 1, T0)]
     second = [ledger_row(2, 1, " Out", 2, T0), ledger_row(4, 2, "IN", 3, None)]
     land(landing, "stock_transactions", "stock_transactions-001", first)
-    work = f"{spark.conf.get('spark.checkpoint.dir')}/ingest-restart"
+    work = new_work_dir(spark, "ingest-restart")
     streams.stream_ledger_ingest(spark, str(landing), work)
     land(landing, "stock_transactions", "stock_transactions-002", second)
     rows = [(r.id, r.transaction_type, r.month) for r in streams.stream_ledger_ingest(spark, str(landing), work).collect()]
@@ -96,7 +97,7 @@ def test_daily_totals_across_a_restart_equal_batch_totals(spark):
     first = [ledger_row(i, 1, "in" if i % 3 else "out", i, T0 + dt.timedelta(hours=5 * i)) for i in range(1, 20)]
     second = [ledger_row(i, 2, "in" if i % 2 else "OUT ", i, T0 + dt.timedelta(hours=5 * i)) for i in range(20, 40)]
     land(landing, "stock_transactions", "stock_transactions-001", first)
-    work = f"{spark.conf.get('spark.checkpoint.dir')}/trend-restart"
+    work = new_work_dir(spark, "trend-restart")
     streams.stream_daily_trend(spark, str(landing), work)
     land(landing, "stock_transactions", "stock_transactions-002", second)
     got = {(r.date, r.transaction_type): r.total_quantity for r in streams.stream_daily_trend(spark, str(landing), work).collect()}
