@@ -64,3 +64,36 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, num_p
         numPartitions=num_partitions,
         properties=properties,
     )
+
+
+# Column defaults the tables declare; any other absent column is a typed NULL.
+DEFAULTS = {
+    ("products", "quantity"): 0,
+    ("users", "role"): "user",
+    ("user_requests", "processed"): False,
+    ("password_resets", "used"): False,
+}
+
+
+def conform_schema(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the declared column order and types of ``table``.
+
+    Older extracts may lack columns that were added later (a product's brand,
+    a user's names or picture): those come back as the declared default or a
+    typed NULL.  Present columns are cast to their declared type with
+    ``try_cast``, so a malformed value becomes NULL instead of failing the job.
+    Extra columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema(table).fields:
+        name = field.name
+        if name in present:
+            source = F.col(present[name])
+            cols.append(source.try_cast(field.dataType).alias(name) if df.schema[present[name]].dataType != field.dataType else source.alias(name))
+        else:
+            default = DEFAULTS.get((table, name))
+            cols.append(F.lit(default).cast(field.dataType).alias(name))
+    return df.select(*cols)
