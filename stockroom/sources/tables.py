@@ -24,13 +24,15 @@ def table_path(location: str, table: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{table}.{fmt}"
 
 
-def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """One table under ``location`` (``<location>/<table>.<fmt>``, a file or a folder).
 
     The declared schema is applied instead of inferring one; Parquet scans then
-    prune columns and push filters down to the files.
+    prune columns and push filters down to the files.  CSV files cannot tell
+    a NULL from an empty string unless they mark NULLs; pass
+    ``options={"nullValue": ...}`` with the marker the files use.
     """
-    reader = spark.read.schema(schema(table))
+    reader = spark.read.schema(schema(table)).options(**(options or {}))
     path = table_path(location, table, fmt)
     if fmt == "parquet":
         return reader.parquet(path)

@@ -11,10 +11,14 @@ def test_csv_and_json_round_trip(spark, small, scratch):
     products = read_table(spark, small, "products")
     folder = scratch.replace("file:", "")
     micros = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    products.write.option("header", True).option("escape", '"').option("timestampNTZFormat", micros).csv(f"{folder}/products.csv")
+    products.write.option("header", True).option("escape", '"').option("timestampNTZFormat", micros).option("nullValue", "\\N").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(
+        f"{folder}/products.csv"
+    )
     products.write.option("timestampNTZFormat", micros).json(f"{folder}/products.json")
     want = sorted(products.collect())
-    assert sorted(read_table(spark, folder, "products", "csv").collect()) == want
+    assert sorted(read_table(spark, folder, "products", "csv", {"nullValue": "\\N"}).collect()) == want
     assert sorted(read_table(spark, folder, "products", "json").collect()) == want
 
 
