@@ -43,9 +43,9 @@ def list_users(users: DataFrame) -> DataFrame:
 
 def lookup_users(users: DataFrame, ids) -> DataFrame:
     """Profiles of the listed user ids; repeats give one row, unknown ids none."""
-    from stockroom.operators.valuation import _id_frame
+    from stockroom.operators.valuation import ids_frame
 
-    wanted = _id_frame(users, ids)
+    wanted = ids_frame(users, ids)
     return users.join(wanted, users["id"] == wanted["__wanted"], "left_semi").select(
         "id", "username", "email", "role", "created_at", "firstname", "lastname", "profile_picture"
     )

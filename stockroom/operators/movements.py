@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import ReportFilter, as_timestamp, direction, spelling_key, with_canonical
+from stockroom.functions import ReportFilter, as_timestamp, direction, with_canonical
 
 LEDGER_COLUMNS = ["id", "product_id", "transaction_type", "quantity", "reference_number", "notes", "created_by", "created_at"]
 

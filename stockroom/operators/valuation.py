@@ -22,11 +22,11 @@ def lookup_products(products: DataFrame, ids: DataFrame | list) -> DataFrame:
     ``ids`` is a one-column DataFrame of ids (any name) or a Python list.  A
     semi join never multiplies rows, so repeats need no ``distinct``.
     """
-    wanted = _id_frame(products, ids)
+    wanted = ids_frame(products, ids)
     return products.join(wanted, products["id"] == wanted["__wanted"], "left_semi").select(*PRODUCT_COLUMNS)
 
 
-def _id_frame(like: DataFrame, ids) -> DataFrame:
+def ids_frame(like: DataFrame, ids) -> DataFrame:
     if isinstance(ids, DataFrame):
         return ids.select(F.col(ids.columns[0]).cast("bigint").alias("__wanted"))
     spark = like.sparkSession
