@@ -138,7 +138,8 @@ def generate_ledger(products: DataFrame, per_product: int = 15, seed: int = 0, f
     """A seeded movement history: between floor(0.7 x per_product) and per_product rows per product.
 
     About 60% are receipts of 5 to 100 units, the rest withdrawals of 1 to 50.
-    Balances are not touched.  Ids are dense per product position
+    References are ``SI`` or ``SO``, the year and a five-digit counter (the id
+    modulo 100000).  Balances are not touched.  Ids are dense per product position
     (``first_id + position x per_product + j``), so they are unique without a
     global numbering of ledger rows.
     """
@@ -165,7 +166,8 @@ def generate_ledger(products: DataFrame, per_product: int = 15, seed: int = 0, f
         F.element_at(F.when(is_in, in_notes).otherwise(out_notes), _int_between(seed, key, "note", 1, 10)).alias("notes"),
         F.element_at(authors, _int_between(seed, key, "author", 1, len(AUTHORS))).alias("created_by"),
     )
+    counter = F.pmod(F.col("id"), F.lit(100000))
     reference = F.format_string(
-        "%s-%d-%05d", F.when(F.col("transaction_type") == "in", F.lit("SI")).otherwise(F.lit("SO")), F.year("created_at"), F.col("id")
+        "%s-%d-%05d", F.when(F.col("transaction_type") == "in", F.lit("SI")).otherwise(F.lit("SO")), F.year("created_at"), counter
     )
     return out.select("id", "product_id", "transaction_type", "quantity", reference.alias("reference_number"), "notes", "created_by", "created_at")

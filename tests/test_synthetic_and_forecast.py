@@ -45,7 +45,7 @@ def test_generated_ledger_laws(spark):
         lo, hi = (5, 100) if r.transaction_type == "in" else (1, 50)
         assert lo <= r.quantity <= hi
         prefix = "SI" if r.transaction_type == "in" else "SO"
-        assert re.fullmatch(rf"{prefix}-\d{{4}}-\d{{5,}}", r.reference_number)
+        assert re.fullmatch(rf"{prefix}-\d{{4}}-\d{{5}}", r.reference_number)
         assert r.notes in (synthetic.IN_NOTES if r.transaction_type == "in" else synthetic.OUT_NOTES)
         assert r.created_by in synthetic.AUTHORS
     assert set(per) == {1, 5, 9, 400} and all(10 <= n <= 15 for n in per.values())
