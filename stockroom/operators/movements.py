@@ -376,3 +376,37 @@ def ledger_reconciliation(products: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger_net.alias("ledger_net"),
         (F.col("quantity").cast("bigint") - ledger_net).alias("difference"),
     )
+
+
+def author_activity(ledger: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Who posts what: movements per author since ``as_of`` minus ``days`` days.
+
+    Authors are free text, grouped by their lower-cased, trimmed spelling (NULL
+    forms its own group).  ``author, movements, units_in, units_out,
+    other_movements, products`` (distinct products touched); most movements
+    first.  The distinct count is exact: rows are first reduced per
+    (author, product), so no author's products are collected in one place.
+    """
+    since = as_timestamp(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
+    d = direction()
+    per = (
+        ledger.where(F.col("created_at") >= since)
+        .groupBy(F.lower(F.trim(F.col("created_by"))).alias("author"), "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(d == "in", F.col("quantity"))).alias("q_in"),
+            F.sum(F.when(d == "out", F.col("quantity"))).alias("q_out"),
+            F.count(F.when(~d.isin("in", "out"), F.lit(1))).alias("n_other"),
+        )
+    )
+    return (
+        per.groupBy("author")
+        .agg(
+            F.sum("n").cast("bigint").alias("movements"),
+            F.coalesce(F.sum("q_in"), F.lit(0)).cast("bigint").alias("units_in"),
+            F.coalesce(F.sum("q_out"), F.lit(0)).cast("bigint").alias("units_out"),
+            F.sum("n_other").cast("bigint").alias("other_movements"),
+            F.count("product_id").alias("products"),
+        )
+        .orderBy(F.col("movements").desc(), F.col("author").asc_nulls_first())
+    )

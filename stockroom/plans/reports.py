@@ -191,3 +191,11 @@ def approx_monthly_unique_products(spark: SparkSession, location: str) -> DataFr
 
 def approx_quantity_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return sales.approx_quantity_percentiles(_catalog(spark, location), _ledger(spark, location))
+
+
+def dormant_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    return replenishment.dormant_products(_catalog(spark, location), _ledger(spark, location), as_of, days)
+
+
+def author_activity(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    return movements.author_activity(_ledger(spark, location), as_of, days)
