@@ -3,7 +3,9 @@
 Operators never create sessions; jobs and tests do, through ``build_session``.
 Settings favour large inputs: adaptive execution re-plans joins at runtime
 (broadcasting a side only when its measured size is under the threshold),
-splits skewed join partitions and coalesces small shuffle partitions.
+splits skewed join partitions and coalesces small shuffle partitions toward
+128 MB; streaming state lives in RocksDB, off the JVM heap, so de-duplication
+and balance state can outgrow memory.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ SCALE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
