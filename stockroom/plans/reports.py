@@ -31,10 +31,10 @@ def list_products(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lookup_products(spark: SparkSession, location: str, ids=None) -> DataFrame:
-    """Products named by ``ids``; by default the products that the ledger's newest 100 rows touch."""
+    """Products named by ``ids``; by default every product id the ledger references (unknown ones give no row)."""
     p = _catalog(spark, location)
     if ids is None:
-        ids = movements.recent_movements(p, _ledger(spark, location), limit=100).select("product_id")
+        ids = _ledger(spark, location).select("product_id")
     return valuation.lookup_products(p, ids)
 
 

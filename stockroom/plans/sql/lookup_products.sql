@@ -1,2 +1,2 @@
-WITH recent AS (SELECT product_id FROM stock_transactions ORDER BY created_at DESC NULLS LAST, id DESC LIMIT 100)
-SELECT id, name, code, type, brand, price, quantity, image, created_at, updated_at FROM products WHERE id IN (SELECT product_id FROM recent) ORDER BY id
+SELECT id, name, code, type, brand, price, quantity, image, created_at, updated_at FROM products
+WHERE id IN (SELECT product_id FROM stock_transactions) ORDER BY id
