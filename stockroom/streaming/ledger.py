@@ -3,8 +3,8 @@
 Every job writes to a sink with a checkpoint, so stopping and restarting
 processes each input row exactly once.  The ledger's timestamps are wall-clock
 times without zone; the watermark needs a zoned timestamp, so the event time
-is the wall-clock value read in the session's time zone (UTC by default),
-and dates are taken from the original value.
+is the wall-clock value read as UTC, so one-day windows match calendar
+dates of the original values in any session time zone.
 """
 
 from __future__ import annotations
@@ -24,15 +24,29 @@ def daily_totals(ledger: DataFrame, lateness: str = "1 day") -> DataFrame:
     the event time, so finished days leave the state store.
     """
     rows = ledger.select(
-        F.col("created_at").cast("timestamp").alias("event_time"),
+        wall_clock_instant("created_at").alias("event_time"),
+        F.to_date("created_at").alias("date"),
         direction().alias("transaction_type"),
         "quantity",
     ).where(F.col("event_time").isNotNull() & F.col("transaction_type").isin("in", "out"))
     return (
         rows.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("day"), "transaction_type")
-        .agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
-        .select(F.to_date(F.col("day.start")).alias("date"), "transaction_type", "total_quantity")
+        .agg(F.min("date").alias("date"), F.sum("quantity").cast("bigint").alias("total_quantity"))
+        .select("date", "transaction_type", "total_quantity")
+    )
+
+
+def wall_clock_instant(col: str):
+    """A zone-less wall-clock time as the instant with the same reading in UTC.
+
+    Watermarks need zoned timestamps.  Reading the wall clock in UTC, whatever
+    the session's zone, makes every one-day window hold exactly one calendar
+    date of the original values.
+    """
+    c = F.col(col)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
     )
 
 
