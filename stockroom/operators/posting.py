@@ -179,6 +179,16 @@ def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
     return failed.unionByName(fold_with_fast_path(valid))
 
 
+def stock_in(products: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Receipts (requests without a direction) applied as ``in`` movements; outcomes as ``post_movements``."""
+    return post_movements(products, receipts.withColumn("type", F.lit("in")))
+
+
+def stock_out(products: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Withdrawals applied as ``out`` movements, each refused when above the running balance."""
+    return post_movements(products, withdrawals.withColumn("type", F.lit("out")))
+
+
 def closing_balances(products: DataFrame, accepted: DataFrame, as_of, order: str = "seq") -> DataFrame:
     """The catalog with each product's balance after its last accepted request (``updated_at = as_of``).
 

@@ -55,14 +55,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, num_p
     a contiguous id range.
     """
     bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=properties).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=properties)
     return spark.read.jdbc(
         url,
         table,
         column="id",
-        lowerBound=int(bounds["lo"]),
-        upperBound=int(bounds["hi"]) + 1,
+        lowerBound=int(bounds[0]),
+        upperBound=int(bounds[1]) + 1,
         numPartitions=num_partitions,
         properties=properties,
     )

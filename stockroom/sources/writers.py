@@ -42,3 +42,8 @@ def write_ledger(ledger: DataFrame, path: str) -> DataFrame:
 
 def write_catalog(products: DataFrame, path: str) -> DataFrame:
     return write_table(products.select(*column_names("products")), path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, partitions: int = 16) -> None:
+    """Append rows to a database table through JDBC, from ``partitions`` parallel connections."""
+    df.repartition(partitions).write.jdbc(url, table, mode="append", properties=properties)

@@ -210,3 +210,11 @@ def test_sample_feed_matches_sequential_model(spark, medium):
     got_b = {r.seq: (r.position, r.status, r.committed, r.previous_quantity, r.new_quantity, r.available) for r in batch_rows}
     want_b, _ = sequential_batches(catalog, reqs)
     assert got_b == want_b
+
+
+def test_stock_in_and_out_entry_points(spark):
+    cat = frame(spark, "products", [product(1, quantity=10)])
+    ops = frame(spark, "movement_requests", [request(1, 1, None, 4), request(2, 1, None, 20)])
+    assert [r.status for r in posting.stock_in(cat, ops).orderBy("seq").collect()] == ["accepted", "accepted"]
+    out = {r.seq: (r.status, r.available) for r in posting.stock_out(cat, ops).collect()}
+    assert out == {1: ("accepted", None), 2: ("insufficient_stock", 6)}

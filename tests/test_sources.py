@@ -42,3 +42,21 @@ def test_older_extracts_get_declared_defaults(spark):
     legacy = spark.createDataFrame([(5, "bolt", "B1", "Tools", "1.5", "n/a")], "id BIGINT, name STRING, code STRING, type STRING, price STRING, quantity STRING")
     (p,) = conform_schema(legacy, "products").collect()
     assert (p.brand, str(p.price), p.quantity) == (None, "1.50", None)
+
+
+def test_jdbc_append_and_partitioned_read(spark, small):
+    from stockroom.sources.tables import read_jdbc
+    from stockroom.sources.writers import append_jdbc
+
+    # an in-memory embedded database that lives only inside this JVM
+    url = "jdbc:derby:memory:stockroom_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    products = read_table(spark, small, "products").select("id", "code", "quantity")
+    spark._jvm.java.lang.Class.forName("org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url)
+    conn.createStatement().execute("CREATE TABLE products (id BIGINT, code VARCHAR(100), quantity INT)")
+    conn.close()
+    append_jdbc(products, url, "products", props, partitions=4)
+    back = read_jdbc(spark, url, "products", props, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in products.collect())
