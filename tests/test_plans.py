@@ -50,3 +50,15 @@ def test_date_bounds_reach_the_parquet_scan(spark, small):
 def test_low_stock_report_scans_the_ledger_once(spark, small):
     text = plan_text(reports(spark, small)["low_stock_report"])
     assert text.count("stock_transactions.parquet") == 1
+
+
+def test_monthly_chart_scans_the_ledger_once_and_aggregates_partially(spark, small):
+    text = plan_text(reports(spark, small)["monthly_in_out"])
+    assert text.count("stock_transactions.parquet") == 1
+    assert "partial_sum" in text
+
+
+def test_ledger_aggregates_run_before_the_catalog_join(spark, small):
+    text = plan_text(reports(spark, small)["movement_by_type"])
+    join_at = text.index("Join")
+    assert text.index("partial_count", join_at) > join_at
