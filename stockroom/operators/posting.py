@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import as_timestamp, direction
@@ -62,31 +62,54 @@ def check_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _fold_partition(batches):
-    """Guarded fold over rows sorted by (group, product_id, seq); the balance is carried across batches."""
+    """Guarded fold over rows sorted by (group, product_id, seq); the balance is carried across batches.
+
+    Each row carries ``need``: the smallest balance before it with which no
+    withdrawal from it to the end of its chunk is refused (NaN when none
+    follows).  When the balance meets it, the rest of the chunk is applied
+    at once with numpy; otherwise rows are stepped one by one.
+    """
     current = None
     balance = 0
     for pdf in batches:
         n = len(pdf)
         group = pdf["fold_group"].to_numpy(dtype="int64")
-        pid = pdf["product_id"].to_numpy()
+        pid = pdf["product_id"].to_numpy(dtype="int64")
+        chunk = pdf["chunk"].to_numpy(dtype="int64")
         qty = pdf["quantity"].to_numpy(dtype="int64")
         is_out = pdf["is_out"].to_numpy(dtype=bool)
         opening = pdf["opening"].to_numpy(dtype="int64")
+        need = pdf["need"].to_numpy(dtype="float64", na_value=np.nan)
+        signed = np.where(is_out, -qty, qty)
+        starts = np.flatnonzero(
+            np.r_[True, (group[1:] != group[:-1]) | (pid[1:] != pid[:-1]) | (chunk[1:] != chunk[:-1])]
+        )
+        ends = np.r_[starts[1:], n]
+        segment_end = np.repeat(ends, ends - starts)
         prev = np.zeros(n, dtype="int64")
         new = np.zeros(n, dtype="int64")
         refused = np.zeros(n, dtype=bool)
-        for i in range(n):
+        i = 0
+        while i < n:
             key = (group[i], pid[i])
             if key != current:
                 current = key
                 balance = int(opening[i])
-            if is_out[i] and qty[i] > balance:
-                refused[i] = True
-                prev[i] = balance
+            if np.isnan(need[i]) or balance >= need[i]:
+                j = int(segment_end[i])
+                run = balance + np.cumsum(signed[i:j])
+                new[i:j] = run
+                prev[i:j] = run - signed[i:j]
+                balance = int(run[-1])
+                i = j
                 continue
             prev[i] = balance
-            balance = balance - int(qty[i]) if is_out[i] else balance + int(qty[i])
-            new[i] = balance
+            if is_out[i] and qty[i] > balance:
+                refused[i] = True
+            else:
+                balance += int(signed[i])
+                new[i] = balance
+            i += 1
         yield pd.DataFrame(
             {
                 "seq": pdf["seq"].to_numpy(dtype="int64"),
@@ -104,7 +127,7 @@ def _masked(values, hide):
     return pd.Series(values, dtype="Int64").mask(hide)
 
 
-def guarded_fold(valid: DataFrame, group: str | None = None) -> DataFrame:
+def guarded_fold(valid: DataFrame, group: str | None = None, chunk_size: int = 65536) -> DataFrame:
     """Apply balance-checked requests per product (and optional ``group``) in ``seq`` order.
 
     ``valid`` holds ``seq, product_id, is_out, quantity, opening`` (the balance
@@ -112,9 +135,30 @@ def guarded_fold(valid: DataFrame, group: str | None = None) -> DataFrame:
     hash-partitioned on them and sorted within each partition; one pass per
     partition then streams Arrow batches through the fold, holding only the
     current group's balance.
+
+    Before the fold, windows bounded by ``seq`` chunks (so by at most
+    ``chunk_size`` rows of one product) give each row the balance it needs to
+    pass the rest of its chunk; the fold applies such clean stretches with
+    numpy instead of stepping through them.
     """
     g = F.col(group).cast("bigint") if group else F.lit(0).cast("bigint")
-    rows = valid.select(g.alias("fold_group"), "seq", "product_id", "is_out", F.col("quantity").cast("bigint"), "opening")
+    signed = F.when(F.col("is_out"), -F.col("quantity")).otherwise(F.col("quantity"))
+    rows = valid.select(
+        g.alias("fold_group"),
+        "seq",
+        "product_id",
+        "is_out",
+        F.col("quantity").cast("bigint"),
+        "opening",
+        F.floor(F.col("seq") / F.lit(int(chunk_size))).cast("bigint").alias("chunk"),
+    )
+    piece = Window.partitionBy("fold_group", "product_id", "chunk").orderBy("seq")
+    before = F.coalesce(F.sum(signed).over(piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.withColumn("__pre", before).withColumn(
+        "__reach", F.when(F.col("is_out"), F.col("quantity") - F.col("__pre"))
+    )
+    ahead = piece.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = rows.withColumn("need", (F.max("__reach").over(ahead) + F.col("__pre")).cast("bigint")).drop("__pre", "__reach")
     return (
         rows.repartition("fold_group", "product_id")
         .sortWithinPartitions("fold_group", "product_id", "seq")
@@ -122,7 +166,7 @@ def guarded_fold(valid: DataFrame, group: str | None = None) -> DataFrame:
     )
 
 
-def fold_with_fast_path(valid: DataFrame, group: str | None = None) -> DataFrame:
+def fold_with_fast_path(valid: DataFrame, group: str | None = None, chunk_size: int = 65536) -> DataFrame:
     """Outcomes of balance-checked requests: exact running sums up to the first refusal, then the fold.
 
     Up to a product's first refused withdrawal every request is accepted, so
@@ -154,7 +198,7 @@ def fold_with_fast_path(valid: DataFrame, group: str | None = None) -> DataFrame
     if group:
         tail_cols.append(group)
     tail = marked.where(in_tail).select(*tail_cols)
-    return exact.unionByName(guarded_fold(tail, group))
+    return exact.unionByName(guarded_fold(tail, group, chunk_size))
 
 
 def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:

@@ -218,3 +218,21 @@ def test_stock_in_and_out_entry_points(spark):
     assert [r.status for r in posting.stock_in(cat, ops).orderBy("seq").collect()] == ["accepted", "accepted"]
     out = {r.seq: (r.status, r.available) for r in posting.stock_out(cat, ops).collect()}
     assert out == {1: ("accepted", None), 2: ("insufficient_stock", 6)}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 2]), st.booleans(), st.integers(min_value=1, max_value=12)), min_size=1, max_size=60),
+    st.integers(min_value=0, max_value=15),
+    st.sampled_from([1, 2, 3, 7]),
+)
+def test_fold_with_small_chunks_equals_sequential_model(spark, rows, opening, chunk):
+    valid = spark.createDataFrame(
+        [(i + 1, pid, out, q, opening) for i, (pid, out, q) in enumerate(rows)],
+        "seq BIGINT, product_id BIGINT, is_out BOOLEAN, quantity BIGINT, opening BIGINT",
+    )
+    reqs = [request(i + 1, pid, "out" if out else "in", q) for i, (pid, out, q) in enumerate(rows)]
+    want = sequential_post({1: opening, 2: opening}, reqs)
+    for df in (posting.guarded_fold(valid, chunk_size=chunk), posting.fold_with_fast_path(valid, chunk_size=chunk)):
+        got = {r.seq: (r.status, r.previous_quantity, r.new_quantity, r.available) for r in df.collect()}
+        assert got == want
