@@ -55,3 +55,24 @@ def test_dashboard_row_sets_equal_the_reports(spark, small):
         assert [row[key] for _, row in sorted(sets[name], key=lambda x: x[0])] == want, name
     (kpi,) = reports.dashboard_kpis(spark, small).collect()
     assert sets["kpis"][0][1]["total_products"] == kpi.total_products
+
+
+def test_sample_laws(spark, small):
+    from stockroom.operators import movements
+
+    products = read_table(spark, small, "products")
+    ledger = read_table(spark, small, "stock_transactions")
+    known = {r.id for r in products.select("id").collect()}
+    eligible = {r.id for r in ledger.select("id", "product_id").collect() if r.product_id in known}
+    draws = {}
+    for seed in (0, 1, 2):
+        ids = [r.id for r in movements.sample_transactions(products, ledger, n=25, seed=seed).collect()]
+        assert len(ids) == len(set(ids)) == 25 and set(ids) <= eligible
+        again = [r.id for r in movements.sample_transactions(products, ledger, n=25, seed=seed).collect()]
+        assert sorted(ids) == sorted(again)
+        draws[seed] = set(ids)
+    assert draws[0] != draws[1] != draws[2]
+    tiny = products.orderBy("id").limit(3)
+    everything = movements.sample_transactions(tiny, ledger, n=10**6).count()
+    tiny_ids = {r.id for r in tiny.collect()}
+    assert everything == sum(1 for r in ledger.select("product_id").collect() if r.product_id in tiny_ids)
