@@ -6,15 +6,15 @@ is the smallest rank after turning the ring by k slots.  A shingle therefore add
 one contiguous stretch of the rank table to all coordinates at once.
 
 Documents with equal shingle sets form one class, so copies are never paired.
-Within a signature bucket, classes are tested against one leader at a time;
-only what those passes leave open is tested pair by pair, so a large group of
-near copies costs a few tests per member and no link between groups is lost.
+Within a signature bucket, classes are tested against one leader at a time, which
+joins large groups of near copies at a few tests per member.  Buckets that still hold
+several components are settled exactly: classes that share enough of their shingles
+with other components are paired through their rarest ones.
 """
 
 from __future__ import annotations
 
 import hashlib
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near_in_size).where(shared * 100 >= total * percent)
 
 
-def _link_classes(classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def _rare_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that can still reach the similarity (``a, b, from, to``).
+
+    Two sets that similar share ``percent`` of either's shingles, so in any common order
+    of shingles they also share one outside each set's last ``percent`` (less one).  The order
+    here puts shingles found in one component only first and then goes from rare to frequent:
+    sets that merely share a common passage drop out before anything is paired.
+    """
+    entries = sets.join(labels, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    holders = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    crossing = materialize(holders.where("low < high").select("shingle", "holders"), "crossing-shingles")
+    needed = F.floor((F.col("n") * percent + 99) / 100).cast("int")
+    shared = entries.join(crossing, "shingle").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    rare = shared.where(F.size("shared") >= needed).select("id", "component", "n", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("rare"))
+    rare = materialize(rare.select("id", "component", "n", "rare.shingle"), "rare-shingles")
+    one = rare.select("shingle", F.col("id").alias("a"), F.col("component").alias("from"), F.col("n").alias("na"))
+    two = rare.select("shingle", F.col("id").alias("b"), F.col("component").alias("to"), F.col("n").alias("nb"))
+    near_in_size = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
+    met = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("a") < F.col("b")) & (F.col("from") != F.col("to")) & near_in_size)
+    return met.select("a", "b", "from", "to").distinct()
+
+
+def _link_classes(classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int, leader_passes: int = 2) -> DataFrame:
     """Per class its component (``id``, ``component``): classes joined by a chain of links."""
     everyone = classes.select(F.col("class_id").alias("id"), F.explode("buckets").alias("bucket"))
     shared = materialize(everyone.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
@@ -111,8 +133,7 @@ def _link_classes(classes: DataFrame, docs: DataFrame, percent: int, shingle_wor
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
     sets = materialize(shingle_sets(texts, shingle_words), "shingle-sets")
     labels = wanted.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
-    members = rows.count()
-    for turn in count():
+    for turn in range(leader_passes + 1):
         mask = (0x9E3779B97F4A7C15 * turn) & 0x7FFFFFFFFFFFFFFF
         inside = (
             rows.join(labels, "id")
@@ -120,38 +141,20 @@ def _link_classes(classes: DataFrame, docs: DataFrame, percent: int, shingle_wor
             .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(F.lit(mask))).alias("leader"))
         )
         largest = F.max(F.struct("n", "leader", "component"))
-        spread = inside.groupBy("bucket").agg(
-            F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares"), largest.alias("top")
-        )
-        open_buckets = materialize(
-            spread.where("size * size > squares").select(
-                "bucket",
-                ((F.col("size") * F.col("size") - F.col("squares")) / 2).alias("untested"),
-                F.col("top.leader").bitwiseXOR(F.lit(mask)).alias("b"),
-                F.col("top.component").alias("to"),
-            ),
-            "open-buckets",
-        )
-        untested = open_buckets.agg(F.sum("untested")).first()[0] or 0
-        if not untested:
-            return labels
+        spread = inside.groupBy("bucket").agg(F.count(F.lit(1)).alias("components"), largest.alias("top")).where("components > 1")
+        leader = F.col("top.leader").bitwiseXOR(F.lit(mask))
+        open_buckets = materialize(spread.select("bucket", leader.alias("b"), F.col("top.component").alias("to")), "open-buckets")
         rows = materialize(rows.join(open_buckets.select("bucket"), "bucket"), "open-members")
-        mine = rows.join(labels, "id").select("bucket", F.col("id").alias("a"), F.col("component").alias("from"))
-        last = untested <= 2 * members or turn >= 5
-        if last:
-            other = mine.select("bucket", F.col("a").alias("b"), F.col("from").alias("to"))
-            pairs = mine.join(other, "bucket").where("a < b and from <> to")
+        if turn == leader_passes:
+            pairs = _rare_pairs(sets.join(rows.select("id").distinct(), "id", "left_semi"), labels, percent)
         else:
-            pairs = mine.join(open_buckets, "bucket").where("from <> to")
-        links = _linked(pairs.select("a", "b", "from", "to").distinct(), sets, percent)
+            mine = rows.join(labels, "id").select("bucket", F.col("id").alias("a"), F.col("component").alias("from"))
+            pairs = mine.join(open_buckets, "bucket").where("from <> to").select("a", "b", "from", "to").distinct()
+        links = _linked(pairs, sets, percent)
         merged = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
-        labels = materialize(
-            labels.join(merged.select(F.col("id").alias("component"), F.col("component").alias("into")), "component", "left")
-            .select("id", F.coalesce("into", "component").alias("component")),
-            "labels",
-        )
-        if last:
-            return labels
+        merged = merged.select(F.col("id").alias("component"), F.col("component").alias("into"))
+        labels = materialize(labels.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component")), "labels")
+    return labels
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int = 5, bands: int = 32, rows: int = 4) -> DataFrame:
