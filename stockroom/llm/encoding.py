@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 
 from stockroom.functions.shipping import ship_by_value
-from stockroom.llm.words import ragged, split_words
+from stockroom.llm.words import LOWER, Words, ragged, split_words
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PLAIN = re.compile(f"([{LETTERS}]+)([.,]?)")
+PLAIN = re.compile(f"[{LETTERS}]+")
 # Byte-level vocabularies write bytes as characters: printable Latin-1 as itself, the rest from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -28,6 +28,18 @@ def byte_name(text: str) -> str:
     return text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_NAMES)
 
 
+def distinct_words(texts: pa.Array) -> tuple[Words, list[str], np.ndarray]:
+    """The texts' words, the distinct ones and each word's place among those, for tokenizers that ignore case.
+
+    Case is kept where special tokens may occur, since those are told apart by it.
+    """
+    words = split_words(texts, part_marks=True)
+    if b"<|" not in words.letters.tobytes():
+        words.letters = LOWER[words.letters]
+    coded = words.strings().dictionary_encode()
+    return words, coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
 class TextEncoder:
     """Ids of texts as the tokenizer gives them without added special tokens."""
 
@@ -37,9 +49,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
         self.known: dict[str, list[int]] = {}
-        samples = ["Of", "reading,", "it's", "Émile.", "x", "42", "$$a"]
+        samples = ["Of", "reading", ",", "it's", "Émile.", "x", "42", "$$a"]
         one_by_one = [i for word in samples for i in self._encode([word])[0]]
-        self.by_word = self._encode([" \n".join(["", *samples, ""])])[0] == one_by_one
+        # does it drop white space and case, and is a word of letters one piece to its model?
+        spaced = self._encode([" \n".join(["", *samples, ""]).upper()])[0]
+        self.by_word = spaced == one_by_one == [i for e in self._encode([s.upper() for s in samples]) for i in e]
         self.direct = self.by_word and all(self._letters(w) == self._encode([w])[0] for w in ("Of", "Émile", "reading", "Überß"))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -55,19 +69,10 @@ class TextEncoder:
         rest = []
         for word in words:
             if word not in known:
-                plain = PLAIN.fullmatch(word) if self.direct else None
-                if plain is None:
+                if self.direct and PLAIN.fullmatch(word):
+                    known[word] = self._letters(word)
+                else:
                     rest.append(word)
-                    continue
-                core, mark = plain[1].lower(), plain[2]
-                if core not in known:
-                    known[core] = self._letters(core)
-                if mark:
-                    if mark not in known:
-                        known[mark] = self._encode([mark])[0]
-                    known[word] = known[core] + known[mark]
-                elif word != core:
-                    known[word] = known[core]
         known.update(zip(rest, self._encode(rest)))
         return [known[word] for word in words]
 
@@ -76,12 +81,10 @@ class TextEncoder:
         if not self.by_word:
             found = self._encode([t or "" for t in texts.to_pylist()])
             return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(f) for f in found], np.int64)
-        words = split_words(texts)
-        coded = words.strings().dictionary_encode()
-        found = self._word_ids(coded.dictionary.to_pylist())
+        words, distinct, place = distinct_words(texts)
+        found = self._word_ids(distinct)
         sizes = np.array([len(f) for f in found], np.int64)
         table = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        place = coded.indices.to_numpy()
         per_word = sizes[place]
         ids = table[ragged((np.cumsum(sizes) - sizes)[place], per_word)]
         totals = np.append(0, np.cumsum(per_word))[words.first]

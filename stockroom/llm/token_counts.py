@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.shipping import ship_by_value
-from stockroom.llm.encoding import LETTERS, byte_name
-from stockroom.llm.words import ragged, split_words, text_slices
+from stockroom.llm.encoding import LETTERS, byte_name, distinct_words
+from stockroom.llm.words import ragged, text_slices
 
 # Printable ASCII but the apostrophe (which starts contractions), and accented Latin letters.
 REGULAR = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
@@ -113,7 +113,7 @@ class PrefixCounter:
             if "<|" in word or not REGULAR.fullmatch(word):
                 whole.append(word)
                 continue
-            pieces = [byte_name(piece) for piece in PIECES.findall(word.lower())]
+            pieces = [word] if word.isalpha() and word.isascii() and word.islower() else [byte_name(piece) for piece in PIECES.findall(word.lower())]
             regular.append((word, pieces))
             missing.update(pieces)
         self.pieces({piece for piece in missing if piece not in known})
@@ -129,13 +129,11 @@ class PrefixCounter:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The count at every byte of the texts' joint buffer, and each text's bounds in it."""
-        words = split_words(texts)
-        coded = words.strings().dictionary_encode()
-        found = self.words(coded.dictionary.to_pylist())
+        words, distinct, place = distinct_words(texts)
+        found = self.words(distinct)
         sizes = np.array([len(f) for f in found], np.int64)
         table = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         ends = np.cumsum(sizes)
-        place = coded.indices.to_numpy()
         total = np.append(0, np.cumsum(table[ends[place] - 1]))
         text_start = np.repeat(total[words.first[:-1]], np.diff(words.first))
         before, after = total[:-1] - text_start, total[1:] - text_start

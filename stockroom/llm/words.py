@@ -18,6 +18,8 @@ from stockroom.functions.shipping import ship_by_value
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -55,8 +57,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             start = end
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text (NULL counts as empty); ``lower`` maps A-Z to a-z."""
+def split_words(texts: pa.Array, lower: bool = False, part_marks: bool = False) -> Words:
+    """The words of every text (NULL counts as empty); ``lower`` maps A-Z to a-z.
+
+    With ``part_marks``, a full stop or comma that ends a word after an ASCII letter is a word of its own.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -67,6 +72,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]
     begins[edges] = inside[edges]
+    if part_marks and len(data):
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        last = np.append(~inside[1:], True)
+        last[bounds[1:][bounds[1:] > 0] - 1] = True
+        begins[marks[last[marks] & IS_LETTER[data[marks - 1]] & (marks > 0)]] = True
     starts = np.flatnonzero(begins)
     letters = data[inside]
     return Words(
