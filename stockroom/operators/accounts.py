@@ -46,7 +46,7 @@ def lookup_users(users: DataFrame, ids) -> DataFrame:
     from stockroom.operators.valuation import ids_frame
 
     wanted = ids_frame(users, ids)
-    return users.join(wanted, users["id"] == wanted["__wanted"], "left_semi").select(
+    return users.join(wanted.distinct(), users["id"] == wanted["__wanted"], "left_semi").select(
         "id", "username", "email", "role", "created_at", "firstname", "lastname", "profile_picture"
     )
 

@@ -1,8 +1,8 @@
 """Demand forecast: units each product will ship over the next 30 days.
 
-The ledger is turned into a dense monthly series per product (months without
-movement count as 0, from the product's first movement to the forecast
-month).  Each (product, month) row gets trailing features from a window over
+Time is cut into periods of 30 days counted back from ``as_of``, called months
+here.  The ledger becomes a dense series per product (months without movement
+count as 0, from the product's first movement to the forecast month).  Each (product, month) row gets trailing features from a window over
 that product's own months and, as its label, the units out of that month.
 A Spark ML regression learns the label from the features on every month
 whose outcome is known, then scores the month that starts at ``as_of``.
@@ -23,30 +23,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import as_timestamp, direction
+from stockroom.session import checkpoint_root
 
 FEATURES = ["out_1m", "out_3m", "out_6m", "out_12m", "in_1m", "in_3m", "sales_1m", "active_months", "month_of_year"]
 
 
-def _month_index(ts) -> F.Column:
-    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
+TARGET = 0
+
+
+def _month_index(ts, as_of) -> F.Column:
+    """The 30-day period of a time: ``TARGET`` starts at ``as_of``, -1 ends there."""
+    return F.floor(F.timestamp_diff("SECOND", as_timestamp(as_of), ts) / (30 * 86400)).cast("int")
 
 
 def monthly_features(ledger: DataFrame, as_of) -> DataFrame:
-    """One row per (product, month index) up to ``as_of``'s month, with trailing features and the label.
+    """One row per (product, month index) up to the one that starts at ``as_of``, with trailing features and the label.
 
     ``label`` is the month's units out (NULL for the forecast month itself).
     Features only look at months strictly before the row's month.
     """
-    target = _month_index(as_timestamp(as_of))
     d = direction()
     rows = ledger.where(F.col("created_at").isNotNull() & (F.col("created_at") < as_timestamp(as_of)) & d.isin("in", "out"))
-    monthly = rows.groupBy("product_id", _month_index(F.col("created_at")).alias("m")).agg(
+    monthly = rows.groupBy("product_id", _month_index(F.date_trunc("SECOND", F.col("created_at")).cast("timestamp_ntz"), as_of).alias("m")).agg(
         F.coalesce(F.sum(F.when(d == "out", F.col("quantity"))), F.lit(0)).cast("double").alias("out_q"),
         F.coalesce(F.sum(F.when(d == "in", F.col("quantity"))), F.lit(0)).cast("double").alias("in_q"),
         F.count(F.when(d == "out", F.lit(1))).cast("double").alias("sales"),
     )
     spans = monthly.groupBy("product_id").agg(F.min("m").alias("first_m"))
-    grid = spans.select("product_id", F.explode(F.sequence(F.col("first_m"), target)).alias("m"))
+    grid = spans.select("product_id", F.explode(F.sequence(F.col("first_m"), F.lit(TARGET))).alias("m"))
     dense = grid.join(monthly, ["product_id", "m"], "left").fillna(0.0, ["out_q", "in_q", "sales"])
     w = Window.partitionBy("product_id").orderBy("m")
 
@@ -64,8 +68,8 @@ def monthly_features(ledger: DataFrame, as_of) -> DataFrame:
         trailing("in_q", 3).alias("in_3m"),
         trailing("sales", 1).alias("sales_1m"),
         F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, -1)).cast("double").alias("active_months"),
-        ((F.col("m") % 12) + 1).cast("double").alias("month_of_year"),
-        F.when(F.col("m") < target, F.col("out_q")).alias("label"),
+        F.month(as_timestamp(as_of) + F.make_dt_interval(F.col("m") * 30)).cast("double").alias("month_of_year"),
+        F.when(F.col("m") < TARGET, F.col("out_q")).alias("label"),
     )
 
 
@@ -83,10 +87,10 @@ def forecast_product_demand(products: DataFrame, ledger: DataFrame, as_of, seed:
     suggested_order_qty``; the order covers the forecast minus the stored
     balance, never below 0.  Products without history are forecast 0.
     """
-    feats = monthly_features(ledger, as_of).cache()
-    target = _month_index(as_timestamp(as_of))
+    checkpoint_root(ledger.sparkSession)
+    feats = monthly_features(ledger, as_of).checkpoint()
     model = fit_demand_model(feats.where(F.col("label").isNotNull()), seed)
-    scored = model.transform(feats.where(F.col("m") == target)).select(
+    scored = model.transform(feats.where(F.col("m") == TARGET)).select(
         "product_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast")
     )
     since = as_timestamp(as_of) - F.expr("INTERVAL 30 DAYS")
@@ -112,8 +116,9 @@ def holdout_error(ledger: DataFrame, as_of, holdout_months: int = 2, seed: int =
 
     The model is fitted only on months before the held-out ones.
     """
-    feats = monthly_features(ledger, as_of).where(F.col("label").isNotNull() & (F.col("active_months") > 0)).cache()
-    cut = _month_index(as_timestamp(as_of)) - holdout_months
+    checkpoint_root(ledger.sparkSession)
+    feats = monthly_features(ledger, as_of).where(F.col("label").isNotNull() & (F.col("active_months") > 0)).checkpoint()
+    cut = TARGET - holdout_months
     model = fit_demand_model(feats.where(F.col("m") < cut), seed)
     scored = model.transform(feats.where(F.col("m") >= cut))
     return scored.agg(

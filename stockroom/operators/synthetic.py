@@ -44,14 +44,14 @@ ASSORTMENT = {
 
 # Notes written on generated movements, per direction, and the generated authors.
 IN_NOTES = [
-    "Supplier delivery received", "Restock from central depot", "Purchase order booked in", "Customer return accepted",
-    "Transfer from branch", "Consignment stock added", "Cycle count surplus", "Replacement unit received",
-    "Seasonal restock", "Bulk buy arrival",
-]
+    "Pallet checked at bay 2", "Crate of power tools unpacked", "Loan tool back from site", "Kit reassembled after service",
+    "Blades recounted, two extra", "Demo bench cleared", "Engraving finished", "Batteries charged and shelved",
+    "Found behind rack 7", "Spare parts built into a unit",
+]
 OUT_NOTES = [
-    "Counter sale", "Web order shipped", "Trade account order", "Transfer to branch", "Damaged stock written off",
-    "Returned to supplier", "Display unit removed", "Warranty replacement issued", "Cycle count shortage", "Project order picked",
-]
+    "Picked for van 3", "Taken to site trailer", "Lent to the evening class", "Split for spare parts", "Blade broke in demo",
+    "Battery failed its test", "Out for calibration", "Bundled into a starter kit", "Handed over at the yard gate", "Swapped at the service desk",
+]
 AUTHORS = ["stock_clerk", "night_shift", "depot_lead", "buyer_desk", "system_import"]
 EPOCH = dt.datetime(2024, 1, 1)
 
@@ -78,11 +78,11 @@ def assortment_frame(spark) -> DataFrame:
 
 
 def generate_products(products: DataFrame, n: int = 1000, seed: int = 0, as_of=None, first_id: int | None = None) -> DataFrame:
-    """Up to ``n`` new products that append to ``products`` without a code clash.
+    """``n`` new products that append to ``products`` without a code clash.
 
-    Codes are the name's prefix plus a drawn four-digit number; a drawn code
-    already in the catalog (ignoring case), or drawn twice, is skipped, so a
-    few rows fewer than ``n`` can come back.  Ids start above every existing id.
+    Codes are the name's prefix plus a number of four or more digits.  Numbers
+    count up from the largest that ends any code of the catalog, so none is
+    drawn twice or already taken, at any ``n``.  Ids start above every existing id.
     """
     from stockroom.operators.posting import next_id
 
@@ -110,11 +110,11 @@ def generate_products(products: DataFrame, n: int = 1000, seed: int = 0, as_of=N
         price.alias("price"),
         _int_between(seed, i, "quantity", 0, 500).alias("quantity"),
         created.alias("created_at"),
-    ).withColumn("code", F.concat(code_prefix("name"), F.format_string("%04d", _int_between(seed, i, "code", 0, 9999))))
-    taken = products.select(F.lower("code").alias("__lc")).distinct()
-    unique = drawn.withColumn("__lc", F.lower("code"))
-    firsts = unique.groupBy("__lc").agg(F.min("i").alias("__first"))
-    kept = unique.join(firsts, "__lc").where(F.col("i") == F.col("__first")).join(taken, "__lc", "left_anti")
+    )
+    # longer numbers than 12 digits can't be reached and so can't clash
+    ending = F.regexp_extract(F.col("code"), "(?:^|[^0-9])([0-9]{1,12})$", 1).try_cast("bigint")
+    taken = products.agg(F.max(ending)).first()[0] or 0
+    kept = drawn.withColumn("code", F.concat(code_prefix("name"), F.format_string("%04d", F.col("i") + F.lit(int(taken) + 1))))
     return kept.select(
         (F.lit(int(first)) + F.col("i")).cast("bigint").alias("id"),
         "name",

@@ -19,11 +19,11 @@ def list_products(products: DataFrame) -> DataFrame:
 def lookup_products(products: DataFrame, ids: DataFrame | list) -> DataFrame:
     """Catalog rows of the listed ids; repeated ids give one row, unknown ids none.
 
-    ``ids`` is a one-column DataFrame of ids (any name) or a Python list.  A
-    semi join never multiplies rows, so repeats need no ``distinct``.
+    ``ids`` is a one-column DataFrame of ids (any name) or a Python list.  Repeats
+    are dropped before the join, so that a common id is not shuffled once per mention.
     """
     wanted = ids_frame(products, ids)
-    return products.join(wanted, products["id"] == wanted["__wanted"], "left_semi").select(*PRODUCT_COLUMNS)
+    return products.join(wanted.distinct(), products["id"] == wanted["__wanted"], "left_semi").select(*PRODUCT_COLUMNS)
 
 
 def ids_frame(like: DataFrame, ids) -> DataFrame:

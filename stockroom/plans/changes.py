@@ -3,8 +3,9 @@
 A job reads the tables under ``location``, computes its outcomes, writes the
 outcomes and every changed table under ``output`` (a new folder under the
 session's ``spark.checkpoint.dir`` when not given) and returns the outcomes
-as read back from storage.  Ledger folders hold the rows the job appends or,
-for jobs that delete rows, the whole new ledger; both are partitioned by month.
+as read back from storage.  ``output`` is then a location like the one the job
+read: the next job or report can run on it.  Jobs that append to the ledger
+write only the new rows, and the output's snapshot names the old parts too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from stockroom.operators import posting
 from stockroom.operators import quality
 from stockroom.plans.reports import DEFAULT_AS_OF
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_table, write_snapshot
 from stockroom.sources.writers import write_catalog, write_ledger, write_table
 
 
@@ -40,6 +41,7 @@ def post_stock_movements(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF
     write_catalog(posting.closing_balances(products, accepted, as_of), f"{out}/products")
     accepted_requests = requests.join(accepted.select("seq"), "seq", "left_semi")
     write_ledger(posting.new_ledger_rows(accepted_requests, posting.next_id(ledger), as_of), f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["products"], appended=["stock_transactions"])
     return outcomes.orderBy("seq")
 
 
@@ -60,6 +62,7 @@ def apply_bulk_batches(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
     write_catalog(posting.closing_balances(products, ordered, as_of, order="__order"), f"{out}/products")
     accepted_requests = requests.join(accepted.select("seq"), "seq", "left_semi")
     write_ledger(posting.new_ledger_rows(accepted_requests, posting.next_id(ledger), as_of), f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["products"], appended=["stock_transactions"])
     return outcomes.drop("batch_order").orderBy("seq")
 
 
@@ -79,6 +82,7 @@ def reverse_transactions(spark: SparkSession, location: str, ids: DataFrame | No
     balances = write_table(balances, f"{out}/balances")
     write_catalog(posting.apply_balances(products, balances, as_of), f"{out}/products")
     write_ledger(new_ledger, f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
     return outcomes.orderBy("position")
 
 
@@ -99,6 +103,7 @@ def delete_products(spark: SparkSession, location: str, ids: DataFrame | None =
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_catalog(new_catalog, f"{out}/products")
     write_ledger(new_ledger, f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
     return outcomes.orderBy("id")
 
 
@@ -118,6 +123,7 @@ def purge_ledger(spark: SparkSession, location: str, output: str | None = None)
     write_ledger(ledger.limit(0), f"{out}/stock_transactions")
     _write_sequence(spark, f"{out}/sequences", "stock_transactions", 1)
     write_catalog(products, f"{out}/products")
+    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
     return counted
 
 
@@ -132,6 +138,7 @@ def purge_catalog(spark: SparkSession, location: str, output: str | None = None)
     spark.createDataFrame(
         [("products", 1), ("stock_transactions", 1)], "table_name STRING, next_id BIGINT"
     ).write.mode("errorifexists").parquet(f"{out}/sequences")
+    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
     return counted
 
 
@@ -152,6 +159,7 @@ def import_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, out
     outcomes, inserted = run(products, requests, posting.next_id(products), as_of)
     inserted = write_table(inserted, f"{out}/inserted")
     write_catalog(products.unionByName(inserted), f"{out}/products")
+    write_snapshot(spark, location, out, changed=["products"])
     return write_table(outcomes, f"{out}/outcomes").orderBy("seq")
 
 
@@ -164,4 +172,5 @@ def update_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, out
     outcomes, new_catalog = run(products, read_table(spark, location, "product_requests"), as_of)
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_catalog(new_catalog, f"{out}/products")
+    write_snapshot(spark, location, out, changed=["products"])
     return outcomes.orderBy("seq")

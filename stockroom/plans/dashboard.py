@@ -9,8 +9,8 @@ from stockroom.operators import forecast, movements, replenishment, sales, synth
 from stockroom.operators.posting import next_id
 from stockroom.plans.reports import DEFAULT_AS_OF
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table
-from stockroom.sources.writers import write_catalog, write_ledger, write_table
+from stockroom.sources.tables import read_table, write_snapshot
+from stockroom.sources.writers import write_ledger, write_table
 
 
 def dashboard_row_sets(products: DataFrame, ledger: DataFrame, as_of, threshold: int = 50) -> dict[str, DataFrame]:
@@ -57,7 +57,8 @@ def generate_products(spark: SparkSession, location: str, n: int = 1000, seed: i
     out = output.rstrip("/") if output else new_work_dir(spark, "generate-products")
     products = read_table(spark, location, "products")
     new = write_table(synthetic.generate_products(products, n, seed, as_of), f"{out}/generated")
-    write_catalog(products.unionByName(new), f"{out}/products")
+    write_table(new, f"{out}/products")
+    write_snapshot(spark, location, out, appended=["products"])
     return new.orderBy("id")
 
 
@@ -68,6 +69,7 @@ def generate_ledger(spark: SparkSession, location: str, per_product: int = 15, s
     ledger = read_table(spark, location, "stock_transactions")
     rows = synthetic.generate_ledger(products, per_product, seed, next_id(ledger))
     written = write_ledger(rows, f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, appended=["stock_transactions"])
     return written.drop("month").orderBy("id")
 
 

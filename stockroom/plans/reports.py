@@ -95,18 +95,18 @@ def list_transactions(spark: SparkSession, location: str, product_id=None, direc
 
 
 def search_history(
-    spark: SparkSession, location: str, product_id=None, limit=None, direction="out", brand=None, term="a"
+    spark: SparkSession, location: str, product_id=None, limit=100, direction=None, brand=None, term=None
 ) -> DataFrame:
-    """Search over the loaded history page; by default the whole ledger, out rows matching ``a``."""
+    """Search over the loaded history page: the newest ``limit`` rows (None: all of them)."""
     page = movements.list_transactions(_catalog(spark, location), _ledger(spark, location), product_id, None, limit)
     return movements.search_history(page, direction, brand, term)
 
 
 def history_totals(
-    spark: SparkSession, location: str, product_id=None, limit=None, direction=None, brand=None, term=None
+    spark: SparkSession, location: str, product_id=None, limit=100, direction=None, brand=None, term=None
 ) -> DataFrame:
-    page = movements.list_transactions(_catalog(spark, location), _ledger(spark, location), product_id, None, limit)
-    return movements.history_totals(movements.search_history(page, direction, brand, term))
+    """Counts and units over the rows that ``search_history`` returns for the same arguments."""
+    return movements.history_totals(search_history(spark, location, product_id, limit, direction, brand, term))
 
 
 def product_stock_summary(spark: SparkSession, location: str, ids=None) -> DataFrame:

@@ -21,13 +21,14 @@ from stockroom.streaming import balances, ledger
 def read_stream(spark: SparkSession, location: str, table: str, max_files: int | None = 1) -> DataFrame:
     """A table under ``location`` as a file stream with its declared schema.
 
-    Files matching ``<table>*.parquet`` are taken one per micro-batch by default,
-    so a landing folder is processed in arrival order.
+    The table may be one file, a folder of part files or several of either that
+    land over time, each named ``<table>*.parquet``.  Files are taken one per
+    micro-batch by default, so they are processed in arrival order.
     """
-    reader = spark.readStream.schema(schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)
+    return reader.parquet(f"{location.rstrip('/')}/{table}*.parquet").select(*column_names(table))
 
 
 def _work(spark: SparkSession, work: str | None, label: str) -> str:
@@ -45,9 +46,13 @@ def stream_stock_balances(spark: SparkSession, location: str, work: str | None =
 
 
 def stream_daily_trend(spark: SparkSession, location: str, work: str | None = None, lateness: str = "1 day") -> DataFrame:
-    """Daily stock-in and stock-out totals kept current over the ledger stream."""
+    """Daily stock-in and stock-out totals kept current over the ledger stream.
+
+    Whatever has landed is one micro-batch: rows are late only against earlier
+    batches, so the order of a backlog's files can't make any of them late.
+    """
     w = _work(spark, work, "stream-daily-trend")
-    q = ledger.run_daily_totals(read_stream(spark, location, "stock_transactions"), f"{w}/totals", f"{w}/checkpoint", lateness)
+    q = ledger.run_daily_totals(read_stream(spark, location, "stock_transactions", None), f"{w}/totals", f"{w}/checkpoint", lateness)
     q.awaitTermination()
     return ledger.read_daily_totals(spark, f"{w}/totals")
 

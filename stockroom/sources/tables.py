@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockroom.schemas import column_names, schema
 
-from stockroom.schemas import schema
+SNAPSHOT = "snapshot.parquet"
+SNAPSHOT_SCHEMA = "table_name STRING, part INT, path STRING"
 
 TABLES = (
     "products",
@@ -25,7 +31,7 @@ def table_path(location: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """One table under ``location`` (``<location>/<table>.<fmt>``, a file or a folder).
+    """One table under ``location`` (``<location>/<table>.<fmt>``, a file or a folder, or what a snapshot there names).
 
     The declared schema is applied instead of inferring one; Parquet scans then
     prune columns and push filters down to the files.  CSV files cannot tell
@@ -35,7 +41,8 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     reader = spark.read.schema(schema(table)).options(**(options or {}))
     path = table_path(location, table, fmt)
     if fmt == "parquet":
-        return reader.parquet(path)
+        parts = [reader.parquet(part).select(*column_names(table)) for part in table_parts(spark, location, table)]
+        return reduce(DataFrame.unionByName, parts)
     if fmt == "csv":
         return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     if fmt == "json":
@@ -43,6 +50,32 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def table_parts(spark: SparkSession, location: str, table: str) -> list[str]:
+    """The paths that make up a table: those its snapshot names, or the one file or folder under ``location``."""
+    snapshot = f"{location.rstrip('/')}/{SNAPSHOT}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return [table_path(location, table)]
+    named = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot).where(F.col("table_name") == table)
+    return [row.path for row in named.orderBy("part").collect()]
+
+
+def write_snapshot(spark: SparkSession, location: str, output: str, changed=(), appended=()) -> None:
+    """Make ``output`` a complete location: its new tables, and every other table where it already is.
+
+    ``changed`` tables consist of ``<output>/<table>`` alone.  ``appended`` ones keep the parts they
+    have under ``location`` and add that folder, so old rows are never written again.  One small
+    row per part is all that is stored.
+    """
+    rows = []
+    for table in TABLES:
+        parts = [] if table in changed else table_parts(spark, location, table)
+        if table in changed or table in appended:
+            parts = [*parts, f"{output.rstrip('/')}/{table}"]
+        rows += [(table, i, path) for i, path in enumerate(parts)]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{SNAPSHOT}")
+
+
 def load_tables(spark: SparkSession, location: str, names=TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Several tables at once, keyed by name."""
     return {name: read_table(spark, location, name, fmt) for name in names}
@@ -86,8 +119,6 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     ``try_cast``, so a malformed value becomes NULL instead of failing the job.
     Extra columns are dropped.
     """
-    from pyspark.sql import functions as F
-
     present = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema(table).fields:
