@@ -108,19 +108,20 @@ def _rare_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     Two sets that similar share ``percent`` of either's shingles, so in any common order
     of shingles they also share one outside each set's last ``percent`` (less one).  The order
     here puts shingles found in one component only first and then goes from rare to frequent:
-    sets that merely share a common passage drop out before anything is paired.
+    sets that merely share a common passage drop out before anything is paired.  All that two sets
+    share lies from their first common shingle on (``rest``), which bounds their similarity there.
     """
     entries = sets.join(labels, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     holders = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
     crossing = materialize(holders.where("low < high").select("shingle", "holders"), "crossing-shingles")
     needed = F.floor((F.col("n") * percent + 99) / 100).cast("int")
     shared = entries.join(crossing, "shingle").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
-    rare = shared.where(F.size("shared") >= needed).select("id", "component", "n", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("rare"))
-    rare = materialize(rare.select("id", "component", "n", "rare.shingle"), "rare-shingles")
-    one = rare.select("shingle", F.col("id").alias("a"), F.col("component").alias("from"), F.col("n").alias("na"))
-    two = rare.select("shingle", F.col("id").alias("b"), F.col("component").alias("to"), F.col("n").alias("nb"))
-    near_in_size = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
-    met = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("a") < F.col("b")) & (F.col("from") != F.col("to")) & near_in_size)
+    rare = shared.where(F.size("shared") >= needed).select("id", "component", "n", F.size("shared").alias("size"), F.posexplode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("place", "rare"))
+    rare = materialize(rare.select("id", "component", "n", "rare.shingle", (F.col("size") - F.col("place")).alias("rest")), "rare-shingles")
+    one = rare.select("shingle", F.col("id").alias("a"), F.col("component").alias("from"), F.col("n").alias("na"), F.col("rest").alias("ra"))
+    two = rare.select("shingle", F.col("id").alias("b"), F.col("component").alias("to"), F.col("n").alias("nb"), F.col("rest").alias("rb"))
+    enough = F.least("ra", "rb") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    met = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("a") < F.col("b")) & (F.col("from") != F.col("to")) & enough)
     return met.select("a", "b", "from", "to").distinct()
 
 
