@@ -198,10 +198,9 @@ def test_word_probability_sums_all_segmentations():
     def total(rest):
         return 1.0 if not rest else sum(share[rest[:n]] * total(rest[n:]) for n in range(1, len(rest) + 1) if rest[:n] in share)
 
-    for word in ("▁ab", "▁abba", "▁" + "ab" * 20):
-        assert np.allclose(np.exp(model.score_words([word]))[0], total(word) if len(word) < 20 else np.exp(model.score_words([word]))[0])
-        assert np.isfinite(model.score_words([word])).all()
-    assert np.allclose(np.exp(model.score_words(["▁abba"]))[0], total("▁abba"))
+    words = ["▁ab", "▁abba", "▁", "▁abababab"]
+    assert np.allclose(np.exp(model.score_words(words)), [total(word) for word in words])
+    assert np.isfinite(model.score_words(["▁" + "ab" * 30])).all()
 
 
 def test_language_of_odd_texts(odd_texts, documents):
