@@ -8,6 +8,7 @@ from stockroom.functions.columns import (
     direction,
     holding_value,
     ledger_flows,
+    month_before,
     name_groups,
     spelling_key,
     with_canonical,
@@ -21,6 +22,7 @@ __all__ = [
     "direction",
     "holding_value",
     "ledger_flows",
+    "month_before",
     "name_groups",
     "spelling_key",
     "with_canonical",

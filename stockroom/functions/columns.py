@@ -55,6 +55,13 @@ def as_timestamp(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def month_before(as_of, days: int = 0, months: int = 0) -> str:
+    """The month (``yyyy-MM``) of the instant ``days`` days or ``months`` months before ``as_of``."""
+    day = _as_date(as_of) - dt.timedelta(days=int(days))
+    month = day.year * 12 + day.month - 1 - int(months)
+    return f"{month // 12:04d}-{month % 12 + 1:02d}"
+
+
 def canonical_map(products: DataFrame, col: str) -> DataFrame:
     """``(key, canonical)`` for one facet column of the catalog.
 
@@ -125,6 +132,11 @@ class ReportFilter:
             cond = c if cond is None else cond & c
         return cond
 
+    @property
+    def months(self) -> tuple[str | None, str | None]:
+        """The first and last month that the date bounds allow."""
+        return tuple(None if day is None else month_before(day) for day in (self.start_date, self.end_date))
+
     def product_condition(self, type_col: str = "type", brand_col: str = "brand") -> Column | None:
         cond = None
         if self.type is not None:

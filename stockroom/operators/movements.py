@@ -84,6 +84,8 @@ def product_stock_summary(products: DataFrame, ledger: DataFrame, ids=None) -> D
 
     cat = products if ids is None else lookup_products(products, ids)
     cat = cat.select("id", "name", "code", "brand", "quantity")
+    if ids is not None:
+        ledger = ledger.join(cat.select(F.col("id").alias("__wanted")), F.col("product_id") == F.col("__wanted"), "left_semi")
     flows = ledger_flows(ledger).select("product_id", "total_in", "total_out", "ledger_rows")
     return cat.join(flows, cat["id"] == flows["product_id"], "left").select(
         "id",
@@ -280,7 +282,8 @@ def sample_transactions(products: DataFrame, ledger: DataFrame, n: int = 5, seed
 
     Each eligible row gets a seeded 64-bit hash of its id; the ``n`` smallest
     hashes are a uniformly drawn set.  This is a distributed top-k: no task
-    holds more than ``n`` candidate rows.
+    holds more than ``n`` candidate rows, and only the drawn rows meet the
+    product details.
     """
     details = products.select(
         F.col("id").alias("__pid"),
@@ -288,10 +291,13 @@ def sample_transactions(products: DataFrame, ledger: DataFrame, n: int = 5, seed
         F.col("code").alias("product_code"),
         F.col("price").alias("product_price"),
     )
-    eligible = ledger.join(details, ledger["product_id"] == details["__pid"], "inner")
-    draw = F.xxhash64(F.lit(int(seed)), F.col("id"))
+    known = products.select(F.col("id").alias("__known"))
+    eligible = ledger.join(known, ledger["product_id"] == known["__known"], "left_semi")
+    drawn = eligible.withColumn("__draw", F.xxhash64(F.lit(int(seed)), F.col("id"))).orderBy("__draw", "id").limit(int(n))
     return (
-        eligible.select(
+        drawn.join(details, drawn["product_id"] == details["__pid"])
+        .orderBy("__draw", "id")
+        .select(
             "id",
             "created_at",
             "product_name",
@@ -301,11 +307,7 @@ def sample_transactions(products: DataFrame, ledger: DataFrame, n: int = 5, seed
             "quantity",
             "reference_number",
             "notes",
-            draw.alias("__draw"),
         )
-        .orderBy("__draw", "id")
-        .limit(int(n))
-        .drop("__draw")
     )
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import as_timestamp, direction
@@ -233,17 +233,25 @@ def stock_out(products: DataFrame, withdrawals: DataFrame) -> DataFrame:
     return post_movements(products, withdrawals.withColumn("type", F.lit("out")))
 
 
+def stored_balance(balance: str) -> Column:
+    """``balance`` as the catalog's 32-bit quantity, held within its range."""
+    return F.greatest(F.least(F.col(balance), F.lit(2**31 - 1)), F.lit(-(2**31))).cast("int")
+
+
 def closing_balances(products: DataFrame, accepted: DataFrame, as_of, order: str = "seq") -> DataFrame:
     """The catalog with each product's balance after its last accepted request (``updated_at = as_of``).
 
     ``accepted`` holds ``product_id, new_quantity`` and the ``order`` column.
+    The catalog stores 32-bit balances: one beyond that range is stored as the
+    range's end, so that it can't fail the other products' changes.  The
+    outcomes tell the exact balance.
     """
     last = accepted.groupBy("product_id").agg(F.max_by("new_quantity", order).alias("__closing"))
     joined = products.join(last, products["id"] == last["product_id"], "left")
     changed = F.col("__closing").isNotNull()
     return joined.select(
         *[
-            F.when(changed, F.col("__closing").cast("int")).otherwise(F.col("quantity")).alias("quantity")
+            F.when(changed, stored_balance("__closing")).otherwise(F.col("quantity")).alias("quantity")
             if c == "quantity"
             else F.when(changed, as_timestamp(as_of)).otherwise(F.col("updated_at")).alias("updated_at")
             if c == "updated_at"
@@ -477,7 +485,7 @@ def apply_balances(products: DataFrame, balances: DataFrame, as_of) -> DataFrame
     cols = []
     for c in products.columns:
         if c == "quantity":
-            cols.append(F.when(hit, F.col("new_quantity").cast("int")).otherwise(products["quantity"]).alias("quantity"))
+            cols.append(F.when(hit, stored_balance("new_quantity")).otherwise(products["quantity"]).alias("quantity"))
         elif c == "updated_at":
             cols.append(F.when(hit, as_timestamp(as_of)).otherwise(products["updated_at"]).alias("updated_at"))
         else:

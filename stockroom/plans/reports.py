@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.functions import ReportFilter
+from stockroom.functions import ReportFilter, month_before
 from stockroom.operators import movements, replenishment, sales, valuation
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_ledger, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -22,8 +22,12 @@ def _catalog(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "products")
 
 
-def _ledger(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "stock_transactions")
+def _ledger(spark: SparkSession, location: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    return read_ledger(spark, location, since, until)
+
+
+def _filtered_ledger(spark: SparkSession, location: str, f: ReportFilter | None) -> DataFrame:
+    return _ledger(spark, location, *(f or ReportFilter()).months)
 
 
 def list_products(spark: SparkSession, location: str) -> DataFrame:
@@ -67,7 +71,7 @@ def top_value_products(spark: SparkSession, location: str, limit: int = 20) -> D
 
 
 def net_change_by_type(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    return valuation.net_change_by_type(_catalog(spark, location), _ledger(spark, location), as_of, days)
+    return valuation.net_change_by_type(_catalog(spark, location), _ledger(spark, location, month_before(as_of, days=days)), as_of, days)
 
 
 def low_stock_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, threshold: int = 50) -> DataFrame:
@@ -118,27 +122,27 @@ def recent_movements(spark: SparkSession, location: str, limit: int = 10) -> Dat
 
 
 def movement_detail(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_detail(_catalog(spark, location), _ledger(spark, location), f)
+    return movements.movement_detail(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
 
 
 def movement_summary(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_summary(_catalog(spark, location), _ledger(spark, location), f)
+    return movements.movement_summary(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
 
 
 def movement_by_type(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_by_type(_catalog(spark, location), _ledger(spark, location), f)
+    return movements.movement_by_type(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
 
 
 def daily_trend(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.daily_trend(_catalog(spark, location), _ledger(spark, location), f)
+    return movements.daily_trend(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
 
 
 def daily_in_out(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.daily_in_out(_catalog(spark, location), _ledger(spark, location), f)
+    return movements.daily_in_out(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
 
 
 def monthly_in_out(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return movements.monthly_in_out(_ledger(spark, location), as_of, months)
+    return movements.monthly_in_out(_ledger(spark, location, month_before(as_of, months=months)), as_of, months)
 
 
 def ledger_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -170,7 +174,7 @@ def slow_movers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, limit:
 
 
 def monthly_sales(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return sales.monthly_sales(_catalog(spark, location), _ledger(spark, location), as_of, months)
+    return sales.monthly_sales(_catalog(spark, location), _ledger(spark, location, month_before(as_of, months=months)), as_of, months)
 
 
 def sales_by_type(spark: SparkSession, location: str) -> DataFrame:
@@ -198,4 +202,4 @@ def dormant_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, da
 
 
 def author_activity(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    return movements.author_activity(_ledger(spark, location), as_of, days)
+    return movements.author_activity(_ledger(spark, location, month_before(as_of, days=days)), as_of, days)

@@ -50,6 +50,24 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_ledger(spark: SparkSession, location: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """The ledger for a report on the months ``since`` to ``until`` (``yyyy-MM``, both included).
+
+    Where the ledger is stored in month folders, those outside the bounds (and the one of rows
+    without a time) are not read.  Rows outside may remain, so a report still filters on ``created_at``.
+    """
+    columns, reader = column_names("stock_transactions"), spark.read.schema(schema("stock_transactions"))
+
+    def within(part: DataFrame) -> DataFrame:
+        if "month" in part.columns and since is not None:
+            part = part.where(F.col("month") >= since)
+        if "month" in part.columns and until is not None:
+            part = part.where(F.col("month") <= until)
+        return part.select(*columns)
+
+    return reduce(DataFrame.unionByName, [within(reader.parquet(part)) for part in table_parts(spark, location, "stock_transactions")])
+
+
 def table_parts(spark: SparkSession, location: str, table: str) -> list[str]:
     """The paths that make up a table: those its snapshot names, or the one file or folder under ``location``."""
     snapshot = f"{location.rstrip('/')}/{SNAPSHOT}"

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators import forecast, synthetic
+from stockroom.functions import ReportFilter, month_before
+from stockroom.operators import forecast, posting, synthetic
 from stockroom.plans import changes, dashboard, reports, streams
 from stockroom.sources import payloads
 from stockroom.sources.tables import TABLES, read_table
-from tests.helpers import frame, movement, product, request
+from stockroom.sources.writers import write_ledger
+from tests.helpers import as_multiset, frame, movement, product, request
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -91,3 +94,39 @@ def test_forecast_periods_end_at_any_day(spark):
     rows = {r.m: r for r in forecast.monthly_features(frame(spark, "stock_transactions", sold), as_of).collect()}
     assert (rows[0].out_1m, rows[0].out_3m, rows[0].label) == (30.0, 50.0, None)
     assert {m: r.label for m, r in rows.items() if m < 0} == {-3: 10.0, -2: 10.0, -1: 30.0}
+
+
+def test_dated_reports_read_only_their_months(spark, small, scratch):
+    read_table(spark, small, "products").write.parquet(f"{scratch}/products.parquet")
+    write_ledger(read_table(spark, small, "stock_transactions"), f"{scratch}/stock_transactions.parquet")
+    summer = ReportFilter(start_date=dt.date(2025, 6, 10), end_date=dt.date(2025, 8, 31))
+    jobs = {
+        reports.monthly_in_out: {},
+        reports.monthly_sales: {},
+        reports.net_change_by_type: {},
+        reports.author_activity: {"as_of": "2025-03-15 10:00:00"},
+        reports.movement_by_type: {"f": summer},
+        reports.daily_trend: {"f": summer},
+    }
+    for job, arguments in jobs.items():
+        in_folders = job(spark, scratch, **arguments)
+        assert as_multiset(in_folders.collect()) == as_multiset(job(spark, small, **arguments).collect())
+        assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 202\d-\d\d", in_folders._jdf.queryExecution().executedPlan().toString()), job
+
+
+def test_months_before_an_instant():
+    assert month_before("2025-01-25 10:00:00", days=25) == "2024-12"
+    assert month_before(dt.datetime(2026, 1, 1), months=12) == "2025-01"
+    assert month_before(dt.date(2025, 12, 31), months=1) == "2025-11"
+
+
+def test_a_balance_beyond_the_catalog_range_fails_no_other_product(spark):
+    products = frame(spark, "products", [product(1, quantity=2**31 - 10), product(2, quantity=1)])
+    outcomes = posting.post_movements(products, frame(spark, "movement_requests", [request(1, 1, "in", 100), request(2, 2, "in", 4)]))
+    assert {r.product_id: r.new_quantity for r in outcomes.collect()} == {1: 2**31 + 90, 2: 5}
+    assert {r.id: r.quantity for r in posting.closing_balances(products, outcomes, AS_OF).collect()} == {1: 2**31 - 1, 2: 5}
+
+
+def test_summary_of_one_product(spark, small):
+    every = {r.id: r for r in reports.product_stock_summary(spark, small).collect()}
+    assert reports.product_stock_summary(spark, small, ids=[1]).collect() == [every[1]]
