@@ -37,9 +37,11 @@ def running_sum(
 
     ``chunk`` must be non-decreasing in the ``order_by`` order within a key
     (a time bucket or ``floor(seq / n)``).  With ``inclusive=False`` the row's
-    own value is left out.
+    own value is left out.  The rows are dealt out by key and chunk first:
+    rows that arrive partitioned by key alone would otherwise stay so, with a
+    hot key in one task.
     """
-    rows = df.withColumn("__chunk", chunk).withColumn("__v", value.cast("bigint"))
+    rows = df.withColumn("__chunk", chunk).withColumn("__v", value.cast("bigint")).repartition(*partition_by, "__chunk")
     totals = rows.groupBy(*partition_by, "__chunk").agg(F.sum("__v").alias("__chunk_total"))
     before = Window.partitionBy(*partition_by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -26,13 +26,19 @@ from pyspark.sql import functions as F
 from stockroom.functions import as_timestamp, direction
 from stockroom.functions.sequencing import running_sum
 from stockroom.functions.shipping import ship_by_value
-from stockroom.session import checkpoint_root
+from stockroom.session import checkpoint_root, new_work_dir
+from stockroom.sources.writers import write_table
 
 ship_by_value(__name__)
 
 OUTCOME_SCHEMA = "seq BIGINT, product_id BIGINT, status STRING, previous_quantity BIGINT, new_quantity BIGINT, available BIGINT"
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder and read back, for results that several branches use."""
+    return write_table(rows, f"{new_work_dir(rows.sparkSession, label)}/rows")
+
+
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies (identical rows) are dropped."""
     return requests.dropDuplicates(["seq"])
@@ -173,12 +179,13 @@ def fold_with_fast_path(valid: DataFrame, group: str | None = None, chunk_size:
     a running sum is exact there.  The running sum is computed in the JVM with
     the chunked, skew-safe ``running_sum``; only the rows from each first
     refusal on go through the sequential fold, starting from the exact
-    balance at that point.
+    balance at that point.  The running balances are stored once, since the
+    refusals and both kinds of rows are read from them.
     """
     keys = [group, "product_id"] if group else ["product_id"]
     signed = F.when(F.col("is_out"), -F.col("quantity")).otherwise(F.col("quantity"))
     ran = running_sum(valid, keys, ["seq"], signed, F.floor(F.col("seq") / F.lit(65536)), "__before", inclusive=False)
-    ran = ran.withColumn("__balance", F.col("opening") + F.col("__before"))
+    ran = _stored(ran.withColumn("__balance", F.col("opening") + F.col("__before")).drop("__before", "opening"), "running-balances")
     refusals = (
         ran.where(F.col("is_out") & (F.col("quantity") > F.col("__balance")))
         .groupBy(*keys)
@@ -205,10 +212,11 @@ def post_movements(products: DataFrame, requests: DataFrame) -> DataFrame:
     """One outcome per distinct ``seq`` for independent stock-in and stock-out requests.
 
     ``seq, product_id, status, previous_quantity, new_quantity, available``.
-    Checks that need no balance run as joins; the balance check runs through
-    ``fold_with_fast_path`` per product.
+    Checks that need no balance run as joins, and their result is stored once;
+    the balance check runs through ``fold_with_fast_path`` per product.
     """
     checked = check_requests(dedupe_requests(requests), products)
+    checked = _stored(checked.select("seq", "product_id", "type", "quantity", "opening", "local_status"), "checked-requests")
     failed = checked.where(F.col("local_status").isNotNull()).select(
         "seq",
         "product_id",
@@ -399,8 +407,8 @@ def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum(signed).cast("bigint").alias("net"),
     )
     starts = (
-        needs.orderBy("batch_order", "product_id")
-        .coalesce(1)
+        needs.repartition(1)
+        .sortWithinPartitions("batch_order", "product_id")
         .mapInPandas(_scan_batches, START_SCHEMA)
         .checkpoint(eager=True)
     )

@@ -35,23 +35,19 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     seqs, statuses, balances = [], [], []
     for r in rows.itertuples(index=False):
         status = r.local_status if isinstance(r.local_status, str) else None
-        after = None
-        if status is None or status == "invalid_type":
-            if balance is None:
-                balance = int(r.opening)
-            if status is None:
-                q = int(r.quantity)
-                if r.type == "out" and q > balance:
-                    status = "insufficient_stock"
-                else:
-                    balance = balance + q if r.type == "in" else balance - q
-                    status = "accepted"
-            after = balance
+        if balance is None:
+            balance = int(r.opening)
+        if status is None:
+            q = int(r.quantity)
+            if r.type == "out" and q > balance:
+                status = "insufficient_stock"
+            else:
+                balance = balance + q if r.type == "in" else balance - q
+                status = "accepted"
         seqs.append(int(r.seq))
         statuses.append(status)
-        balances.append(after)
-    if balance is not None:
-        state.update((balance,))
+        balances.append(balance)
+    state.update((balance,))
     pid = key[0]
     yield pd.DataFrame(
         {
@@ -67,11 +63,13 @@ def balance_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The streaming plan: de-duplicate, check, then apply per product with state.
 
     ``requests`` is a streaming DataFrame of movement requests; ``products`` a
-    static catalog.  Returns a streaming DataFrame of outcomes.
+    static catalog.  Returns a streaming DataFrame of outcomes.  Requests without
+    a known product, or otherwise ``invalid``, have no balance to follow, so they
+    skip the per-product step; copies of a ``seq`` are identical and meet on the
+    same side.
     """
     cat = products.select(F.col("id").alias("__pid"), F.col("quantity").cast("bigint").alias("opening"))
-    deduped = requests.dropDuplicates(["seq"])
-    joined = deduped.join(cat, deduped["product_id"] == cat["__pid"], "left")
+    joined = requests.join(cat, requests["product_id"] == cat["__pid"], "left")
     local = (
         F.when(
             F.col("product_id").isNull()
@@ -87,8 +85,11 @@ def balance_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
     checked = joined.select(
         "seq", "product_id", "type", F.col("quantity").cast("bigint"), "received_at", "opening", local.alias("local_status")
     )
-    return checked.groupBy("product_id").applyInPandasWithState(
-        _apply, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    unbalanced = F.coalesce(F.col("local_status").isin("invalid", "not_found"), F.lit(False))
+    refused = checked.where(unbalanced).dropDuplicates(["seq"])
+    applied = checked.where(~unbalanced).dropDuplicates(["seq"]).groupBy("product_id")
+    return applied.applyInPandasWithState(_apply, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout).unionByName(
+        refused.select("seq", "product_id", F.col("local_status").alias("status"), F.lit(None).cast("bigint").alias("balance"))
     )
 
 
