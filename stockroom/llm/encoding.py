@@ -8,6 +8,7 @@ the library for each distinct word only; other tokenizers get whole texts.
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -48,7 +49,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         samples = ["Of", "reading", ",", "it's", "Émile.", "x", "42", "$$a"]
         one_by_one = [i for word in samples for i in self._encode([word])[0]]
         # does it drop white space and case, and is a word of letters one piece to its model?
@@ -62,18 +64,21 @@ class TextEncoder:
     def _letters(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(byte_name(word.lower()))]
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        known = self.known
-        if len(known) > self.remember:
-            known.clear()
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as 32-bit integers.  Words seen lately are remembered, at most twice ``remember / 2``."""
+        if len(self.known) > self.remember // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         rest = []
         for word in words:
             if word not in known:
-                if self.direct and PLAIN.fullmatch(word):
-                    known[word] = self._letters(word)
+                if word in older:
+                    known[word] = older[word]
+                elif self.direct and PLAIN.fullmatch(word):
+                    known[word] = array("I", self._letters(word)).tobytes()
                 else:
                     rest.append(word)
-        known.update(zip(rest, self._encode(rest)))
+        known.update(zip(rest, (array("I", ids).tobytes() for ids in self._encode(rest))))
         return [known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +88,8 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(f) for f in found], np.int64)
         words, distinct, place = distinct_words(texts)
         found = self._word_ids(distinct)
-        sizes = np.array([len(f) for f in found], np.int64)
-        table = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        sizes = np.array([len(f) for f in found], np.int64) // 4
+        table = np.frombuffer(b"".join(found), np.uint32)
         per_word = sizes[place]
         ids = table[ragged((np.cumsum(sizes) - sizes)[place], per_word)]
         totals = np.append(0, np.cumsum(per_word))[words.first]

@@ -135,7 +135,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
 
     def run(batches):
-        encoder, task, number = TextEncoder(tokenizer_path, remember=250_000), TaskContext.get().partitionId(), 0
+        encoder, task, number = TextEncoder(tokenizer_path, remember=300_000), TaskContext.get().partitionId(), 0
         doc_ids, sizes, parts, held = [], [], [], 0
         for batch in text_slices(batches, "text", max_bytes=2 << 20):
             ids, counts = encoder.encode(batch.column("text"))
