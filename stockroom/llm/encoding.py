@@ -7,6 +7,7 @@ the library for each distinct word only; other tokenizers get whole texts.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from itertools import chain
@@ -47,6 +48,8 @@ class TextEncoder:
     def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
+        # Spark's tasks use the cores already; the library's own threads would each hold memory
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
         self.known: dict[str, bytes] = {}

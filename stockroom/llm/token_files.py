@@ -135,9 +135,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
 
     def run(batches):
-        encoder, task, number = TextEncoder(tokenizer_path, remember=300_000), TaskContext.get().partitionId(), 0
+        encoder, task, number = TextEncoder(tokenizer_path, remember=100_000), TaskContext.get().partitionId(), 0
         doc_ids, sizes, parts, held = [], [], [], 0
-        for batch in text_slices(batches, "text", max_bytes=2 << 20):
+        for batch in text_slices(batches, "text", max_bytes=1 << 20):
             ids, counts = encoder.encode(batch.column("text"))
             parts.append(np.insert(ids, np.cumsum(counts), np.uint32(end_id)))
             doc_ids += batch.column("doc_id").to_pylist()
