@@ -33,10 +33,12 @@ def byte_name(text: str) -> str:
 def distinct_words(texts: pa.Array) -> tuple[Words, list[str], np.ndarray]:
     """The texts' words, the distinct ones and each word's place among those, for tokenizers that ignore case.
 
-    Case is kept where special tokens may occur, since those are told apart by it.
+    Case is kept where special tokens may occur, since those are told apart by it, and where
+    combining marks do (U+0300 to U+036F), since some join a small letter but not its capital.
     """
     words = split_words(texts, part_marks=True)
-    if b"<|" not in words.letters.tobytes():
+    letters = words.letters.tobytes()
+    if not any(sign in letters for sign in (b"<|", b"\xcc", b"\xcd")):
         words.letters = LOWER[words.letters]
     coded = words.strings().dictionary_encode()
     return words, coded.dictionary.to_pylist(), coded.indices.to_numpy()

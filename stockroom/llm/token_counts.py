@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,13 @@ from stockroom.llm.words import ragged, text_slices
 # Printable ASCII but the apostrophe (which starts contractions), and accented Latin letters.
 REGULAR = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 PIECES = re.compile(f"[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
+# Contractions are one piece only when complete: cut after its first letter, each of these is an apostrophe and a letter.
+LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
+
+
+def joins_previous(character: str) -> bool:
+    """Whether normalization may merge the character into the one before it: marks, and Korean vowels and finals."""
+    return character > "\u02ff" and (category(character)[0] == "M" or "\u1160" <= character <= "\u11ff")
 
 
 class PrefixCounter:
@@ -35,7 +44,8 @@ class PrefixCounter:
         from tokenizers import Tokenizer, models
 
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model = content["model"]
         self.tokenizer = Tokenizer.from_file(path)
         self.suffix = model["end_of_word_suffix"]
         vocabulary = model["vocab"]
@@ -50,7 +60,10 @@ class PrefixCounter:
         self.inner = models.BPE(vocab=vocabulary, merges=merges)
         self.follows: dict[tuple[str, str], bool] = {}
         self.closes: dict[tuple[str, str], bool] = {}
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in content["added_tokens"]) or "(?!)")
+        # of words as written, and of pieces as the vocabulary spells them
         self.known: dict[str, list[int]] = {}
+        self.learned: dict[str, list[int]] = {}
         self.remember = remember
 
     def _may_follow(self, a: str, b: str) -> bool:
@@ -94,37 +107,83 @@ class PrefixCounter:
                 last.append(token)
                 inner.append(inside)
                 ended.append(count)
-            self.known[piece] = ended[1:]
+            self.learned[piece] = [1, 2, ended[3]] if piece in LONG_CONTRACTIONS else ended[1:]
             previous = piece
 
-    def words(self, words: list[str]) -> list[list[int]]:
-        """Per word the counts of its prefixes, one for each byte.
+    def _plain(self, text: str) -> list[int]:
+        """The tokens up to each character of a text without special tokens, split by the tokenizer's own rules."""
+        normal, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        begins = [i for i, c in enumerate(text) if not i or not joins_previous(c)]
+        groups = [text[a:b] for a, b in zip(begins, [*begins[1:], len(text)])]
+        forms = [normal(group) for group in groups]
+        whole = "".join(forms)
+        pieces = split(whole)
+        self.pieces({piece for piece, _ in pieces if piece not in self.learned})
+        # the tokens if the text ended after so many characters of its normal form; white space adds none
+        tokens = [0]
+        for piece, (start, end) in pieces:
+            tokens += [tokens[-1]] * (start + 1 - len(tokens))
+            before, size, table = tokens[-1], 0, self.learned[piece]
+            for character in whole[start:end]:
+                size += len(character.encode())
+                tokens.append(before + table[size - 1])
+        tokens += [tokens[-1]] * (len(whole) + 1 - len(tokens))
+        starts = [start for _, (start, _) in pieces]
+        counts, place = [], 0
+        for group, form in zip(groups, forms):
+            for size in range(1, len(group)):
+                part = normal(group[:size])
+                if form.startswith(part):
+                    counts.append(tokens[place + len(part)])
+                    continue
+                # without its later marks the character is another one, which changes the last two pieces at most
+                since = bisect_left(starts, place)
+                start = starts[max(0, since - 2)] if since else 0
+                changed = split(whole[start:place] + part)
+                counts.append(tokens[start] + sum(len(self.tokenizer.model.tokenize(piece)) for piece, _ in changed))
+            place += len(form)
+            counts.append(tokens[place])
+        return counts
+
+    def _any_word(self, word: str) -> list[int]:
+        """The counts of the prefixes of any word, one for each byte."""
+        counts, start, before = [], 0, 0
+        for special in self.special.finditer(word):
+            # cut before its last character, a special token is plain text
+            plain = [0, *self._plain(word[start : special.end() - 1])]
+            counts += [before + n for n in plain[1:]]
+            before += plain[special.start() - start] + 1
+            counts.append(before)
+            start = special.end()
+        counts += [before + n for n in self._plain(word[start:])]
+        return [n for character, n in zip(word, counts) for _ in character.encode()]
 
-        Words with apostrophes, special tokens or characters outside Latin hold
-        their full count everywhere: they are never cut inside.
-        """
-        known = self.known
-        if len(known) > self.remember:
+    def words(self, words: list[str]) -> list[list[int]]:
+        """Per word the counts of its prefixes, one for each byte; inside a character, that of the whole character."""
+        known, learned = self.known, self.learned
+        if max(len(known), len(learned)) > self.remember:
             known.clear()
-        whole, regular, missing = [], [], set()
+            learned.clear()
+        regular, missing = [], set()
         for word in words:
             if word in known:
                 continue
-            if "<|" in word or not REGULAR.fullmatch(word):
-                whole.append(word)
+            if word.isalpha() and word.isascii() and word.islower():
+                pieces = [word]
+            elif "<|" not in word and REGULAR.fullmatch(word):
+                pieces = [byte_name(piece) for piece in PIECES.findall(word.lower())]
+            else:
+                known[word] = self._any_word(word)
                 continue
-            pieces = [word] if word.isalpha() and word.isascii() and word.islower() else [byte_name(piece) for piece in PIECES.findall(word.lower())]
             regular.append((word, pieces))
             missing.update(pieces)
-        self.pieces({piece for piece in missing if piece not in known})
+        self.pieces({piece for piece in missing if piece not in learned})
         for word, pieces in regular:
-            counts = known[pieces[0]]
+            counts = learned[pieces[0]]
             for piece in pieces[1:]:
                 before = counts[-1]
-                counts = counts + [before + n for n in known[piece]]
+                counts = counts + [before + n for n in learned[piece]]
             known[word] = counts
-        for word, encoded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            known[word] = [len(encoded.ids)] * len(word.encode())
         return [known[word] for word in words]
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from stockroom.llm.encoding import TextEncoder
-from stockroom.llm.token_counts import count_prefixes, longest_prefix
+from stockroom.llm.token_counts import PrefixCounter, count_prefixes, longest_prefix
 from stockroom.llm.token_files import TokenFile, build_file, pack_blocks, read_documents, write_token_files
 
 
@@ -35,17 +35,35 @@ def test_every_prefix_has_its_exact_count(spark, small, odd_texts, documents, wo
     for i, text in enumerate(texts):
         text = text or ""
         assert (rows[i].n_bytes, rows[i].n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
-        if i < len(odd_texts) or not text:
+        if not text:
             continue
         counts = np.frombuffer(rows[i].prefix_tokens, "<u4")
-        for _ in range(10):
-            cut = text[: draw.randrange(1, len(text) + 1)]
+        for end in range(1, len(text) + 1) if len(text) < 100 else [draw.randrange(1, len(text) + 1) for _ in range(10)]:
+            cut = text[:end]
             assert counts[len(cut.encode()) - 1] == len(library.encode(cut, add_special_tokens=False).ids)
         kept = text.encode()[: longest_prefix(text.encode(), rows[i].prefix_tokens, 50)].decode()
         assert len(library.encode(kept, add_special_tokens=False).ids) <= 50
     assert longest_prefix(b"", b"", 5) == 0
 
 
+# Made up for the test: scripts, quotes, contractions, marks that join letters, and special tokens, whole and cut.
+MIXED_TEXTS = [
+    "Привет", "漢字かな交じり文、空白なし。" * 5, "“It’s” we're, they'll've ''re 'll'really a!'s 've", "e\u0301te\u0301 'r e\u0301 're\u0301 J\u030c T\u0308x H\u0331",
+    "\u1112\u1161\u11ab\u1100\u1173\u11af 한글", "हिन्दी में ا\u0654ب か\u3099き\u3099", "a\u00a0b\u3000\u3000c\u2003 d\u0085e", "Ã© é Ã©", "x—y… İ̇ ǅ ﬁ Å",
+    "abc!<|endoftext|>'s<|startoftext|><|endoftext|", "e\u0301<|endoftext|>\u0301 <|<|endoftext|>|>", "q\u0307\u0323 a\u0323\u0302 a\u0302\u0323 \u0301\u0301",
+]
+
+
+def test_words_of_any_script_have_exact_prefixes(word_tokenizer):
+    path, library = word_tokenizer
+    counts, bounds = PrefixCounter(path).texts(pa.array(MIXED_TEXTS))
+    for text, start in zip(MIXED_TEXTS, bounds):
+        expected = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in range(1, len(text) + 1)]
+        assert [counts[start + len(text[:end].encode()) - 1] for end in range(1, len(text) + 1)] == expected, text
+    ids, _ = TextEncoder(path).encode(pa.array(MIXED_TEXTS))
+    assert ids.tolist() == sum((e.ids for e in library.encode_batch(MIXED_TEXTS, add_special_tokens=False)), [])
+
+
 @pytest.mark.parametrize("high", [1, 2, 300, 49408, 2**32 - 1])
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 5000])
 def test_blocks_round_trip(n, high):
