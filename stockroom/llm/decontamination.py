@@ -4,7 +4,9 @@ A window is as long as an item and lies where the two share a shingle; windows
 that share none have similarity 0 and need no fingerprint.  Every window gets a
 128-bit SimHash of its words.  The index cuts item fingerprints into 16 bytes and
 files each item under all values within one bit of its own, so two fingerprints
-within 31 bits always meet in some byte.  Items found there are confirmed on their
+within 31 bits always meet in some byte.  Fingerprints of similar texts can by chance
+lie further apart, so items of which the document holds enough shingles to reach the
+threshold are candidates at any distance.  All candidates are confirmed on their
 weighted shingles: the sum of smaller counts over the sum of larger counts.
 """
 
@@ -68,14 +70,28 @@ class ItemIndex:
         places = np.unique(places, axis=0)
         order = np.argsort(places[:, 0].view(np.uint64), kind="stable")
         self.known, self.window, self.place = places[order, 0].view(np.uint64), places[order, 1], places[order, 2]
+        # and which items hold it
+        owner = np.repeat(long_enough, lengths)
+        order = np.argsort(known, kind="stable")
+        known, owner = known[order], owner[order]
+        new = np.append(True, (known[1:] != known[:-1]) | (owner[1:] != owner[:-1]))[: len(known)]
+        self.owned, self.owner = known[new], owner[new]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
 
-    def within_radius(self, window: np.ndarray) -> list[tuple[int, int]]:
-        """All (item, distance) whose fingerprint is at most RADIUS bits from the window's."""
-        met = sorted({i for block, value in enumerate(window.tolist()) for i in self.blocks[block].get(value, ())})
+    def held(self, shingles: np.ndarray, threshold: float) -> set[int]:
+        """The items of which a text holds so many shingles that a window of it may reach the threshold."""
+        hits, times = np.unique(shingles[self.filter[shingles >> np.uint64(64 - FILTER_BITS)]], return_counts=True)
+        left, right = (np.searchsorted(self.owned, hits, side=side) for side in ("left", "right"))
+        shared = np.bincount(self.owner[ragged(left, right - left)], weights=np.repeat(times, right - left), minlength=len(self.ids))
+        needed = threshold * (self.sizes - self.shingle_words + 1)
+        return set(np.flatnonzero((shared > 0) & (shared >= needed - 1e-6)).tolist())
+
+    def candidates(self, window: np.ndarray, held: set[int]) -> list[tuple[int, int]]:
+        """All (item, distance) whose fingerprint is at most RADIUS bits from the window's, and those of ``held`` at any distance."""
+        met = sorted(held.union(*(self.blocks[block].get(value, ()) for block, value in enumerate(window.tolist()))))
         distances = np.unpackbits(self.prints[met] ^ window, axis=1).sum(axis=1) if met else []
-        return [(i, int(d)) for i, d in zip(met, distances) if d <= RADIUS]
+        return [(i, int(d)) for i, d in zip(met, distances) if d <= RADIUS or i in held]
 
     def windows(self, shingles: np.ndarray, n_words: int) -> list[tuple[int, int]]:
         """(first word, words) of the item-sized windows that share a shingle with an item at the same place."""
@@ -119,10 +135,11 @@ def _search(docs: DataFrame, index: ItemIndex, threshold: float) -> DataFrame:
             found = []
             for doc in np.unique(np.searchsorted(ends, np.flatnonzero(hit), side="right") - 1):
                 own, begin = shingles[ends[doc] : ends[doc + 1]], words.first[doc]
+                held = index.held(own, threshold)
                 best: dict[int, tuple] = {}
                 for first, size in index.windows(own, int(words.first[doc + 1] - begin)):
                     window = own[first : first + max(1, size - index.shingle_words + 1)]
-                    for item, distance in index.within_radius(fingerprint(hashes[begin + first : begin + first + size])):
+                    for item, distance in index.candidates(fingerprint(hashes[begin + first : begin + first + size]), held):
                         similarity = weighted_similarity(window, index.shingles[item])
                         if similarity >= threshold and similarity > best.get(item, (0,))[0]:
                             best[item] = (similarity, first, size, distance)

@@ -145,6 +145,17 @@ def test_leaks_equal_brute_force(spark, medium, documents, odd_texts):
     assert find_items(documents(texts), source.limit(0)).count() == 0
 
 
+def test_copies_just_above_the_threshold_are_all_found(spark, documents):
+    draw = random.Random(5)
+    items = [[f"w{draw.randrange(10**6)}" for _ in range(40)] for _ in range(1500)]
+    # 32 of 36 shingles are left: a similarity of 32 / 40
+    texts = [" ".join(item[:36] + [f"x{draw.randrange(10**6)}" for _ in range(25)]) for item in items]
+    source = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = find_items(documents(texts), source).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+    assert all(r.similarity == 32 / 40 for r in found)
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     location = str(data_dir / "sf0.1")
     labels = dict(spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "quality").collect())
