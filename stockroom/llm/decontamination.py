@@ -94,12 +94,16 @@ class ItemIndex:
         return [(i, int(d)) for i, d in zip(met, distances) if d <= RADIUS or i in held]
 
     def windows(self, shingles: np.ndarray, n_words: int) -> list[tuple[int, int]]:
-        """(first word, words) of the item-sized windows that share a shingle with an item at the same place."""
+        """(first word, words) of the item-sized windows that share a shingle with an item at the same place.
+
+        A window that reaches over either end of the text is cut there.
+        """
         hits = np.flatnonzero(self.filter[shingles >> np.uint64(64 - FILTER_BITS)])
         left, right = (np.searchsorted(self.known, shingles[hits], side=side) for side in ("left", "right"))
         rows = ragged(left, right - left)
-        first = np.clip(np.repeat(hits, right - left) - self.place[rows], 0, None)
+        first = np.repeat(hits, right - left) - self.place[rows]
         ends = np.minimum(first + self.window[rows], n_words)
+        first = np.maximum(first, 0)
         return sorted(set(zip(first.tolist(), (ends - first).tolist())))
 
 

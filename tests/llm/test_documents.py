@@ -156,6 +156,13 @@ def test_copies_just_above_the_threshold_are_all_found(spark, documents):
     assert all(r.similarity == 32 / 40 for r in found)
 
 
+def test_items_cut_by_either_end_of_a_document_are_found(spark, documents):
+    item, other = [f"w{i}" for i in range(40)], [f"x{i}" for i in range(30)]
+    source = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = find_items(documents([" ".join(item[6:] + other), " ".join(other + item[:34])]), source).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.similarity) for r in found) == [(0, 0, 34, 30 / 36), (1, 30, 34, 30 / 36)]
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     location = str(data_dir / "sf0.1")
     labels = dict(spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "quality").collect())
