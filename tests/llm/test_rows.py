@@ -106,3 +106,13 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, medium):
         docs = after
     _, write = corpus_pipeline.STAGES[-1]
     assert write(spark, docs, medium).count() == docs.count()
+
+
+def test_pipeline_decides_by_row_when_ids_repeat_or_are_missing(spark, small, documents):
+    item = spark.read.parquet(f"{small}/benchmark.parquet").orderBy("item_id").first().text
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    docs = documents([(7, text, "en", "s"), (7, text, "en", "s"), (None, text, "en", "s"), (3, text, "en", "s"), (7, other, "en", "s"), (None, None, "en", "s")])
+    kept = corpus_pipeline.keep_distinct(spark, docs, small).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, text), (7, other), (None, None)} and len(kept) == 3
+    docs = documents([(None, item, "en", "s"), (None, text, "en", "s"), (5, item, "en", "s"), (5, text, "en", "s")])
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.drop_leaks(spark, docs, small).collect()} == {(None, text), (5, text)}
