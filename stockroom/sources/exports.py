@@ -4,9 +4,8 @@ Each export builds a DataFrame of display strings (Spark expressions only),
 writes it as one file and returns the file's data rows read back, in file
 order.  CSV files are UTF-8 with a header of display labels; every field is
 quoted and an embedded quote is doubled.  JSON-lines files use the labels as
-keys.  A single output file is written by one task, so exports are meant for
-bounded row sets (a history page, a top-k table) or for callers that accept
-the cost; ``single_file=False`` keeps the parallel part files instead.
+keys.  Rows are sorted and written in parallel; the finished part files are then
+joined in order.  ``single_file=False`` keeps the part files instead.
 """
 
 from __future__ import annotations
@@ -45,18 +44,19 @@ def _money(c: str | Column) -> Column:
 def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: str = "csv", single_file: bool = True) -> DataFrame:
     """Write ``rows`` (string columns named as ``labels``' keys) to ``path`` and read the rows back.
 
-    The data goes to a new sibling folder first; its one part file is then
-    renamed to ``path`` and the folder, made by this call, is removed.
+    The data goes to a new sibling folder first; its part files are joined there in
+    order, the joined file is renamed to ``path`` and the folder, made by this call, is removed.
     """
     spark = rows.sparkSession
     names = list(labels)
     labelled = rows.select(*[F.coalesce(F.col(n).cast("string"), F.lit("")).alias(labels[n]) for n in names])
     staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
-    frame = labelled.coalesce(1) if single_file else labelled
+    header = b""
     if fmt == "csv":
-        frame.write.options(**CSV_OPTIONS).csv(staging)
+        labelled.write.options(**CSV_OPTIONS | {"header": str(not single_file).lower()}).csv(staging)
+        header = (",".join('"' + label.replace('"', '""') + '"' for label in labels.values()) + "\n").encode()
     elif fmt == "json":
-        frame.write.option("ignoreNullFields", "false").json(staging)
+        labelled.write.option("ignoreNullFields", "false").json(staging)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     final = path if single_file else staging
@@ -65,10 +65,20 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(staging)
         fs = folder.getFileSystem(conf)
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        if not fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(path)):
+        parts = {s.getPath().getName(): s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")}
+        joined = jvm.org.apache.hadoop.fs.Path(folder, "joined")
+        out = fs.create(joined)
+        try:
+            out.write(bytearray(header))
+            for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), name)):
+                part = fs.open(parts[name])
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+                finally:
+                    part.close()
+        finally:
+            out.close()
+        if not fs.rename(joined, jvm.org.apache.hadoop.fs.Path(path)):
             raise RuntimeError(f"could not move the export to {path}")
         fs.delete(folder, True)
     return read_export(spark, final, labels, fmt)

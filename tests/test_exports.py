@@ -7,6 +7,9 @@ import decimal
 import json
 from pathlib import Path
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from stockroom.operators import movements
 from stockroom.sources import exports
 from tests.helpers import frame, movement, product
@@ -46,6 +49,16 @@ def test_movements_csv_marks_missing_products(spark, scratch):
     assert rows["NaN"].Product == "Unknown" and rows["NaN"].Action == "out"
 
 
+def test_a_file_joins_parts_written_in_parallel(spark, scratch):
+    rows = spark.range(1000, numPartitions=7).select(F.col("id").cast("string").alias("n"))
+    tasks = rows.select(F.udf(lambda n: f"{n} {TaskContext.get().partitionId()}")("n").alias("n"))
+    path = f"{scratch}/parts.csv".replace("file:", "")
+    found = [r.n.split() for r in exports.write_single_file(tasks, path, {"n": 'The "n"'}).collect()]
+    assert [int(n) for n, _ in found] == list(range(1000)) and len({task for _, task in found}) == 7
+    assert Path(path).read_text().splitlines()[:2] == ['"The ""n"""', '"0 0"'] and not list(Path(path).parent.glob("*.parts-*"))
+    assert exports.write_single_file(tasks.limit(0), f"{path}.none", {"n": "N"}).count() == 0
+
+
 def test_report_tables_end_with_a_total_line(spark, scratch):
     cat = frame(spark, "products", [product(1, price="10.005", quantity=2, type="A"), product(2, price="-1.00", quantity=3, type="B")])
     path = f"{scratch}/summary.json".replace("file:", "")
