@@ -5,8 +5,9 @@ that share none have similarity 0 and need no fingerprint.  Every window gets a
 128-bit SimHash of its words.  The index cuts item fingerprints into 16 bytes and
 files each item under all values within one bit of its own, so two fingerprints
 within 31 bits always meet in some byte.  Fingerprints of similar texts can by chance
-lie further apart, so items of which the document holds enough shingles to reach the
-threshold are candidates at any distance.  All candidates are confirmed on their
+lie further apart, and words put into the middle of an item can move its best window off
+every shared place.  So items of which the document holds enough shingles to reach the
+threshold are candidates at any distance, also in the window most like them.  All candidates are confirmed on their
 weighted shingles: the sum of smaller counts over the sum of larger counts.
 """
 
@@ -54,24 +55,24 @@ class ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         self.sizes = np.diff(words.first)
         self.shingles = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        long_enough = np.flatnonzero(self.sizes >= shingle_words)
+        filled = np.flatnonzero(self.sizes)
         self.prints = np.zeros((len(items), BLOCKS), np.uint8)
         self.blocks: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
         near = [0, *(1 << i for i in range(8))]
-        for i in long_enough:
+        for i in filled:
             self.prints[i] = fingerprint(hashes[words.first[i] : words.first[i + 1]])
             for block, value in enumerate(self.prints[i].tolist()):
                 for change in near:
                     self.blocks[block][value ^ change].append(int(i))
         # every shingle of every item, sorted, with the item's size and the shingle's place in it
-        lengths = np.array([len(self.shingles[i]) for i in long_enough], np.int64)
-        known = np.concatenate([self.shingles[i] for i in long_enough]) if len(long_enough) else np.zeros(0, np.uint64)
-        places = np.stack([known.view(np.int64), np.repeat(self.sizes[long_enough], lengths), ragged(np.zeros_like(lengths), lengths)], axis=1)
+        lengths = np.array([len(self.shingles[i]) for i in filled], np.int64)
+        known = np.concatenate([self.shingles[i] for i in filled]) if len(filled) else np.zeros(0, np.uint64)
+        places = np.stack([known.view(np.int64), np.repeat(self.sizes[filled], lengths), ragged(np.zeros_like(lengths), lengths)], axis=1)
         places = np.unique(places, axis=0)
         order = np.argsort(places[:, 0].view(np.uint64), kind="stable")
         self.known, self.window, self.place = places[order, 0].view(np.uint64), places[order, 1], places[order, 2]
         # and which items hold it
-        owner = np.repeat(long_enough, lengths)
+        owner = np.repeat(filled, lengths)
         order = np.argsort(known, kind="stable")
         known, owner = known[order], owner[order]
         new = np.append(True, (known[1:] != known[:-1]) | (owner[1:] != owner[:-1]))[: len(known)]
@@ -84,7 +85,7 @@ class ItemIndex:
         hits, times = np.unique(shingles[self.filter[shingles >> np.uint64(64 - FILTER_BITS)]], return_counts=True)
         left, right = (np.searchsorted(self.owned, hits, side=side) for side in ("left", "right"))
         shared = np.bincount(self.owner[ragged(left, right - left)], weights=np.repeat(times, right - left), minlength=len(self.ids))
-        needed = threshold * (self.sizes - self.shingle_words + 1)
+        needed = threshold * np.maximum(1, self.sizes - self.shingle_words + 1)
         return set(np.flatnonzero((shared > 0) & (shared >= needed - 1e-6)).tolist())
 
     def candidates(self, window: np.ndarray, held: set[int]) -> list[tuple[int, int]]:
@@ -93,6 +94,27 @@ class ItemIndex:
         distances = np.unpackbits(self.prints[met] ^ window, axis=1).sum(axis=1) if met else []
         return [(i, int(d)) for i, d in zip(met, distances) if d <= RADIUS or i in held]
 
+    def best_window(self, item: int, shingles: np.ndarray, n_words: int) -> tuple[int, int]:
+        """(first word, words) of the item-sized window that is most like the item, over all places inside the text.
+
+        Moving the window changes the shared weight only where one of the item's shingles
+        enters or leaves it, or where a further copy of it takes its turn.
+        """
+        values, copies = np.unique(self.shingles[item], return_counts=True)
+        width, total = len(self.shingles[item]), len(shingles)
+        place = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+        hits = np.flatnonzero(values[place] == shingles)
+        hits = hits[np.argsort(place[hits], kind="stable")]
+        value, order = place[hits], np.arange(len(hits))
+        later = np.minimum(order + copies[value], len(hits) - 1)
+        replaced = np.where((order + copies[value] < len(hits)) & (value[later] == value), hits[later] - width, total)
+        steps = np.zeros(total + width, np.int64)  # entry s stands for the window that starts at shingle s - width + 1
+        np.add.at(steps, hits, 1)
+        np.add.at(steps, np.minimum(hits, replaced) + width, -1)
+        shared = np.cumsum(steps)[width - 1 : max(width, total)]
+        first = int(np.argmax(shared))
+        return first, min(int(self.sizes[item]), n_words - first)
+
     def windows(self, shingles: np.ndarray, n_words: int) -> list[tuple[int, int]]:
         """(first word, words) of the item-sized windows that share a shingle with an item at the same place.
 
@@ -116,8 +138,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.75, shing
 
     Items are shipped to the executors ``items_at_once`` at a time, one pass over the
     documents for each such block, so memory stays bounded for any number of items.
-    NULL and empty texts match nothing; items shorter than a shingle are too short to
-    be evidence and match nothing; repeated items match under each of their ids.
+    NULL and empty texts match nothing; items shorter than a shingle match documents that consist
+    of the same words alone; repeated items match under each of their ids.
     """
     items = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
     parts = max(1, -(-items.count() // items_at_once))
@@ -141,7 +163,9 @@ def _search(docs: DataFrame, index: ItemIndex, threshold: float) -> DataFrame:
                 own, begin = shingles[ends[doc] : ends[doc + 1]], words.first[doc]
                 held = index.held(own, threshold)
                 best: dict[int, tuple] = {}
-                for first, size in index.windows(own, int(words.first[doc + 1] - begin)):
+                n_words = int(words.first[doc + 1] - begin)
+                aligned = {index.best_window(item, own, n_words) for item in held}
+                for first, size in sorted(aligned.union(index.windows(own, n_words))):
                     window = own[first : first + max(1, size - index.shingle_words + 1)]
                     for item, distance in index.candidates(fingerprint(hashes[begin + first : begin + first + size]), held):
                         similarity = weighted_similarity(window, index.shingles[item])

@@ -86,9 +86,9 @@ def token_files(spark: SparkSession, location: str, output: str | None = None, t
     return write_and_index(read_corpus(spark, location, "documents"), output, tokenizers)
 
 
-def write_and_index(docs: DataFrame, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def write_and_index(docs: DataFrame, output: str | None = None, tokenizers: str | None = None, by_id: bool = True) -> DataFrame:
     folder = output or f"{new_work_dir(docs.sparkSession, 'token-ids')}/files"
-    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizers))
+    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizers), by_id=by_id)
     return read_documents(docs.sparkSession, folder)
 
 

@@ -7,7 +7,6 @@ algorithm; a text's is the product over its words.  Work is done per distinct wo
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
@@ -21,11 +20,10 @@ from stockroom.llm.common import unit_hash
 from stockroom.llm.words import BASE, split_words, text_slices
 
 WORD_START = "▁"
-LONGEST_WORD = 64
+LONG_WORD = 256
 LONGEST_PIECE = 16
 UNKNOWN = 1e-7
 FILTER_BITS = 20
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -62,35 +60,68 @@ class PieceModel:
         """The log-probability of every word in every language."""
         out = np.zeros((len(words), len(self.languages)))
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for at in range(0, len(order), at_once):
-            block = order[at : at + at_once]
+        short = sum(len(w) <= LONG_WORD for w in words)
+        for at in range(0, short, at_once):
+            block = order[at : min(short, at + at_once)]
             out[block] = self._forward([words[i] for i in block])
+        for i in order[short:]:
+            out[i] = self._forward_long(words[i])
         return out
 
+    def _find(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashed strings are pieces, and each of those's row in ``shares``."""
+        maybe = np.flatnonzero(self.filter[self._slot(part)])
+        place = np.minimum(np.searchsorted(self.hashes, part[maybe]), len(self.hashes) - 1)
+        real = self.hashes[place] == part[maybe]
+        return maybe[real], place[real]
+
+    def _forward_long(self, word: str, stretch: int = 4096) -> np.ndarray:
+        """The same sum for one word of any length: the table's last 16 columns are all that the next one needs."""
+        codes = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+        recent = np.zeros((LONGEST_PIECE, len(self.languages)))  # row k: the column k characters back
+        recent[0], scale = 1, np.zeros(len(self.languages))
+        powers = np.cumprod(np.append(np.uint64(1), np.full(LONGEST_PIECE, BASE)))
+        for begin in range(0, len(codes), stretch):
+            ends = np.arange(begin, min(begin + stretch, len(codes)))
+            weights = np.zeros((len(ends), LONGEST_PIECE, len(self.languages)))
+            weights[:, 0] = UNKNOWN
+            part = np.zeros(len(ends), np.uint64)
+            for size in range(1, LONGEST_PIECE + 1):
+                inside = ends - size + 1 >= 0
+                part[inside] += codes[ends[inside] - size + 1] * powers[size - 1]
+                rows, place = self._find(part[inside])
+                weights[np.flatnonzero(inside)[rows], size - 1] = self.shares[place]
+            for i, weight in enumerate(weights):
+                now = (weight * recent).sum(axis=0)
+                recent[1:] = recent[:-1].copy()
+                recent[0] = now
+                if i % LONGEST_PIECE == 0:
+                    top = np.maximum(now, 1e-300)
+                    recent /= top
+                    scale += np.log(top)
+        return np.log(recent[0]) + scale
+
     def _forward(self, words: list[str]) -> np.ndarray:
         hashes, lengths = _rolling(_codes(words)), np.array([len(w) for w in words])
         powers = np.array([pow(int(BASE), n, 1 << 64) for n in range(LONGEST_PIECE + 1)], np.uint64)
         sums = np.zeros((len(hashes), len(words), len(self.languages)))
         sums[0] = 1
-        scale, out = np.zeros(len(words)), np.zeros(sums.shape[1:])
+        scale, out = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
         for end in range(1, len(hashes)):
             now = sums[end]
             for size in range(1, min(end, LONGEST_PIECE) + 1):
                 part = hashes[end] - hashes[end - size] * powers[size]
-                maybe = np.flatnonzero(self.filter[self._slot(part)])
-                place = np.minimum(np.searchsorted(self.hashes, part[maybe]), len(self.hashes) - 1)
-                real = self.hashes[place] == part[maybe]
-                rows = maybe[real]
-                now[rows] += sums[end - size][rows] * self.shares[place[real]]
+                rows, place = self._find(part)
+                now[rows] += sums[end - size][rows] * self.shares[place]
                 if size == 1:
                     missing = np.ones(len(words), bool)
                     missing[rows] = False
                     now[missing] += sums[end - 1][missing] * UNKNOWN
             done = lengths == end
-            out[done] = np.log(now[done]) + scale[done, None]
+            out[done] = np.log(now[done]) + scale[done]
             if end % LONGEST_PIECE == 0:  # keep long words within the range of doubles
-                top = np.maximum(now.max(axis=1), 1e-300)
-                sums[max(0, end - LONGEST_PIECE) : end + 1] /= top[:, None]
+                top = np.maximum(now, 1e-300)
+                sums[max(0, end - LONGEST_PIECE) : end + 1] /= top
                 scale += np.log(top)
         return out
 
@@ -147,16 +178,13 @@ def predict_language(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  NULL texts and texts without a
     letter are ``und`` with score 0.  Ties go to the first language in alphabetical order.
-    Words over 64 characters are scored in stretches of 64.
     """
 
     def run(batches):
         for batch in text_slices(batches, "text"):
             words, place, first = _lower_words(batch.column("text"))
-            parts = [[w[i : i + LONGEST_WORD] for i in range(0, len(w), LONGEST_WORD)] for w in words]
-            begin = np.cumsum([0, *map(len, parts)])[:-1]
-            scores = np.add.reduceat(model.score_words([p for ps in parts for p in ps]), begin, axis=0) if words else np.zeros((0, len(model.languages)))
-            spoken = np.array([bool(LETTER.search(w)) for w in words], bool)
+            scores = model.score_words(words)
+            spoken = np.array([any(map(str.isalpha, w)) for w in words], bool)
             total = np.zeros((len(place) + 1, len(model.languages)))
             np.cumsum(scores[place], axis=0, out=total[1:])
             likelihood = total[first[1:]] - total[first[:-1]]

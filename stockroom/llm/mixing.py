@@ -60,27 +60,38 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, s
     return materialize(rates.mapInPandas(steps, "mix_source string, rate double, least bigint, steps array<double>"), "rates")
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0, seed: int = 17, copies_at_once: int = 1000) -> DataFrame:
     """``docs`` with every row repeated to meet the sources' target weights, in random order over all partitions.
 
     Needs ``doc_id`` and ``source``; all columns are returned, plus ``mix_copy`` (1, 2, ...
     for the copies of a row), ``mix_rate`` and ``mix_order`` (rows are sorted by it inside
-    each partition).  The number of copies depends on ``doc_id`` alone, so rows that repeat one
-    are repeated alike; rows without ``doc_id`` draw by all their columns.
+    each partition), which replace columns of these names.  The number of copies depends on
+    ``doc_id`` alone, so rows that repeat one are repeated alike; rows without ``doc_id`` draw by all
+    their columns.  A row with more than ``copies_at_once`` copies is first cut into that many
+    at a time, which several tasks then write.
     """
+    columns = [c for c in docs.columns if c.lower() not in ("mix_copy", "mix_rate", "mix_order")]
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
     rates = repetition_rates(docs, weights, size)
-    rates = rates.select("mix_source", F.col("rate").alias("mix_rate"), "least", "steps")
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64(*[F.col(c) for c in docs.columns])).otherwise(F.xxhash64("doc_id"))
+    # no column of docs can clash below: they all travel inside ``row``
     drawn = (
-        docs.withColumns({"mix_key": key, "mix_draw": unit_hash(key, seed=seed)})
-        .join(rates, F.col("source").cast("string").eqNullSafe(F.col("mix_source")))
-        .withColumn("mix_copies", F.col("least") + F.size(F.filter("steps", lambda step: step <= F.col("mix_draw"))))
-        .where("mix_copies > 0")
-        .drop("mix_source", "least", "steps", "mix_draw")
+        docs.select(row, F.col("source").cast("string").alias("origin"))
+        .withColumn("key", F.when(F.col("row.doc_id").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("row.doc_id")))
+        .join(rates, F.col("origin").eqNullSafe(F.col("mix_source")))
+        .withColumn("copies", F.col("least") + F.size(F.filter("steps", lambda step: step <= unit_hash("key", seed=seed))))
+        .where("copies > 0")
+        .select("row", "key", "rate", "copies", F.lit(0).cast("bigint").alias("before"))
     )
-    copies = drawn.withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("mix_copies"))))
-    order = copies.withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_key", "mix_copy")).drop("mix_key", "mix_copies")
-    return order.repartition("mix_order").sortWithinPartitions("mix_order")
+    most = rates.agg(F.max(F.col("least") + F.size("steps"))).first()[0] or 0
+    if most > copies_at_once:
+        lots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(copies - 1) div {copies_at_once}")))
+        cut = drawn.where(F.col("copies") > copies_at_once).withColumn("lot", lots).withColumn("before", F.col("lot") * copies_at_once)
+        cut = cut.withColumn("copies", F.least(F.lit(copies_at_once), F.col("copies") - F.col("before"))).repartition("key", "lot").drop("lot")
+        drawn = drawn.where(F.col("copies") <= copies_at_once).unionByName(cut)
+    copies = drawn.withColumn("copy", F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("copies"))))
+    order = F.xxhash64(F.lit(seed), "key", "copy")
+    mixed = copies.select("row.*", F.col("copy").alias("mix_copy"), F.col("rate").alias("mix_rate"), order.alias("mix_order"))
+    return mixed.repartition("mix_order").sortWithinPartitions("mix_order")
 
 
 ship_by_value(__name__)

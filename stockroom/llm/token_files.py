@@ -126,9 +126,12 @@ def build_file(task: int, number: int, doc_ids: list[int | None], sizes: np.ndar
     return b"".join([*parts, data.tobytes(), b"\n"])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, ids_per_file: int = 2 << 20) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, ids_per_file: int = 2 << 20, by_id: bool = True) -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, in ascending ``doc_id`` order.
 
+    With ``by_id=False`` documents keep the order in which ``docs`` holds them, such as that of a
+    shuffled mixture, and nothing is moved between tasks.
+
     Needs ``doc_id`` and ``text``; other columns are ignored.  NULL and empty texts
     hold just the end id.  Rows without ``doc_id`` come first; rows that repeat one
     stay side by side.  A file takes documents until it has ``ids_per_file`` ids.
@@ -150,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield _one_row(build_file(task, number, doc_ids, np.concatenate(sizes), np.concatenate(parts)))
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id") if by_id else rows
     write_files(ordered.mapInArrow(run, "content binary"), folder, last_byte=ord("\n"))
 
 

@@ -119,7 +119,7 @@ def hash_shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     counts = np.diff(first)
     weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     rolled = np.zeros(len(hashes), np.uint64)
-    for i, weight in enumerate(weights):
+    for i, weight in enumerate(weights[: len(hashes)]):
         rolled[: len(hashes) - i] += hashes[i:] * weight
     for n in range(1, size):
         begin = first[:-1][counts == n]

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from stockroom.llm import jobs
+from stockroom.llm.common import tokenizer_file
 from stockroom.llm.components import connected_components
 from stockroom.llm.decontamination import find_items
 from stockroom.llm.host_rules import judge_documents
@@ -163,6 +164,45 @@ def test_items_cut_by_either_end_of_a_document_are_found(spark, documents):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.similarity) for r in found) == [(0, 0, 34, 30 / 36), (1, 30, 34, 30 / 36)]
 
 
+def test_leaks_with_words_put_into_the_middle_equal_brute_force(spark, documents):
+    draw = random.Random(8)
+    items, texts = [], []
+    for i in range(60):
+        item = [f"w{draw.randrange(40 if i % 3 else 10**6)}" for _ in range(draw.randrange(20, 110))]
+        cut, middle = draw.randrange(6), draw.randrange(5, len(item) - 5)
+        inserted = [f"x{draw.randrange(10**6)}" for _ in range(draw.randrange(12))]
+        before, after = ([f"y{draw.randrange(10**6)}" for _ in range(draw.choice([0, 3, 40]))] for _ in range(2))
+        items.append(item)
+        texts.append(before + item[cut:middle] + inserted + item[middle : len(item) - cut] + after)
+    # eight words in the middle of a hundred, four cut from each end
+    items.append([f"v{i}" for i in range(100)])
+    texts.append([f"z{i}" for i in range(30)] + items[-1][4:50] + [f"u{i}" for i in range(8)] + items[-1][50:96] + [f"z{i}" for i in range(30)])
+
+    def bag(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    best = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            starts = set(range(max(1, len(text) - len(item) + 1)))
+            starts |= {p - q for p in range(len(text) - 4) for q in range(len(item) - 4) if text[p : p + 5] == item[q : q + 5]}
+            windows = [text[max(0, k) : k + len(item)] for k in starts]
+            scores = [sum((bag(w) & bag(item)).values()) / sum((bag(w) | bag(item)).values()) for w in windows] if set(text) & set(item) else [0]
+            if max(scores) >= 0.75:
+                best[d, i] = pytest.approx(max(scores))
+    source = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = find_items(documents([" ".join(t) for t in texts]), source).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == best and (60, 60) in best
+
+
+@pytest.mark.parametrize("n", range(6))
+def test_tables_of_one_short_text(spark, documents, n):
+    text = " ".join("abcdef"[:n])
+    assert [(r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents([text])).collect()] == [(min(n, 1) if n < 6 else 2, 0, True)]
+    items = spark.createDataFrame([(1, "a b c"), (2, "a b c d e"), (3, "b c")], "item_id bigint, text string")
+    assert [r.item_id for r in find_items(documents([text]), items).collect()] == {3: [1], 5: [2]}.get(n, [])
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     location = str(data_dir / "sf0.1")
     labels = dict(spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "quality").collect())
@@ -221,6 +261,19 @@ def test_word_probability_sums_all_segmentations():
     assert np.isfinite(model.score_words(["▁" + "ab" * 30])).all()
 
 
+def test_long_words_are_scored_whole(spark):
+    model = PieceModel(["a", "b", "ab", "ba", "abba"], ["x", "y"], np.array([[5, 1], [1, 5], [3, 2], [1, 1], [2, 7.0]]))
+    word = "abbaabca" * 40
+    assert np.allclose(model.score_words([word])[0], model._forward([word])[0])
+    assert np.isfinite(model.score_words(["ab" * 100_000])).all()
+
+
+def test_numbers_and_signs_have_no_language(documents):
+    docs = documents([(i, "the cat and the dog", "en", "s") for i in range(9)] + [(10, "² ½ ①", None, "s"), (11, "12 _ %", None, "s"), (12, "the ½", None, "s")])
+    found = {r.doc_id: r.lang_pred for r in predict_language(docs, fit_pieces(docs, tokenizer_file("piece_bpe_32k.model"))).collect()}
+    assert (found[10], found[11], found[12]) == ("und", "und", "en")
+
+
 def test_language_of_odd_texts(odd_texts, documents):
     from stockroom.llm.common import tokenizer_file
 

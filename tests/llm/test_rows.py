@@ -9,9 +9,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockroom.llm.chat_views import participant_views
+from stockroom.llm.common import with_row_numbers
 from stockroom.llm.mixing import mix_sources, poisson_steps
 from stockroom.llm.warc_bundles import Bundle, read_bundles, write_bundles
 
@@ -43,6 +45,16 @@ def test_mixture_of_odd_tables(documents):
     assert {r.doc_id for r in rows} == {None, 1} and sum(r.doc_id == 1 for r in rows) % 2 == 0
 
 
+def test_mixture_keeps_columns_of_any_name_and_cuts_many_copies(spark):
+    rows = [(i, "big", 1, 2, 3, 4, 5) for i in range(3000)] + [(9999, "one", 1, 2, 3, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, steps int, least int, mix_source int, mix_key int, row int")
+    found = mix_sources(docs, copies_at_once=100)
+    assert found.columns == [*docs.columns, "mix_copy", "mix_rate", "mix_order"]
+    lone = sorted(r.mix_copy for r in found.where("source = 'one'").collect())
+    assert lone == list(range(1, len(lone) + 1)) and len(lone) == pytest.approx(1500, rel=0.1)
+    assert found.where("steps <> 1 or least <> 2 or mix_source <> 3 or mix_key <> 4 or row <> 5").isEmpty()
+
+
 # The conversation is made up.
 TURNS = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|> all"), (1, 2, "bob", "Hello"), (1, 3, None, None), (2, 0, "system", "alone")]
 
@@ -108,6 +120,26 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, medium):
     assert write(spark, docs, medium).count() == docs.count()
 
 
+def test_pipeline_writes_tokens_in_the_mixtures_order(spark, documents, scratch):
+    rows = [(i, f"text number {i}", "en", "big" if i % 20 else "small") for i in range(400)]
+    corpus_pipeline.mix(spark, documents(rows), "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    written = [r.doc_id for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()]
+    assert sorted(written) == sorted(r.doc_id for r in mixed.collect()) and len(written) > len(set(written))
+    beside = sum(a == b for a, b in zip(written, written[1:]))
+    assert beside < 0.1 * (len(written) - len(set(written)))
+
+
+def test_row_numbers_stay_and_are_unique(spark, documents, scratch):
+    docs = documents(["a"] * 50).repartition(5).withColumn("row_number", F.lit(1))
+    docs.write.parquet(f"{scratch}/docs")
+    for source in (spark.read.parquet(f"{scratch}/docs"), docs):
+        numbered, name = with_row_numbers(source)
+        numbers = [(r.doc_id, r[name]) for r in numbered.orderBy("doc_id").collect()]
+        assert len({n for _, n in numbers}) == 50 and name not in docs.columns
+        assert numbers == [(r.doc_id, r[name]) for r in numbered.repartition(3).orderBy("doc_id").collect()]
+
+
 def test_pipeline_decides_by_row_when_ids_repeat_or_are_missing(spark, small, documents):
     item = spark.read.parquet(f"{small}/benchmark.parquet").orderBy("item_id").first().text
     text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
