@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialize, read_corpus
+from stockroom.llm.common import materialize, read_corpus, with_row_numbers
 from stockroom.llm.decontamination import find_items
 from stockroom.llm.jobs import quality_model, write_and_index
 from stockroom.llm.mixing import mix_sources
@@ -17,14 +17,6 @@ from stockroom.llm.near_duplicates import near_duplicate_groups
 from stockroom.llm.quality import score_quality
 
 
-ROW = "row_key"
-
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, since a ``doc_id`` may be missing or repeated; written once, so that retried tasks agree on the keys."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_model(docs, read_corpus(spark, location, "labels"))
@@ -33,21 +25,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest ``doc_id``."""
-    keyed = with_row_keys(docs)
-    groups = near_duplicate_groups(keyed.select(F.col(ROW).alias("doc_id"), "text"))
-    groups = materialize(groups.select(F.col("doc_id").alias(ROW), "component_id"), "groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
-    copies = groups.select(ROW).join(kept.select(ROW), ROW, "left_anti")
-    return keyed.join(materialize(copies, "copies"), ROW, "left_anti").select(*docs.columns)
+    keyed, row = with_row_numbers(docs)
+    groups = near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text"))
+    groups = materialize(groups.select(F.col("doc_id").alias(row), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(keyed.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    copies = groups.select(row).join(kept.select(row), row, "left_anti")
+    return keyed.join(materialize(copies, "copies"), row, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    keyed = with_row_keys(docs)
-    leaks = find_items(keyed.select(F.col(ROW).alias("doc_id"), "text"), read_corpus(spark, location, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias(ROW)).distinct()
-    return keyed.join(materialize(leaks, "leaks"), ROW, "left_anti").select(*docs.columns)
+    keyed, row = with_row_numbers(docs)
+    leaks = find_items(keyed.select(F.col(row).alias("doc_id"), "text"), read_corpus(spark, location, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(materialize(leaks, "leaks"), row, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -56,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Write the token-id files and return what they hold per document."""
-    return write_and_index(docs)
+    """Write the token-id files in the mixture's order and return what they hold per document."""
+    return write_and_index(docs, by_id=False)
 
 
 STAGES = [
