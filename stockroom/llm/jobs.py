@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.chat_views import participant_views
+from stockroom.llm.clustering import cluster_vectors
 from stockroom.llm.common import read_corpus, tokenizer_file
 from stockroom.llm.decontamination import find_items
 from stockroom.llm.host_rules import judge_documents
@@ -13,6 +14,7 @@ from stockroom.llm.language_id import fit_pieces, predict_language
 from stockroom.llm.mixing import mix_sources
 from stockroom.llm.near_duplicates import near_duplicate_groups
 from stockroom.llm.quality import AttentionModel, fit_quality, score_quality
+from stockroom.llm.sharding import read_shards, write_shards
 from stockroom.llm.token_counts import count_prefixes
 from stockroom.llm.token_files import read_documents, write_token_files
 from stockroom.llm.warc_bundles import read_bundles, write_bundles
@@ -97,3 +99,24 @@ def page_archives(spark: SparkSession, location: str, output: str | None = None)
     folder = output or f"{new_work_dir(spark, 'archives')}/bundles"
     write_bundles(read_corpus(spark, location, "pages"), folder)
     return read_bundles(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def byte_shards(spark: SparkSession, location: str, output: str | None = None, shards: int = 8) -> DataFrame:
+    """Write all documents into shards of equal bytes and report what the shards hold."""
+    folder = output or f"{new_work_dir(spark, 'shards')}/documents"
+    shard = write_shards(read_corpus(spark, location, "documents"), folder, shards)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, folder, shard).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col(shard).cast("int").alias("shard"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """The embeddings in 16 clusters."""
+    return cluster_vectors(read_corpus(spark, location, "embeddings"))
