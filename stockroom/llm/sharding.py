@@ -55,18 +55,25 @@ def _split_stones(node: Node, capacity: float) -> tuple[Node, Node]:
     return sides[0], sides[1]
 
 
+def _by_node(rows: DataFrame, table: list[tuple], columns: str) -> DataFrame:
+    """``rows`` with the columns that ``table`` has for their ``node`` (NULL for other nodes): a few rows per shard at most."""
+    if len(table) == 1:  # the root's values are constants
+        (node, *values), names = table[0], [c.split()[0] for c in columns.split(", ")]
+        return rows.withColumns({name: F.when(F.col("node") == node, F.lit(value)) for name, value in zip(names, values)})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, f"node bigint, {columns}")), "node", "left")
+
+
 def _medians(points: DataFrame, wanted: dict[int, tuple[int, int, float]], tolerance: float) -> dict[int, int]:
     """Per node the largest coordinate that goes left, so that those up to it weigh ``share`` of all.
 
     ``wanted`` maps nodes to (lowest, highest coordinate, share).  Each pass counts the weight in 1,024
     bins of every node's range and then looks only at the bin that holds the cut.
     """
-    spark, cuts = points.sparkSession, {}
+    cuts: dict[int, int] = {}
     open_nodes = {node: (low, high, share, None) for node, (low, high, share) in wanted.items()}
     while open_nodes:
         ranges = [(node, low, -(-(high - low + 1) // BINS), high) for node, (low, high, _, _) in open_nodes.items()]
-        zoom = spark.createDataFrame(ranges, "node bigint, low bigint, step bigint, high bigint")
-        inside = points.join(F.broadcast(zoom), "node").where("at between low and high")
+        inside = _by_node(points, ranges, "low bigint, step bigint, high bigint").where("at between low and high")
         counted = inside.groupBy("node", F.expr("(at - low) div step").alias("bin")).agg(F.sum("bytes").alias("bytes")).collect()
         histogram: dict[int, list] = {node: [] for node in open_nodes}
         for r in counted:
@@ -93,10 +100,8 @@ def _medians(points: DataFrame, wanted: dict[int, tuple[int, int, float]], toler
 
 def _descend(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
     """``rows`` with ``node`` moved to the child on whose side their coordinate lies."""
-    table = rows.sparkSession.createDataFrame(cuts, "node bigint, dimension int, cut bigint")
     side = (F.col("place")[F.col("dimension")] > F.col("cut")).cast("bigint")
-    # one row per node of a level, at most one per shard
-    return rows.join(F.broadcast(table), "node", "left").withColumn("node", F.coalesce(F.col("node") * 2 + side, "node")).drop("dimension", "cut")
+    return _by_node(rows, cuts, "dimension int, cut bigint").withColumn("node", F.coalesce(F.col("node") * 2 + side, "node")).drop("dimension", "cut")
 
 
 class ShardTree:
@@ -156,8 +161,7 @@ class ShardTree:
             dimension[node.id] = max(count, key=lambda i: row[f"high{i}"] - row[f"low{i}"])
             wanted[node.id] = (row[f"low{dimension[node.id]}"], row[f"high{dimension[node.id]}"], min(1.0, max(0.0, share)))
         if wanted:
-            chosen = points.sparkSession.createDataFrame(list(dimension.items()), "node bigint, dimension int")
-            along = points.join(F.broadcast(chosen), "node").select("node", "bytes", F.col("place")[F.col("dimension")].alias("at"))
+            along = _by_node(points, list(dimension.items()), "dimension int").select("node", "bytes", F.col("place")[F.col("dimension")].alias("at"))
             cuts = [(node, dimension[node], cut) for node, cut in _medians(along, wanted, 0.001 * capacity).items()]
             self.levels.append(cuts)
             points = materialize(_descend(points, cuts), "points")
@@ -172,9 +176,8 @@ class ShardTree:
         rows = rows.withColumn("place", self._place(F.col("values"), F.col("hash"))).withColumn("node", F.lit(1).cast("bigint")).drop("values")
         for cuts in self.levels:
             rows = _descend(rows, cuts)
-        leaves = spark.createDataFrame([(n.id, n.first) for n in self.leaves], "node bigint, leaf int")
         stones = spark.createDataFrame([(s[1], s[2], n.first) for n in self.leaves for s in n.stones], "hash bigint, piece bigint, stone int")
-        rows = self._with_pieces(rows).join(F.broadcast(leaves), "node", "left").join(F.broadcast(stones), ["hash", "piece"], "left")
+        rows = _by_node(self._with_pieces(rows), [(n.id, n.first) for n in self.leaves], "leaf int").join(F.broadcast(stones), ["hash", "piece"], "left")
         return rows.select("row.*", F.coalesce("stone", "leaf", F.lit(0)).alias(shard))
 
 
