@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from stockroom.functions import as_timestamp, direction
 from stockroom.functions.sequencing import running_sum
 from stockroom.functions.shipping import ship_by_value
+from stockroom.operators.balance_maps import chunk_openings
+from stockroom.operators.batch_rounds import decide_batches
 from stockroom.session import checkpoint_root, new_work_dir
 from stockroom.sources.writers import write_table
 
@@ -68,7 +70,7 @@ def check_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _fold_partition(batches):
-    """Guarded fold over rows sorted by (group, product_id, seq); the balance is carried across batches.
+    """Guarded fold over rows sorted by (group, product_id, seq); the balance is carried across the batches of a piece.
 
     Each row carries ``need``: the smallest balance before it with which no
     withdrawal from it to the end of its chunk is refused (NaN when none
@@ -82,6 +84,7 @@ def _fold_partition(batches):
         group = pdf["fold_group"].to_numpy(dtype="int64")
         pid = pdf["product_id"].to_numpy(dtype="int64")
         chunk = pdf["chunk"].to_numpy(dtype="int64")
+        piece = pdf["piece"].to_numpy(dtype="int64")
         qty = pdf["quantity"].to_numpy(dtype="int64")
         is_out = pdf["is_out"].to_numpy(dtype=bool)
         opening = pdf["opening"].to_numpy(dtype="int64")
@@ -97,7 +100,7 @@ def _fold_partition(batches):
         refused = np.zeros(n, dtype=bool)
         i = 0
         while i < n:
-            key = (group[i], pid[i])
+            key = (group[i], pid[i], piece[i])
             if key != current:
                 current = key
                 balance = int(opening[i])
@@ -137,13 +140,11 @@ def guarded_fold(valid: DataFrame, group: str | None = None, chunk_size: int = 6
     """Apply balance-checked requests per product (and optional ``group``) in ``seq`` order.
 
     ``valid`` holds ``seq, product_id, is_out, quantity, opening`` (the balance
-    before the group's first row).  Groups are independent, so rows are
-    hash-partitioned on them and sorted within each partition; one pass per
-    partition then streams Arrow batches through the fold, holding only the
-    current group's balance.
+    before the group's first row).  Each product's rows are cut into chunks of at most
+    ``chunk_size`` consecutive ``seq``; ``chunk_openings`` finds the balance at the start of each,
+    and all chunks are then folded in parallel, streaming Arrow batches with one balance held.
 
-    Before the fold, windows bounded by ``seq`` chunks (so by at most
-    ``chunk_size`` rows of one product) give each row the balance it needs to
+    Before the fold, windows bounded by chunks give each row the balance it needs to
     pass the rest of its chunk; the fold applies such clean stretches with
     numpy instead of stepping through them.
     """
@@ -158,15 +159,19 @@ def guarded_fold(valid: DataFrame, group: str | None = None, chunk_size: int = 6
         "opening",
         F.floor(F.col("seq") / F.lit(int(chunk_size))).cast("bigint").alias("chunk"),
     )
-    piece = Window.partitionBy("fold_group", "product_id", "chunk").orderBy("seq")
-    before = F.coalesce(F.sum(signed).over(piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = rows.withColumn("__pre", before).withColumn(
-        "__reach", F.when(F.col("is_out"), F.col("quantity") - F.col("__pre"))
-    )
-    ahead = piece.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    rows = rows.withColumn("need", (F.max("__reach").over(ahead) + F.col("__pre")).cast("bigint")).drop("__pre", "__reach")
+    chunk = Window.partitionBy("fold_group", "product_id", "chunk").orderBy("seq")
+    before = F.coalesce(F.sum(signed).over(chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.withColumn("before", before).withColumn("__reach", F.when(F.col("is_out"), F.col("quantity") - F.col("before")))
+    ahead = chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = _stored(rows.withColumn("need", (F.max("__reach").over(ahead) + F.col("before")).cast("bigint")).drop("__reach"), "risky-requests")
+    ends = rows.agg(F.min("chunk"), F.max("chunk")).first()
+    if ends[0] == ends[1]:
+        rows = rows.withColumn("piece", F.col("chunk"))
+    else:
+        rows = rows.drop("opening").join(chunk_openings(rows), ["fold_group", "product_id", "chunk"])
     return (
-        rows.repartition("fold_group", "product_id")
+        rows.drop("before")
+        .repartition("fold_group", "product_id", "piece")
         .sortWithinPartitions("fold_group", "product_id", "seq")
         .mapInPandas(_fold_partition, OUTCOME_SCHEMA)
     )
@@ -297,73 +302,7 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 # ---------------------------------------------------------------- all-or-nothing batches
 
-START_SCHEMA = "batch_id BIGINT, product_id BIGINT, start_balance BIGINT, committed BOOLEAN"
-
-
-def _scan_batches(batches):
-    """Decide batches in order from one row per (batch, product), sorted by (batch_order, product_id).
-
-    Each row carries the product's ``need`` in the batch (the smallest starting
-    balance with which none of its withdrawals is refused; NULL without
-    withdrawals) and ``net`` (the batch's net effect when all its rows pass).
-    A batch commits when it is not doomed and every product's committed
-    balance meets its need; only then do the nets move the balances.
-    Emits each (batch, product)'s starting balance and the batch verdict.
-    """
-    committed: dict[int, int] = {}
-    current = None
-    rows: list[tuple] = []
-    ok = True
-    out: list[tuple] = []
-
-    def flush():
-        if ok:
-            for _, p, start, net in rows:
-                committed[p] = start + net
-        out.extend((b, p, start, ok) for b, p, start, _ in rows)
-
-    for pdf in batches:
-        order = pdf["batch_order"].to_numpy(dtype="int64")
-        batch = pdf["batch_id"].to_numpy(dtype="int64")
-        pid = pdf["product_id"].to_numpy(dtype="int64")
-        opening = pdf["opening"].to_numpy(dtype="int64")
-        need = pdf["need"].to_numpy(dtype="float64", na_value=np.nan)
-        net = pdf["net"].to_numpy(dtype="int64")
-        doomed = pdf["doomed"].to_numpy(dtype=bool)
-        for i in range(len(pdf)):
-            if order[i] != current:
-                if current is not None:
-                    flush()
-                current = order[i]
-                rows = []
-                ok = not doomed[i]
-            p = int(pid[i])
-            start = committed.get(p, int(opening[i]))
-            if not np.isnan(need[i]) and start < need[i]:
-                ok = False
-            rows.append((int(batch[i]), p, start, int(net[i])))
-        if out:
-            yield _start_frame(out)
-            out = []
-    if current is not None:
-        flush()
-    if out:
-        yield _start_frame(out)
-
-
-def _start_frame(rows):
-    batch, pid, start, ok = zip(*rows)
-    return pd.DataFrame(
-        {
-            "batch_id": np.array(batch, dtype="int64"),
-            "product_id": np.array(pid, dtype="int64"),
-            "start_balance": np.array(start, dtype="int64"),
-            "committed": np.array(ok, dtype=bool),
-        }
-    )
-
-
-def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
+def apply_batches(products: DataFrame, requests: DataFrame, chunk_size: int = 65536) -> DataFrame:
     """One outcome per request of all-or-nothing batches.
 
     ``batch_id, seq, position, product_id, status, committed, previous_quantity,
@@ -372,12 +311,10 @@ def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
 
     Within a batch each product's rows are independent of other products, so
     a batch commits exactly when, for each of its products, the committed
-    balance meets that product's ``need``.  Everything is parallel except one
-    ordered scan over one narrow row per (batch, product), which carries the
-    committed balances from batch to batch.  Row statuses are then folded in
-    parallel per (batch, product) from the scanned starting balance.  The
-    checked requests and the scan's result are checkpointed to the shared
-    checkpoint folder, since several branches read them.
+    balance meets that product's ``need``.  ``decide_batches`` settles that in parallel rounds over
+    one narrow row per (batch, product), each task taking the batches of ``chunk_size`` consecutive ``seq``.
+    Row statuses are then folded in parallel per (batch, product) from the balance before the batch.  The
+    checked requests and the verdicts are stored in the shared checkpoint folder, since several branches read them.
     """
     reqs = dedupe_requests(requests)
     order = reqs.groupBy("batch_id").agg(F.min("seq").alias("batch_order"))
@@ -406,12 +343,7 @@ def apply_batches(products: DataFrame, requests: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_out"), F.col("quantity") - F.col("__pre"))).alias("need"),
         F.sum(signed).cast("bigint").alias("net"),
     )
-    starts = (
-        needs.repartition(1)
-        .sortWithinPartitions("batch_order", "product_id")
-        .mapInPandas(_scan_batches, START_SCHEMA)
-        .checkpoint(eager=True)
-    )
+    starts = _stored(decide_batches(needs, chunk_size), "batch-verdicts")
     seeded = valid.join(starts, ["batch_id", "product_id"]).select(
         "seq", "batch_id", "product_id", "is_out", "quantity", F.col("start_balance").alias("opening")
     )

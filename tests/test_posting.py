@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stockroom.operators import posting
+from stockroom.operators import balance_maps, posting
+from stockroom.operators.balance_maps import ChunkMap
 from tests.helpers import frame, movement, product, request
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -129,12 +131,12 @@ def test_fold_equals_sequential_model(spark, rows, openings):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(request_rows, st.lists(st.integers(min_value=-5, max_value=40), min_size=3, max_size=3))
-def test_batches_equal_sequential_model(spark, rows, openings):
+@given(request_rows, st.lists(st.integers(min_value=-5, max_value=40), min_size=3, max_size=3), st.sampled_from([1, 5, 65536]))
+def test_batches_equal_sequential_model(spark, rows, openings, chunk):
     catalog = {1: openings[0], 2: openings[1], 3: openings[2]}
     reqs = [request(i + 1, pid, kind, q, batch_id=b) for i, (pid, kind, q, b) in enumerate(rows)]
     cat = frame(spark, "products", [product(pid, quantity=q) for pid, q in catalog.items()])
-    got_rows = posting.apply_batches(cat, frame(spark, "movement_requests", reqs)).collect()
+    got_rows = posting.apply_batches(cat, frame(spark, "movement_requests", reqs), chunk).collect()
     got = {r.seq: (r.position, r.status, r.committed, r.previous_quantity, r.new_quantity, r.available) for r in got_rows}
     want, _ = sequential_batches(catalog, reqs)
     assert got == want
@@ -236,3 +238,38 @@ def test_fold_with_small_chunks_equals_sequential_model(spark, rows, opening, ch
     for df in (posting.guarded_fold(valid, chunk_size=chunk), posting.fold_with_fast_path(valid, chunk_size=chunk)):
         got = {r.seq: (r.status, r.previous_quantity, r.new_quantity, r.available) for r in df.collect()}
         assert got == want
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.tuples(st.booleans(), st.integers(1, 12)), min_size=1, max_size=60),
+    st.integers(-8, 30),
+    st.integers(1, 9),
+)
+def test_chunk_maps_hold_every_balance_that_can_occur(rows, opening, size):
+    """The range of a chunk's map, and its entry for the true opening balance, against plain folding."""
+    balance, floor, total, fallen, largest = opening, min(0, opening), 0, None, 0
+    for start in range(0, len(rows), size):
+        chunk = np.array([-q if out else q for out, q in rows[start : start + size]])
+        low = total + max(opening, floor - fallen) if start else opening
+        width = max(0, largest - 1 - floor) if start else 0
+        assert low <= balance <= low + width
+        sums = np.cumsum(chunk)
+        # the balance before request i with which no later withdrawal is refused
+        need = np.array([max((-sums[j] + (sums[i - 1] if i else 0) for j in range(i, len(chunk)) if chunk[j] < 0), default=np.nan) for i in range(len(chunk))])
+        found = ChunkMap(low, width)
+        found.apply(chunk, need)
+        closing = balance
+        for step in chunk.tolist():
+            closing += step if step > 0 or closing >= -step else 0
+        assert found.closings()[balance - low] == closing
+        fallen = min(total + int(sums.min()), fallen if fallen is not None else total + int(sums.min()))
+        total, balance, largest = total + int(sums[-1]), closing, max([largest, *(-chunk[chunk < 0]).tolist()])
+
+
+def test_products_with_a_huge_withdrawal_are_followed_in_order(spark, monkeypatch):
+    monkeypatch.setattr(balance_maps, "WIDEST", 50)
+    reqs = [request(i, 1 + i % 2, "in" if i % 3 == 0 else "out", 90 if i == 11 else i % 7 + 1) for i in range(1, 60)]
+    valid = spark.createDataFrame([(r["seq"], r["product_id"], r["type"] == "out", r["quantity"], 5) for r in reqs], "seq BIGINT, product_id BIGINT, is_out BOOLEAN, quantity BIGINT, opening BIGINT")
+    got = {r.seq: (r.status, r.previous_quantity, r.new_quantity, r.available) for r in posting.guarded_fold(valid, chunk_size=8).collect()}
+    assert got == sequential_post({1: 5, 2: 5}, reqs)
