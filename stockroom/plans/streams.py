@@ -9,40 +9,65 @@ again with the same ``work`` folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.schemas import column_names, schema
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_table, table_parts, table_path
 from stockroom.streaming import balances, ledger
 
 
-def read_stream(spark: SparkSession, location: str, table: str, max_files: int | None = 1) -> DataFrame:
+def _has_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path that matches is a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return any(found.isDirectory() for found in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
+def read_stream(spark: SparkSession, location: str, table: str, one_delivery: bool = False) -> DataFrame:
     """A table under ``location`` as a file stream with its declared schema.
 
     The table may be one file, a folder of part files or several of either that
-    land over time, each named ``<table>*.parquet``.  Files are taken one per
-    micro-batch by default, so they are processed in arrival order.
+    land over time, each named ``<table>*.parquet``; where a snapshot names the table's parts, those
+    are read.  It fails if nothing has landed yet.  All that has landed forms one micro-batch.  With ``one_delivery``,
+    files that landed one after another are taken one at a time; a folder's part files belong together and never are.
     """
+    parts = table_parts(spark, location, table)
+    if parts == [table_path(location, table)]:
+        patterns = [f"{location.rstrip('/')}/{table}*.parquet"]
+    else:  # the stream reader takes a single file only by a pattern, here one that matches it alone
+        patterns = [part if _has_folder(spark, part) else f"{part[:-1]}[{part[-1]}]" for part in parts]
     reader = spark.readStream.schema(schema(table))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{location.rstrip('/')}/{table}*.parquet").select(*column_names(table))
+    if one_delivery and not any(_has_folder(spark, pattern) for pattern in patterns):
+        reader = reader.option("maxFilesPerTrigger", 1)
+    for pattern in patterns:
+        spark.read.schema(schema(table)).parquet(pattern)  # raises if nothing matches
+    return reduce(DataFrame.unionByName, [reader.parquet(pattern).select(*column_names(table)) for pattern in patterns])
 
 
 def _work(spark: SparkSession, work: str | None, label: str) -> str:
     return work.rstrip("/") if work else new_work_dir(spark, label)
 
 
+def _apply_requests(spark: SparkSession, location: str, work: str, emit) -> None:
+    requests, products = read_stream(spark, location, "movement_requests", True), read_table(spark, location, "products")
+    balances.run_balances(requests, products, f"{work}/outcomes", f"{work}/checkpoint", emit).awaitTermination()
+
+
 def stream_stock_balances(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Apply movement requests as they arrive; one outcome per ``seq`` with the balance after it."""
     w = _work(spark, work, "stream-stock-balances")
-    q = balances.run_balances(
-        read_stream(spark, location, "movement_requests"), read_table(spark, location, "products"), f"{w}/outcomes", f"{w}/checkpoint"
-    )
-    q.awaitTermination()
-    return spark.read.schema(balances.OUTCOME_SCHEMA).parquet(f"{w}/outcomes").orderBy("seq")
+    _apply_requests(spark, location, w, balances.outcomes)
+    return spark.read.schema(balances.OUTCOME_SCHEMA).parquet(f"{w}/outcomes").drop("batch_id").orderBy("seq")
+
+
+def stream_low_stock_alerts(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Apply movement requests as they arrive and alert when a withdrawal takes a product below 50 units."""
+    w = _work(spark, work, "stream-low-stock-alerts")
+    _apply_requests(spark, location, w, balances.low_stock_alerts)
+    return spark.read.schema(balances.ALERT_SCHEMA).parquet(f"{w}/outcomes").drop("batch_id").orderBy("seq")
 
 
 def stream_daily_trend(spark: SparkSession, location: str, work: str | None = None, lateness: str = "1 day") -> DataFrame:
@@ -52,7 +77,7 @@ def stream_daily_trend(spark: SparkSession, location: str, work: str | None = No
     batches, so the order of a backlog's files can't make any of them late.
     """
     w = _work(spark, work, "stream-daily-trend")
-    q = ledger.run_daily_totals(read_stream(spark, location, "stock_transactions", None), f"{w}/totals", f"{w}/checkpoint", lateness)
+    q = ledger.run_daily_totals(read_stream(spark, location, "stock_transactions"), f"{w}/totals", f"{w}/checkpoint", lateness)
     q.awaitTermination()
     return ledger.read_daily_totals(spark, f"{w}/totals")
 

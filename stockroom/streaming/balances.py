@@ -1,106 +1,97 @@
 """Keep product balances current by applying stock requests as they arrive.
 
-Each request is judged alone against its product's current balance (the
-same checks as posting).  Requests arrive in micro-batches; within a batch a
-product's requests are applied in arrival order (``received_at``, then ``seq``),
-and a late request is applied when it arrives.  Redelivered copies of a
-``seq`` are dropped by the stream's de-duplication state.
-
-State is one long per product (its balance), kept by
-``applyInPandasWithState`` in the checkpoint, so a restart resumes without
-losing or re-applying requests.  Opening balances come from a stream-static
-join with the catalog.
+Redelivered copies of a ``seq`` are dropped by the stream's de-duplication state.  Each micro-batch is
+then put in arrival order (``received_at``, then ``seq``) and posted like any list of requests,
+so its outcomes don't depend on how many files it came in, and a busy product is
+shared out over tasks.  A late request is applied when it arrives.
+
+A micro-batch writes its outcomes and the balances it leaves into folders with its own number,
+starting from those of the batch before.  A batch that is repeated after a failure
+overwrites its own folders with the same content, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from stockroom.functions.shipping import ship_by_value
 
-ship_by_value(__name__)
+from stockroom.functions.sequencing import index_rows
+from stockroom.operators.posting import check_requests, fold_with_fast_path
+from stockroom.session import new_work_dir
+from stockroom.sources.writers import write_table
 
 OUTCOME_SCHEMA = "seq BIGINT, product_id BIGINT, status STRING, balance BIGINT"
-STATE_SCHEMA = "balance BIGINT"
-
-
-def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-    balance = state.get[0] if state.exists else None
-    seqs, statuses, balances = [], [], []
-    for r in rows.itertuples(index=False):
-        status = r.local_status if isinstance(r.local_status, str) else None
-        if balance is None:
-            balance = int(r.opening)
-        if status is None:
-            q = int(r.quantity)
-            if r.type == "out" and q > balance:
-                status = "insufficient_stock"
-            else:
-                balance = balance + q if r.type == "in" else balance - q
-                status = "accepted"
-        seqs.append(int(r.seq))
-        statuses.append(status)
-        balances.append(balance)
-    state.update((balance,))
-    pid = key[0]
-    yield pd.DataFrame(
-        {
-            "seq": pd.array(seqs, dtype="Int64"),
-            "product_id": pd.array([pid] * len(seqs), dtype="Int64"),
-            "status": statuses,
-            "balance": pd.array(balances, dtype="Int64"),
-        }
-    )
+ALERT_SCHEMA = "seq BIGINT, product_id BIGINT, received_at TIMESTAMP_NTZ, balance BIGINT, severity STRING"
+BALANCE_SCHEMA = "product_id BIGINT, balance BIGINT"
 
 
-def balance_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """The streaming plan: de-duplicate, check, then apply per product with state.
+def apply_arrivals(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Outcomes of requests applied in arrival order: ``arrival, seq, product_id, received_at, status, previous_balance, balance``.
 
-    ``requests`` is a streaming DataFrame of movement requests; ``products`` a
-    static catalog.  Returns a streaming DataFrame of outcomes.  Requests without
-    a known product, or otherwise ``invalid``, have no balance to follow, so they
-    skip the per-product step; copies of a ``seq`` are identical and meet on the
-    same side.
+    ``products`` holds ``id`` and ``quantity``, the current balance.  Both balances are NULL for ``invalid`` and
+    ``not_found`` requests and equal for others that were refused.
     """
-    cat = products.select(F.col("id").alias("__pid"), F.col("quantity").cast("bigint").alias("opening"))
-    joined = requests.join(cat, requests["product_id"] == cat["__pid"], "left")
-    local = (
-        F.when(
-            F.col("product_id").isNull()
-            | F.col("type").isNull()
-            | (F.col("type") == "")
-            | F.col("quantity").isNull()
-            | (F.col("quantity") <= 0),
-            F.lit("invalid"),
-        )
-        .when(F.col("__pid").isNull(), F.lit("not_found"))
-        .when(~F.col("type").isin("in", "out"), F.lit("invalid_type"))
+    arrived = index_rows(requests, ["received_at", "seq"], "arrival")
+    checked = check_requests(arrived, products)
+    checked = write_table(
+        checked.select("arrival", "seq", "product_id", "received_at", "type", F.col("quantity").cast("bigint"), "opening", "local_status"),
+        f"{new_work_dir(requests.sparkSession, 'arrivals')}/rows",
+    )
+    # a request of no valid type moves nothing, but its outcome tells the balance it met
+    unmoved = F.coalesce(F.col("local_status") == "invalid_type", F.lit(False))
+    followed = checked.where(F.col("local_status").isNull() | unmoved).select(
+        F.col("arrival").alias("seq"), "product_id", (F.coalesce("type", F.lit("")) == "out").alias("is_out"), F.when(unmoved, 0).otherwise(F.col("quantity")).alias("quantity"), "opening"
     )
-    checked = joined.select(
-        "seq", "product_id", "type", F.col("quantity").cast("bigint"), "received_at", "opening", local.alias("local_status")
+    folded = fold_with_fast_path(followed).select(
+        F.col("seq").alias("arrival"), "status", F.coalesce("previous_quantity", "available").alias("previous_balance"), F.coalesce("new_quantity", "available").alias("balance")
     )
-    unbalanced = F.coalesce(F.col("local_status").isin("invalid", "not_found"), F.lit(False))
-    refused = checked.where(unbalanced).dropDuplicates(["seq"])
-    applied = checked.where(~unbalanced).dropDuplicates(["seq"]).groupBy("product_id")
-    return applied.applyInPandasWithState(_apply, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout).unionByName(
-        refused.select("seq", "product_id", F.col("local_status").alias("status"), F.lit(None).cast("bigint").alias("balance"))
+    return checked.join(folded, "arrival", "left").select(
+        "arrival", "seq", "product_id", "received_at", F.coalesce("local_status", "status").alias("status"), "previous_balance", "balance"
     )
 
 
-def run_balances(requests: DataFrame, products: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Start (or resume) the balances stream into a Parquet sink; returns the StreamingQuery."""
-    writer = (
-        balance_outcomes(requests, products)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def outcomes(applied: DataFrame) -> DataFrame:
+    return applied.select("seq", "product_id", "status", "balance")
+
+
+def low_stock_alerts(applied: DataFrame, threshold: int = 50, critical: int = 20) -> DataFrame:
+    """One row per withdrawal that takes its product's balance from the threshold or more to below it."""
+    severity = F.when(F.col("balance") == 0, "out_of_stock").when(F.col("balance") < critical, "critical").otherwise("low")
+    fell = (F.col("status") == "accepted") & (F.col("previous_balance") >= threshold) & (F.col("balance") < threshold)
+    return applied.where(fell).select("seq", "product_id", "received_at", "balance", severity.alias("severity"))
+
+
+def run_balances(
+    requests: DataFrame,
+    products: DataFrame,
+    sink: str,
+    checkpoint: str,
+    emit: Callable[[DataFrame], DataFrame] = outcomes,
+    available_now: bool = True,
+):
+    """Start (or resume) the stream; returns the StreamingQuery.
+
+    ``requests`` is a streaming DataFrame, ``products`` the catalog with the opening balances.  What
+    ``emit`` makes of a micro-batch goes to ``sink/batch_id=<n>``, the balances to a folder under ``checkpoint``.
+    """
+
+    def post(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = products.select("id", F.col("quantity").cast("bigint").alias("quantity"))
+        if batch_id:
+            left = spark.read.schema(BALANCE_SCHEMA).parquet(f"{checkpoint}/balances/{batch_id - 1}")
+            current = current.join(left, current["id"] == left["product_id"], "left").select("id", F.coalesce("balance", "quantity").alias("quantity"))
+        landed = write_table(batch, f"{new_work_dir(spark, 'micro-batch')}/rows")
+        applied = apply_arrivals(landed, current)
+        applied = write_table(applied, f"{new_work_dir(spark, 'applied')}/rows")
+        last = applied.where("balance is not null").groupBy("product_id").agg(F.max_by("balance", "arrival").alias("balance"))
+        if batch_id:
+            last = last.unionByName(left.join(last, "product_id", "left_anti"))
+        last.write.mode("overwrite").parquet(f"{checkpoint}/balances/{batch_id}")
+        emit(applied).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = requests.dropDuplicates(["seq"]).writeStream.foreachBatch(post).option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

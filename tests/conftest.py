@@ -23,9 +23,7 @@ def spark():
 
     session = build_session("local[4]", shuffle_partitions=4, app="stockroom-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="stockroom-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockroom-tests-"))
     yield session
     session.stop()
 

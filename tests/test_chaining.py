@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stockroom.functions import ReportFilter, month_before
@@ -25,16 +26,24 @@ def folder_tables(spark, small, scratch) -> str:
     for table in TABLES:
         rows = spark.read.parquet(f"{small}/{table}.parquet")
         parts = 3 if table in ("stock_transactions", "movement_requests") else 1
-        rows.repartitionByRange(parts, rows.columns[0]).write.parquet(f"{scratch}/{table}.parquet")
+        rows.repartition(parts, F.hash(rows.columns[0])).write.parquet(f"{scratch}/{table}.parquet")
     return scratch
 
 
-@pytest.mark.parametrize("job", ["stream_request_dedupe", "stream_ledger_ingest", "stream_daily_trend", "stream_stock_balances"])
+@pytest.mark.parametrize("job", ["stream_request_dedupe", "stream_ledger_ingest", "stream_daily_trend", "stream_stock_balances", "stream_low_stock_alerts"])
 def test_streams_read_folders(spark, small, folder_tables, job):
     from_file, from_folder = (getattr(streams, job)(spark, location).collect() for location in (small, folder_tables))
-    assert len(from_file) == len(from_folder) > 0
-    if job in ("stream_request_dedupe", "stream_ledger_ingest"):
-        assert {r[0] for r in from_file} == {r[0] for r in from_folder}
+    assert from_file == from_folder and from_file
+
+
+def test_streams_read_the_output_of_a_change(spark, small, scratch):
+    changes.post_stock_movements(spark, small, output=f"{scratch}/posted")
+    assert streams.stream_request_dedupe(spark, f"{scratch}/posted").collect() == streams.stream_request_dedupe(spark, small).collect()
+    ids = {r.id for r in streams.stream_ledger_ingest(spark, f"{scratch}/posted").collect()}
+    old, new = ({r.id for r in read_table(spark, place, "stock_transactions").collect()} for place in (small, f"{scratch}/posted"))
+    assert ids <= new and ids - old == new - old
+    with pytest.raises(AnalysisException):
+        streams.stream_request_dedupe(spark, f"{scratch}/nowhere")
 
 
 def test_post_report_reverse_report(spark, scratch):

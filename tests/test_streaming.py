@@ -66,6 +66,19 @@ def test_balances_resume_after_a_stop(spark):
     }
 
 
+def test_alerts_are_raised_once_per_fall(spark):
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    catalog(landing)
+    first = [req(1, 1, "in", 60, 1), req(2, 1, "out", 10, 2), req(3, 1, "out", 1, 3), req(4, 1, "out", 40, 4)]
+    second = [req(3, 1, "out", 1, 3), req(5, 1, "in", 50, 5), req(6, 1, "out", 59, 6), req(7, 2, "in", 48, 1), req(8, 2, "out", 31, 7), req(9, 1, "OUT", 0, 8)]
+    land(landing, "movement_requests", "movement_requests-001", first)
+    work = new_work_dir(spark, "alerts-restart")
+    streams.stream_low_stock_alerts(spark, str(landing), work)
+    land(landing, "movement_requests", "movement_requests-002", second)
+    found = [(r.seq, r.product_id, r.balance, r.severity) for r in streams.stream_low_stock_alerts(spark, str(landing), work).collect()]
+    assert found == [(3, 1, 49, "low"), (6, 1, 0, "out_of_stock"), (8, 2, 19, "critical")]
+
+
 def test_request_dedupe_across_a_restart(spark):
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
     land(landing, "movement_requests", "movement_requests-001", FIRST)
