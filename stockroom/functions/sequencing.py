@@ -11,6 +11,9 @@
     the sorted frame is numbered inside each partition and shifted by the row
     counts of the partitions before it (one tiny aggregate).
 
+``ranked_running_sum``
+    An exact running sum over all rows in one order, in the same way.
+
 ``first_come_first_served``
     Resolves unique-key clashes in request order: a row is accepted when no
     accepted row with a smaller sequence number shares any of its keys.
@@ -82,6 +85,24 @@ def index_rows(df: DataFrame, order_by: list, name: str = "position") -> DataFra
     )
 
 
+def ranked_running_sum(df: DataFrame, order_by: list, value: Column, name: str, total: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and all before it in the ``order_by`` order, and ``total``, that over all rows.
+
+    Keys must be unique.  As in ``index_rows``, each partition of the sorted frame is summed by itself and
+    then raised by the sums of the partitions before it.
+    """
+    from stockroom.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ordered = df.withColumn("__v", value).orderBy(*order_by).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    sums = ordered.groupBy("__part").agg(F.sum("__v").alias("__sum"))
+    # one row per partition of the sorted frame
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("__part", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__start"), F.sum("__sum").over(Window.partitionBy()).alias(total))
+    inside = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return ordered.join(F.broadcast(starts), "__part").withColumn(name, F.col("__start") + F.sum("__v").over(inside)).drop("__v", "__part", "__start")
+
+
 def first_come_first_served(df: DataFrame, seq: str, keys: list[Column]) -> DataFrame:
     """Add boolean ``accepted`` and ``blocked_by`` (index of the first key that clashed, else NULL).
 

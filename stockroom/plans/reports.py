@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.functions import ReportFilter, month_before
-from stockroom.operators import movements, replenishment, sales, valuation
+from stockroom.operators import linking, movements, planning, replenishment, sales, valuation
 from stockroom.sources.tables import read_ledger, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -203,3 +203,27 @@ def dormant_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, da
 
 def author_activity(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     return movements.author_activity(_ledger(spark, location, month_before(as_of, days=days)), as_of, days)
+
+
+def reorder_point(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, lead_days: int = 14) -> DataFrame:
+    return planning.reorder_point(_catalog(spark, location), _ledger(spark, location, month_before(as_of, days=30)), as_of, lead_days)
+
+
+def abc_classification(spark: SparkSession, location: str) -> DataFrame:
+    return planning.abc_classification(_catalog(spark, location), _ledger(spark, location))
+
+
+def stock_turnover_by_type(spark: SparkSession, location: str, since="2025-01-01 00:00:00", months: int = 12) -> DataFrame:
+    return planning.stock_turnover_by_type(_catalog(spark, location), _ledger(spark, location, month_before(since)), since, months)
+
+
+def month_end_valuation(spark: SparkSession, location: str, year: int = 2025) -> DataFrame:
+    return planning.month_end_valuation(_catalog(spark, location), _ledger(spark, location, f"{year}-02"), year)
+
+
+def linked_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return linking.linked_accounts(read_table(spark, location, "users"), read_table(spark, location, "user_requests"))
+
+
+def products_taken_together(spark: SparkSession, location: str) -> DataFrame:
+    return linking.products_taken_together(read_table(spark, location, "movement_requests"))
