@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockroom.functions import as_timestamp
 from stockroom.functions.sequencing import running_sum
 from stockroom.schemas import column_names
+from stockroom.sources.payloads import whole_number
 
 
 def _blank(c: str):
@@ -216,3 +217,30 @@ def update_products(products: DataFrame, requests: DataFrame, as_of):
         else:
             cols.append(products[c])
     return outcomes, joined.select(*cols)
+
+
+def product_requests(rows: DataFrame) -> DataFrame:
+    """Create requests from product objects ``o`` of text fields, each body a batch.
+
+    ``rows`` holds ``seq, payload_id, o``.  Besides a request's columns there are ``missing`` (a required field is absent, empty or a
+    price of 0) and ``unread`` (price or quantity is no number).  Blank codes become NULL.
+    """
+    price, quantity = F.col("o.price").try_cast("decimal(10,2)"), whole_number("o.quantity")
+    missing = price == 0
+    for field in ("name", "type", "brand", "price", "quantity"):
+        missing = missing | F.col(f"o.{field}").isNull() | (F.col(f"o.{field}") == "")
+    return rows.select(
+        "seq",
+        F.col("payload_id").alias("batch_id"),
+        F.lit("create").alias("action"),
+        "o.name",
+        F.when(F.trim("o.code") != "", F.col("o.code")).alias("code"),
+        "o.type",
+        "o.brand",
+        price.alias("price"),
+        quantity.alias("quantity"),
+        F.lit(None).cast("timestamp_ntz").alias("date"),
+        F.lit(None).cast("string").alias("image"),
+        F.coalesce(missing, F.lit(False)).alias("missing"),
+        (price.isNull() | quantity.isNull()).alias("unread"),
+    )

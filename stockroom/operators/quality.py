@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions import DIRECTIONS, direction
+
 
 def find_double_postings(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Ledger rows that repeat the row with the preceding id a few seconds later.
@@ -104,3 +106,26 @@ def check_constraints(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def screen_catalog(products: DataFrame) -> DataFrame:
+    """``products`` with ``reason``: why a row can't be loaded, or NULL.
+
+    ``too_long`` (a text over its column's length), then ``duplicate_code`` (its code equals, ignoring case, that of an accepted
+    row with a smaller id).  Only the first row of a code is ever accepted, so one minimum per code decides.
+    """
+    long = (F.length("name") > 255) | (F.length("code") > 100) | (F.length("type") > 100) | (F.length("brand") > 100)
+    rows = products.withColumn("__long", F.coalesce(long, F.lit(False))).withColumn("__code", F.lower("code"))
+    firsts = rows.where(~F.col("__long")).groupBy("__code").agg(F.min("id").alias("__first"))
+    reason = F.when(F.col("__long"), "too_long").when(F.col("__first") < F.col("id"), "duplicate_code")
+    return rows.join(firsts, "__code", "left").select(*products.columns, reason.alias("reason"))
+
+
+def screen_ledger(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """``ledger`` with ``reason``: ``invalid_type``, ``too_long``, ``no_product`` (not among ``products``), or NULL."""
+    known = products.select(F.col("id").alias("__pid")).distinct()
+    long = (F.length("reference_number") > 100) | (F.length("created_by") > 50)
+    reason = (
+        F.when(~F.coalesce(direction().isin(*DIRECTIONS), F.lit(False)), "invalid_type").when(long, "too_long").when(F.col("__pid").isNull(), "no_product")
+    )
+    return ledger.join(known, ledger["product_id"] == known["__pid"], "left").select(*ledger.columns, reason.alias("reason"))

@@ -2,6 +2,7 @@
 
 Changing jobs write their outcomes and new tables under ``output`` (a new
 folder under ``spark.checkpoint.dir`` when not given) and return the outcomes.
+A snapshot makes ``output`` a location that the next job or report can run on.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stockroom.operators import accounts
 from stockroom.operators.posting import next_id
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_table, write_snapshot
 from stockroom.sources.writers import write_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -54,6 +55,7 @@ def screen_registrations(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF
     )
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(queue.unionByName(queued), f"{out}/user_requests")
+    write_snapshot(spark, location, out, changed=["user_requests"])
     return outcomes.orderBy("seq")
 
 
@@ -68,6 +70,7 @@ def approve_requests(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, ou
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(users.unionByName(new_users), f"{out}/users")
     write_table(new_queue, f"{out}/user_requests")
+    write_snapshot(spark, location, out, changed=["users", "user_requests"])
     return outcomes.orderBy("seq")
 
 
@@ -78,6 +81,7 @@ def import_users(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output
     outcomes, created = accounts.import_users(users, read_table(spark, location, "account_requests"), next_id(users), as_of)
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(users.unionByName(created), f"{out}/users")
+    write_snapshot(spark, location, out, changed=["users"])
     return outcomes.orderBy("seq")
 
 
@@ -89,6 +93,7 @@ def update_profiles(spark: SparkSession, location: str, output: str | None = Non
     )
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(new_users, f"{out}/users")
+    write_snapshot(spark, location, out, changed=["users"])
     return outcomes.orderBy("seq")
 
 
@@ -100,6 +105,7 @@ def update_roles(spark: SparkSession, location: str, output: str | None = None)
     )
     outcomes = write_table(outcomes, f"{out}/outcomes")
     write_table(new_users, f"{out}/users")
+    write_snapshot(spark, location, out, changed=["users"])
     return outcomes.orderBy("seq")
 
 
@@ -112,4 +118,5 @@ def ingest_accounts(spark: SparkSession, location: str, output: str | None = Non
     users = write_table(accounts.normalise_users(read_table(spark, location, "users")), f"{out}/users")
     write_table(read_table(spark, location, "user_requests"), f"{out}/user_requests")
     write_table(read_table(spark, location, "password_resets"), f"{out}/password_resets")
+    write_snapshot(spark, location, out, changed=["users", "user_requests", "password_resets"])
     return users.orderBy(F.col("id"))

@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions import as_timestamp, direction
 from stockroom.functions.sequencing import index_rows
 from stockroom.operators import posting
+from stockroom.operators.catalog_changes import assign_product_codes as assign_codes
+from stockroom.operators.catalog_changes import import_products as insert_products
+from stockroom.operators.catalog_changes import product_requests
 from stockroom.operators import quality
-from stockroom.plans.reports import DEFAULT_AS_OF
+from stockroom.plans.reports import DEFAULT_AS_OF, low_stock_report
 from stockroom.session import new_work_dir
+from stockroom.sources.payloads import MOVEMENT_KINDS, read_movement_payloads, read_product_texts
 from stockroom.sources.tables import read_table, write_snapshot
 from stockroom.sources.writers import write_catalog, write_ledger, write_table
 
@@ -70,24 +75,24 @@ def reverse_transactions(spark: SparkSession, location: str, ids: DataFrame | No
     """Reverse listed ledger rows (``position, id``); by default every double posting the ledger holds.
 
     Writes ``outcomes``, ``balances`` (affected products), the adjusted catalog
-    and the ledger without the reversed rows.
+    and the ids of the reversed rows, which readers leave out of the ledger from then on.
     """
     out = _out(spark, output, "reverse-transactions")
     products = read_table(spark, location, "products")
     ledger = read_table(spark, location, "stock_transactions")
     if ids is None:
         ids = index_rows(quality.find_double_postings(ledger).select("id"), ["id"])
-    outcomes, balances, new_ledger = posting.reverse_transactions(products, ledger, ids)
+    outcomes, balances, _ = posting.reverse_transactions(products, ledger, ids)
     outcomes = write_table(outcomes, f"{out}/outcomes")
     balances = write_table(balances, f"{out}/balances")
     write_catalog(posting.apply_balances(products, balances, as_of), f"{out}/products")
-    write_ledger(new_ledger, f"{out}/stock_transactions")
-    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
+    write_table(outcomes.where(F.col("status") == "reversed").select("id"), f"{out}/stock_transactions_deleted")
+    write_snapshot(spark, location, out, changed=["products"], deleted=["stock_transactions"])
     return outcomes.orderBy("position")
 
 
 def delete_products(spark: SparkSession, location: str, ids: DataFrame | None = None, output: str | None = None) -> DataFrame:
-    """Delete listed products and their ledger rows.
+    """Delete listed products and their ledger rows; of the latter only the ids are written.
 
     By default the ids are the catalog's unsellable products (price 0 or
     below) together with the ids the ledger references but the catalog lacks.
@@ -99,14 +104,90 @@ def delete_products(spark: SparkSession, location: str, ids: DataFrame | None =
         unsellable = products.where(F.col("price") <= 0).select("id")
         orphans = ledger.select(F.col("product_id").alias("id")).join(products.select("id"), "id", "left_anti")
         ids = unsellable.unionByName(orphans).distinct()
-    outcomes, new_catalog, new_ledger = posting.delete_products(products, ledger, ids)
+    outcomes, _, _ = posting.delete_products(products, ledger, ids)
     outcomes = write_table(outcomes, f"{out}/outcomes")
-    write_catalog(new_catalog, f"{out}/products")
-    write_ledger(new_ledger, f"{out}/stock_transactions")
-    write_snapshot(spark, location, out, changed=["products", "stock_transactions"])
+    gone = outcomes.where(F.col("status") == "deleted").select(F.col("id").alias("__gone"))
+    write_catalog(products.join(gone, products["id"] == gone["__gone"], "left_anti"), f"{out}/products")
+    write_table(ledger.join(gone, ledger["product_id"] == gone["__gone"], "left_semi").select("id"), f"{out}/stock_transactions_deleted")
+    write_snapshot(spark, location, out, changed=["products"], deleted=["stock_transactions"])
     return outcomes.orderBy("id")
 
 
+def compact_ledger(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the ledger's parts and delete lists as one table again; returns the rows of each month.
+
+    Every posting adds a part and every reversal a delete list.  Reports read them all, so merge them from time to time.
+    """
+    out = _out(spark, output, "compact-ledger")
+    written = write_ledger(read_table(spark, location, "stock_transactions"), f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["stock_transactions"])
+    return written.groupBy("month").agg(F.count(F.lit(1)).alias("movements")).orderBy("month")
+
+
+def post_and_reorder(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Post the waiting movement requests, then list what to reorder from the written catalog and ledger."""
+    out = _out(spark, output, "post-and-reorder")
+    post_stock_movements(spark, location, as_of, out)
+    report = low_stock_report(spark, out, as_of)
+    return report.select(
+        "id", "name", "code", F.col("quantity").cast("bigint"), F.col("suggested_order_qty").cast("bigint"), "last_restock_date", "out_last_30_days"
+    )
+
+
+def archive_closed_years(spark: SparkSession, location: str, before="2025-01-01 00:00:00", output: str | None = None) -> DataFrame:
+    """Move ledger rows created before an instant into ``archive`` and put monthly totals in their place.
+
+    Writes the archived rows, the remaining ledger and ``monthly_totals`` (returned: movements and units per product, month and
+    direction).  Fails if totals and remaining rows don't add up to the ledger as it was.
+    """
+    out = _out(spark, output, "archive-closed-years")
+    ledger = read_table(spark, location, "stock_transactions")
+    old = F.coalesce(F.col("created_at") < as_timestamp(before), F.lit(False))
+    archived = write_ledger(ledger.where(old), f"{out}/archive")
+    remaining = write_ledger(ledger.where(~old), f"{out}/stock_transactions")
+
+    def totals(rows: DataFrame, *more) -> DataFrame:
+        return rows.groupBy("product_id", *more, direction().alias("direction")).agg(F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"))
+
+    monthly = write_table(totals(archived, "month"), f"{out}/monthly_totals")
+    columns = ["product_id", "direction", "movements", "units"]
+    after = monthly.select(columns).unionByName(totals(remaining).select(columns))
+    change = totals(ledger).select(columns).unionByName(after.withColumns({c: -F.col(c) for c in ("movements", "units")}))
+    sums = change.groupBy("product_id", "direction").agg(F.sum("movements").alias("movements"), F.sum("units").alias("units"))
+    if not sums.where("movements <> 0 or units <> 0").isEmpty():
+        raise RuntimeError(f"the totals in {out} don't add up to the ledger")
+    write_snapshot(spark, location, out, changed=["stock_transactions"])
+    return monthly.select("product_id", "month", "direction", "movements", "units")
+
+
+def replay_request_log(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Apply the raw log of movement bodies to the catalog, each body all or nothing, by time of receipt.
+
+    Returns one row per body: ``payload_id, status, operations, failed``.  Writes these ``outcomes``, the ``errors`` of rolled-back
+    bodies, malformed bodies as ``rejects``, the catalog with new balances and one ledger row per committed operation.
+    """
+    out = _out(spark, output, "replay-request-log")
+    products, ledger = read_table(spark, location, "products"), read_table(spark, location, "stock_transactions")
+    bodies = read_table(spark, location, "request_payloads").where(F.col("kind").isin(*MOVEMENT_KINDS))
+    parsed = write_table(read_movement_payloads(bodies).join(bodies.select("payload_id", "received_at"), "payload_id"), f"{out}/operations")
+    requests = index_rows(parsed.where("position is not null"), ["received_at", "payload_id", "position"], "seq")
+    requests = write_table(requests.withColumn("batch_id", F.col("payload_id")), f"{out}/requests")
+    applied = write_table(posting.apply_batches(products, requests), f"{out}/applied")
+    write_table(applied.where(~F.col("committed") & (F.col("status") != "accepted")), f"{out}/errors")
+    write_table(bodies.join(parsed.where("status = 'malformed'"), "payload_id", "left_semi"), f"{out}/rejects")
+    committed = applied.where("committed")
+    write_catalog(posting.closing_balances(products, committed, as_of), f"{out}/products")
+    write_ledger(posting.new_ledger_rows(requests.join(committed, "seq", "left_semi"), posting.next_id(ledger), as_of), f"{out}/stock_transactions")
+    write_snapshot(spark, location, out, changed=["products"], appended=["stock_transactions"])
+    verdicts = applied.groupBy(F.col("batch_id").alias("payload_id")).agg(
+        F.when(F.min("committed"), "committed").otherwise("rolled_back").alias("status"),
+        F.count(F.lit(1)).cast("int").alias("operations"),
+        F.count(F.when(F.col("status") != "accepted", 1)).cast("int").alias("failed"),
+    )
+    others = parsed.where("position is null").select("payload_id", "status", F.lit(0).alias("operations"), F.lit(0).alias("failed"))
+    return write_table(verdicts.unionByName(others), f"{out}/outcomes").orderBy("payload_id")
+
+
 def _write_sequence(spark: SparkSession, path: str, table: str, next_value: int) -> None:
     spark.createDataFrame([(table, next_value)], "table_name STRING, next_id BIGINT").write.mode("errorifexists").parquet(path)
 
@@ -174,3 +255,38 @@ def update_products(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, out
     write_catalog(new_catalog, f"{out}/products")
     write_snapshot(spark, location, out, changed=["products"])
     return outcomes.orderBy("seq")
+
+
+def import_product_bodies(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Load the raw log of product import bodies into the catalog, by time of receipt.
+
+    Returns one row per body: ``payload_id, status, products, inserted``.  A body with an incomplete product is rejected whole.  Writes
+    these ``outcomes``, the products that were not inserted with the reason as ``refused``, malformed bodies as ``rejects`` and the new catalog.
+    """
+    out = _out(spark, output, "import-product-bodies")
+    products = read_table(spark, location, "products")
+    bodies = read_table(spark, location, "request_payloads").where(F.col("kind") == "product_import")
+    parsed = write_table(read_product_texts(bodies).join(bodies.select("payload_id", "received_at"), "payload_id"), f"{out}/bodies")
+    write_table(bodies.join(parsed.where("objects is null"), "payload_id", "left_semi"), f"{out}/rejects")
+    rows = parsed.select("payload_id", "received_at", F.posexplode("objects").alias("position", "o"))
+    rows = write_table(index_rows(rows, ["received_at", "payload_id", "position"], "seq"), f"{out}/rows")
+    requests = product_requests(rows)
+    requests = requests.join(requests.groupBy("batch_id").agg(F.max("missing").alias("incomplete")), "batch_id")
+    coded = assign_codes(products, requests).select("seq", F.col("code").alias("new_code"))
+    requests = write_table(requests.join(coded, "seq", "left").withColumn("code", F.coalesce("new_code", "code")), f"{out}/requests")
+    outcomes, inserted = insert_products(products, requests.where("not incomplete and not unread"), posting.next_id(products), as_of)
+    outcomes = write_table(outcomes.select("seq", "status"), f"{out}/decided")
+    write_catalog(products.unionByName(write_table(inserted, f"{out}/inserted")), f"{out}/products")
+    write_snapshot(spark, location, out, changed=["products"])
+    reason = F.when(F.col("incomplete"), "incomplete_body").when(F.col("unread"), "not_a_number").otherwise(F.col("status"))
+    decided = requests.join(outcomes, "seq", "left").withColumn("reason", reason)
+    write_table(decided.where("reason <> 'inserted'").select("seq", F.col("batch_id").alias("payload_id"), "name", "code", "reason"), f"{out}/refused")
+    counts = decided.groupBy(F.col("batch_id").alias("payload_id")).agg(F.max("incomplete").alias("incomplete"), F.count(F.when(F.col("reason") == "inserted", 1)).alias("inserted"))
+    status = F.when(F.col("objects").isNull(), "malformed").when(F.col("incomplete"), "rejected").otherwise("imported")
+    report = parsed.join(counts, "payload_id", "left").select(
+        "payload_id",
+        status.alias("status"),
+        F.coalesce(F.size("objects"), F.lit(0)).alias("products"),
+        F.coalesce("inserted", F.lit(0)).cast("int").alias("inserted"),
+    )
+    return write_table(report, f"{out}/outcomes").orderBy("payload_id")

@@ -9,14 +9,12 @@ again with the same ``work`` folder resumes from its checkpoint.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.schemas import column_names, schema
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table, table_parts, table_path
+from stockroom.sources.tables import join_parts, read_table, table_parts, table_path
 from stockroom.streaming import balances, ledger
 
 
@@ -35,16 +33,20 @@ def read_stream(spark: SparkSession, location: str, table: str, one_delivery: bo
     files that landed one after another are taken one at a time; a folder's part files belong together and never are.
     """
     parts = table_parts(spark, location, table)
-    if parts == [table_path(location, table)]:
-        patterns = [f"{location.rstrip('/')}/{table}*.parquet"]
-    else:  # the stream reader takes a single file only by a pattern, here one that matches it alone
-        patterns = [part if _has_folder(spark, part) else f"{part[:-1]}[{part[-1]}]" for part in parts]
+
+    def pattern(path: str) -> str:
+        if path == table_path(location, table):
+            return f"{location.rstrip('/')}/{table}*.parquet"
+        # the stream reader takes a single file only by a pattern, here one that matches it alone
+        return path if _has_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+
+    patterns = {part.path: pattern(part.path) for part in parts if not part.deletes}
     reader = spark.readStream.schema(schema(table))
-    if one_delivery and not any(_has_folder(spark, pattern) for pattern in patterns):
+    if one_delivery and not any(_has_folder(spark, p) for p in patterns.values()):
         reader = reader.option("maxFilesPerTrigger", 1)
-    for pattern in patterns:
-        spark.read.schema(schema(table)).parquet(pattern)  # raises if nothing matches
-    return reduce(DataFrame.unionByName, [reader.parquet(pattern).select(*column_names(table)) for pattern in patterns])
+    for p in patterns.values():
+        spark.read.schema(schema(table)).parquet(p)  # raises if nothing matches
+    return join_parts(spark, parts, lambda path: reader.parquet(patterns[path]).select(*column_names(table)))
 
 
 def _work(spark: SparkSession, work: str | None, label: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stockroom.schemas import column_names, schema
 
 SNAPSHOT = "snapshot.parquet"
-SNAPSHOT_SCHEMA = "table_name STRING, part INT, path STRING"
+SNAPSHOT_SCHEMA = "table_name STRING, part INT, path STRING, deletes BOOLEAN"
 
 TABLES = (
     "products",
@@ -26,6 +27,13 @@ TABLES = (
 )
 
 
+class Part(NamedTuple):
+    """Rows of a table, or with ``deletes`` the ids of rows that the parts before it no longer hold."""
+
+    path: str
+    deletes: bool = False
+
+
 def table_path(location: str, table: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{table}.{fmt}"
 
@@ -41,8 +49,7 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     reader = spark.read.schema(schema(table)).options(**(options or {}))
     path = table_path(location, table, fmt)
     if fmt == "parquet":
-        parts = [reader.parquet(part).select(*column_names(table)) for part in table_parts(spark, location, table)]
-        return reduce(DataFrame.unionByName, parts)
+        return join_parts(spark, table_parts(spark, location, table), lambda part: reader.parquet(part).select(*column_names(table)))
     if fmt == "csv":
         return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     if fmt == "json":
@@ -65,32 +72,52 @@ def read_ledger(spark: SparkSession, location: str, since: str | None = None, un
             part = part.where(F.col("month") <= until)
         return part.select(*columns)
 
-    return reduce(DataFrame.unionByName, [within(reader.parquet(part)) for part in table_parts(spark, location, "stock_transactions")])
+    return join_parts(spark, table_parts(spark, location, "stock_transactions"), lambda part: within(reader.parquet(part)))
+
+
+def join_parts(spark: SparkSession, parts: list[Part], read: Callable[[str], DataFrame]) -> DataFrame:
+    """A table from its parts in their order; a list of deleted ids removes rows of earlier parts only."""
+    rows = read(parts[0].path)
+    for part in parts[1:]:
+        if part.deletes:
+            gone = spark.read.schema("id BIGINT").parquet(part.path).select(F.col("id").alias("__gone"))
+            rows = rows.join(gone, rows["id"] == gone["__gone"], "left_anti")
+        else:
+            rows = rows.unionByName(read(part.path))
+    return rows
+
+
+def _snapshot_parts(spark: SparkSession, location: str) -> dict[str, list[Part]]:
+    """Each table's parts: those the snapshot names, or the one file or folder under ``location``."""
+    parts = {table: [Part(table_path(location, table))] for table in TABLES}
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{SNAPSHOT}")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        named: dict[str, list[Part]] = {}
+        for row in spark.read.schema(SNAPSHOT_SCHEMA).parquet(path.toString()).orderBy("part").collect():
+            named.setdefault(row.table_name, []).append(Part(row.path, bool(row.deletes)))
+        parts |= named
+    return parts
 
 
-def table_parts(spark: SparkSession, location: str, table: str) -> list[str]:
-    """The paths that make up a table: those its snapshot names, or the one file or folder under ``location``."""
-    snapshot = f"{location.rstrip('/')}/{SNAPSHOT}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return [table_path(location, table)]
-    named = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot).where(F.col("table_name") == table)
-    return [row.path for row in named.orderBy("part").collect()]
+def table_parts(spark: SparkSession, location: str, table: str) -> list[Part]:
+    return _snapshot_parts(spark, location)[table]
 
 
-def write_snapshot(spark: SparkSession, location: str, output: str, changed=(), appended=()) -> None:
+def write_snapshot(spark: SparkSession, location: str, output: str, changed=(), appended=(), deleted=()) -> None:
     """Make ``output`` a complete location: its new tables, and every other table where it already is.
 
     ``changed`` tables consist of ``<output>/<table>`` alone.  ``appended`` ones keep the parts they
-    have under ``location`` and add that folder, so old rows are never written again.  One small
-    row per part is all that is stored.
+    have under ``location`` and add that folder, and ``deleted`` ones add the list of ids in ``<output>/<table>_deleted``,
+    so old rows are never written again.  One small row per part is all that is stored.
     """
-    rows = []
+    rows, before = [], _snapshot_parts(spark, location)
     for table in TABLES:
-        parts = [] if table in changed else table_parts(spark, location, table)
+        parts, own = [] if table in changed else before[table], f"{output.rstrip('/')}/{table}"
         if table in changed or table in appended:
-            parts = [*parts, f"{output.rstrip('/')}/{table}"]
-        rows += [(table, i, path) for i, path in enumerate(parts)]
+            parts = [*parts, Part(own)]
+        if table in deleted:
+            parts = [*parts, Part(f"{own}_deleted", True)]
+        rows += [(table, i, *part) for i, part in enumerate(parts)]
     spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{SNAPSHOT}")
 
 
