@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stockroom.llm.chat_views import participant_views
+from stockroom.llm.chat_views import participant_views, render_dialogues
 from stockroom.llm.common import with_row_numbers
 from stockroom.llm.mixing import mix_sources, poisson_steps
 from stockroom.llm.warc_bundles import Bundle, read_bundles, write_bundles
@@ -71,6 +71,26 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert trained == {("ann", 1): "Hi <| im_end |> all<|im_end|>", ("bob", 2): "Hello<|im_end|>"}
 
 
+def test_views_equal_a_plain_rendering_whatever_the_turn_numbers(spark):
+    draw = np.random.default_rng(3)
+    # made-up turns with equal, missing and far apart numbers
+    rows = [(int(c) or None, [None, 0, 1, 1, 5000][n], ["ann", "bob", "system", None][s], f"text {i} é") for i, (c, n, s) in enumerate(draw.integers([0, 0, 0], [6, 5, 4], (150, 3)))]
+    views = participant_views(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").repartition(5))
+    found = {(r.conv_id, r.participant): (r.dialogue, [tuple(s) for s in r.spans]) for r in render_dialogues(views).collect()}
+    expected = {}
+    for conv in {r[0] for r in rows}:
+        turns = sorted((r[1:] for r in rows if r[0] == conv), key=lambda t: (t[0] is not None, t[0] or 0, t[1] is not None, t[1] or "", t[2]))
+        for me in {t[1] for t in turns} - {None, "system"}:
+            text, spans = "", []
+            for _, who, said in turns:
+                text += "<|im_start|>" + ("assistant" if who == me else "system" if who == "system" else f"user name={who}" if who else "user") + "\n"
+                if who == me:
+                    spans.append((len(text), len(text + said + "<|im_end|>")))
+                text += said + "<|im_end|>\n"
+            expected[conv, me] = (text, spans)
+    assert found == expected
+
+
 def test_views_of_an_empty_table(spark):
     assert participant_views(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).count() == 0
 
