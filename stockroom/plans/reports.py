@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.functions import ReportFilter, month_before
-from stockroom.operators import linking, movements, planning, replenishment, sales, valuation
+from stockroom.operators import linking, movements, planning, replenishment, sales, type_suggestions, valuation
 from stockroom.sources.tables import read_ledger, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -227,3 +227,8 @@ def linked_accounts(spark: SparkSession, location: str) -> DataFrame:
 
 def products_taken_together(spark: SparkSession, location: str) -> DataFrame:
     return linking.products_taken_together(read_table(spark, location, "movement_requests"))
+
+
+def suggest_missing_types(spark: SparkSession, location: str) -> DataFrame:
+    """A type for every named import row, learned from the catalog's names."""
+    return type_suggestions.suggest_types(_catalog(spark, location), read_table(spark, location, "product_requests")).orderBy("seq")
