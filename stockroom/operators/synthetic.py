@@ -47,11 +47,11 @@ IN_NOTES = [
     "Pallet checked at bay 2", "Crate of power tools unpacked", "Loan tool back from site", "Kit reassembled after service",
     "Blades recounted, two extra", "Demo bench cleared", "Engraving finished", "Batteries charged and shelved",
     "Found behind rack 7", "Spare parts built into a unit",
-]
+]
 OUT_NOTES = [
     "Picked for van 3", "Taken to site trailer", "Lent to the evening class", "Split for spare parts", "Blade broke in demo",
     "Battery failed its test", "Out for calibration", "Bundled into a starter kit", "Handed over at the yard gate", "Swapped at the service desk",
-]
+]
 AUTHORS = ["stock_clerk", "night_shift", "depot_lead", "buyer_desk", "system_import"]
 EPOCH = dt.datetime(2024, 1, 1)
 

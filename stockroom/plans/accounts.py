@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import accounts
+from stockroom.operators import account_log, accounts
 from stockroom.operators.posting import next_id
 from stockroom.session import new_work_dir
 from stockroom.sources.tables import read_table, write_snapshot
@@ -109,6 +109,18 @@ def update_roles(spark: SparkSession, location: str, output: str | None = None)
     return outcomes.orderBy("seq")
 
 
+def replay_account_updates(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Apply approvals, profile edits and role changes in the order of the log; writes users and requests as they are afterwards."""
+    out = _out(spark, output, "replay-account-updates")
+    users, queue, updates = (read_table(spark, location, t) for t in ("users", "user_requests", "account_updates"))
+    outcomes = write_table(account_log.replay_updates(users, queue, updates, next_id(users)), f"{out}/outcomes")
+    new_users, new_queue = account_log.updated_tables(users, queue, updates, outcomes, as_of)
+    write_table(new_users, f"{out}/users")
+    write_table(new_queue, f"{out}/user_requests")
+    write_snapshot(spark, location, out, changed=["users", "user_requests"])
+    return outcomes.select("seq", "action", "status").orderBy("seq")
+
+
 def ingest_accounts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Read the three account tables with declared schemas, normalise roles and write them.
 
