@@ -81,7 +81,7 @@ class AttentionModel:
             "encode": draw(0, len(mean) ** -0.5, (len(mean), hidden)), "encode_bias": np.zeros(hidden),
             "look": draw(0, hidden**-0.5, (hidden, gate)), "gate": draw(0, hidden**-0.5, (hidden, gate)), "attend": draw(0, gate**-0.5, gate),
             "score": draw(0, hidden**-0.5, hidden), "score_bias": np.zeros(1),
-        }
+        }
 
     def forward(self, features: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         w, starts, sizes = self.weights, first[:-1], np.diff(first)
@@ -108,7 +108,7 @@ class AttentionModel:
         return {
             "encode": s["x"].T @ to_x, "encode_bias": to_x.sum(axis=0), "look": s["h"].T @ to_look, "gate": s["h"].T @ to_gate,
             "attend": (s["look"] * s["gate"]).T @ to_energy, "score": s["text"].T @ error, "score_bias": error.sum(keepdims=True),
-        }
+        }
 
 
 def train(features: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 1200, batch: int = 128, rate: float = 0.01, decay: float = 1e-4) -> AttentionModel:

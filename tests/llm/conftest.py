@@ -35,7 +35,7 @@ def word_tokenizer():
 ODD_TEXTS = [
     None, "", " \n\t ", "It's a don't <|endoftext|>x <|ENDOFTEXT|> naïve", "Ｆｕｌｌ éte İstanbul ΣΑΣ 漢字 12,345.67 (a)b ...", "x" * 5000,
     "\x00\x1f a", "l'été's 're '", "ªº² ¼ 🙂🙂", "one two three four", "one two three four", "same words " * 40, " a b",
-]
+]
 
 
 @pytest.fixture(scope="session")
