@@ -9,8 +9,10 @@ from stockroom.functions.columns import (
     holding_value,
     ledger_flows,
     month_before,
+    movements,
     name_groups,
     spelling_key,
+    starts_day,
     with_canonical,
 )
 
@@ -23,7 +25,9 @@ __all__ = [
     "holding_value",
     "ledger_flows",
     "month_before",
+    "movements",
     "name_groups",
     "spelling_key",
+    "starts_day",
     "with_canonical",
 ]

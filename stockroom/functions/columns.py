@@ -164,6 +164,17 @@ def _as_date(value) -> dt.date:
     return value
 
 
+def movements(ledger: DataFrame) -> Column:
+    """The number of movements that a row stands for: 1, or its ``movements`` where the rows are totals of a day."""
+    return F.col("movements") if "movements" in ledger.columns else F.lit(1)
+
+
+def starts_day(as_of) -> bool:
+    """Whether an instant is a midnight, so that totals of whole days lie on one side of it."""
+    value = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return not isinstance(value, dt.datetime) or value.time() == dt.time()
+
+
 def ledger_flows(ledger: DataFrame, as_of=None, recent_days: int = 30) -> DataFrame:
     """Per product: all-time flows and recency figures of its ledger rows.
 
@@ -184,8 +195,8 @@ def ledger_flows(ledger: DataFrame, as_of=None, recent_days: int = 30) -> DataFr
     aggs = [
         F.sum(F.when(is_in, F.col("quantity"))).cast("bigint").alias("total_in"),
         F.sum(F.when(is_out, F.col("quantity"))).cast("bigint").alias("total_out"),
-        F.count(F.when(is_out, F.lit(1))).alias("out_count"),
-        F.count(F.lit(1)).alias("ledger_rows"),
+        F.coalesce(F.sum(F.when(is_out, movements(ledger))), F.lit(0)).alias("out_count"),
+        F.coalesce(F.sum(movements(ledger)), F.lit(0)).alias("ledger_rows"),
         F.max(F.when(is_in, F.col("created_at"))).alias("last_restock_date"),
         F.max("created_at").alias("last_movement_at"),
         F.sum(F.when(is_in, F.col("quantity")).when(is_out, -F.col("quantity"))).cast("bigint").alias("net"),

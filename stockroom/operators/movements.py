@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import ReportFilter, as_timestamp, direction, with_canonical
+from stockroom.functions import ReportFilter, as_timestamp, direction, movements, with_canonical
 
 LEDGER_COLUMNS = ["id", "product_id", "transaction_type", "quantity", "reference_number", "notes", "created_by", "created_at"]
 
@@ -155,10 +155,10 @@ def movement_detail(products: DataFrame, ledger: DataFrame, f: ReportFilter | No
 def _per_product_direction(rows: DataFrame) -> DataFrame:
     """Ledger rows of direction in/out reduced to one row per (product, direction)."""
     return (
-        rows.select("product_id", direction().alias("transaction_type"), "quantity")
+        rows.select("product_id", direction().alias("transaction_type"), "quantity", movements(rows).alias("n"))
         .where(F.col("transaction_type").isin("in", "out"))
         .groupBy("product_id", "transaction_type")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").cast("bigint").alias("q"))
+        .agg(F.sum("n").alias("n"), F.sum("quantity").cast("bigint").alias("q"))
     )
 
 

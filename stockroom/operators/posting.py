@@ -390,7 +390,7 @@ def reverse_transactions(products: DataFrame, ledger: DataFrame, ids: DataFrame)
     listed = ids.join(firsts, "id")
     wanted = ids.select(F.col("id").alias("__want")).distinct()
     rows = ledger.join(wanted, ledger["id"] == wanted["__want"], "left_semi").select(
-        F.col("id").alias("__lid"), F.col("product_id").alias("__pid"), F.col("quantity").alias("__q"), direction().alias("__d")
+        F.col("id").alias("__lid"), F.col("product_id").alias("__pid"), F.col("quantity").alias("__q"), direction().alias("__d"), F.col("created_at").alias("__at")
     )
     matched = listed.join(rows, listed["id"] == rows["__lid"], "left")
     hit = (F.col("position") == F.col("__first")) & F.col("__lid").isNotNull()
@@ -401,6 +401,7 @@ def reverse_transactions(products: DataFrame, ledger: DataFrame, ids: DataFrame)
         F.when(hit, F.col("__pid")).alias("product_id"),
         F.when(hit, F.col("__d")).alias("direction"),
         F.when(hit, F.col("__q")).cast("int").alias("quantity"),
+        F.when(hit, F.col("__at")).alias("created_at"),
     )
     reversed_rows = outcomes.where(F.col("status") == "reversed")
     delta = reversed_rows.groupBy("product_id").agg(

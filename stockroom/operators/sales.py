@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions import as_timestamp, direction, spelling_key, with_canonical
+from stockroom.functions import as_timestamp, direction, movements, spelling_key, with_canonical
 from stockroom.operators.valuation import CARD_COLUMNS
 
 
@@ -14,7 +14,7 @@ def sales_per_product(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(direction() == "out")
         .groupBy("product_id")
-        .agg(F.sum("quantity").cast("bigint").alias("total_sold"), F.count(F.lit(1)).alias("transaction_count"))
+        .agg(F.sum("quantity").cast("bigint").alias("total_sold"), F.sum(movements(ledger)).alias("transaction_count"))
     )
 
 

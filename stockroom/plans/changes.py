@@ -23,8 +23,12 @@ from stockroom.operators import quality
 from stockroom.plans.reports import DEFAULT_AS_OF, low_stock_report
 from stockroom.session import new_work_dir
 from stockroom.sources.payloads import MOVEMENT_KINDS, read_movement_payloads, read_product_texts
-from stockroom.sources.tables import read_table, write_snapshot
-from stockroom.sources.writers import write_catalog, write_ledger, write_table
+from stockroom.sources.tables import DAY_TOTALS, as_totals, read_movements, read_table, sum_days, write_snapshot
+from stockroom.sources.writers import with_month, write_catalog, write_ledger, write_table
+
+
+# what a list of deleted ledger rows holds: enough to find them and to take them off the daily totals
+DELETED = ["id", "product_id", "transaction_type", "created_at", "quantity"]
 
 
 def _out(spark: SparkSession, output: str | None, label: str) -> str:
@@ -75,7 +79,7 @@ def reverse_transactions(spark: SparkSession, location: str, ids: DataFrame | No
     """Reverse listed ledger rows (``position, id``); by default every double posting the ledger holds.
 
     Writes ``outcomes``, ``balances`` (affected products), the adjusted catalog
-    and the ids of the reversed rows, which readers leave out of the ledger from then on.
+    and the reversed rows, which readers leave out of the ledger from then on.
     """
     out = _out(spark, output, "reverse-transactions")
     products = read_table(spark, location, "products")
@@ -86,13 +90,14 @@ def reverse_transactions(spark: SparkSession, location: str, ids: DataFrame | No
     outcomes = write_table(outcomes, f"{out}/outcomes")
     balances = write_table(balances, f"{out}/balances")
     write_catalog(posting.apply_balances(products, balances, as_of), f"{out}/products")
-    write_table(outcomes.where(F.col("status") == "reversed").select("id"), f"{out}/stock_transactions_deleted")
+    reversed_rows = outcomes.where(F.col("status") == "reversed").withColumnRenamed("direction", "transaction_type")
+    write_table(reversed_rows.select(DELETED), f"{out}/stock_transactions_deleted")
     write_snapshot(spark, location, out, changed=["products"], deleted=["stock_transactions"])
-    return outcomes.orderBy("position")
+    return outcomes.drop("created_at").orderBy("position")
 
 
 def delete_products(spark: SparkSession, location: str, ids: DataFrame | None = None, output: str | None = None) -> DataFrame:
-    """Delete listed products and their ledger rows; of the latter only the ids are written.
+    """Delete listed products and their ledger rows; of the latter only the deleted ones are written.
 
     By default the ids are the catalog's unsellable products (price 0 or
     below) together with the ids the ledger references but the catalog lacks.
@@ -108,22 +113,40 @@ def delete_products(spark: SparkSession, location: str, ids: DataFrame | None =
     outcomes = write_table(outcomes, f"{out}/outcomes")
     gone = outcomes.where(F.col("status") == "deleted").select(F.col("id").alias("__gone"))
     write_catalog(products.join(gone, products["id"] == gone["__gone"], "left_anti"), f"{out}/products")
-    write_table(ledger.join(gone, ledger["product_id"] == gone["__gone"], "left_semi").select("id"), f"{out}/stock_transactions_deleted")
+    write_table(ledger.join(gone, ledger["product_id"] == gone["__gone"], "left_semi").select(DELETED), f"{out}/stock_transactions_deleted")
     write_snapshot(spark, location, out, changed=["products"], deleted=["stock_transactions"])
     return outcomes.orderBy("id")
 
 
 def compact_ledger(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write the ledger's parts and delete lists as one table again; returns the rows of each month.
+    """Write the ledger's parts and delete lists as one table again, with its daily totals; returns the rows of each month.
 
     Every posting adds a part and every reversal a delete list.  Reports read them all, so merge them from time to time.
     """
     out = _out(spark, output, "compact-ledger")
     written = write_ledger(read_table(spark, location, "stock_transactions"), f"{out}/stock_transactions")
-    write_snapshot(spark, location, out, changed=["stock_transactions"])
+    _write_day_totals(written, out)
+    write_snapshot(spark, location, out, changed=["stock_transactions"], totalled=True)
     return written.groupBy("month").agg(F.count(F.lit(1)).alias("movements")).orderBy("month")
 
 
+def _write_day_totals(rows: DataFrame, out: str) -> DataFrame:
+    days = with_month(sum_days(as_totals(rows)))
+    return write_table(days.hint("rebalance", "month"), f"{out}/{DAY_TOTALS}", ["month"])
+
+
+def total_ledger_days(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Units and movements per product, direction and day, for reports to read in place of the ledger.
+
+    ``product_id, transaction_type, day, quantity, movements``.  Reports on ``output``, and on what later jobs make of it, read these totals and
+    only the ledger rows that were added or deleted since.  Run again, the job adds those to the totals it finds.
+    """
+    out = _out(spark, output, "total-ledger-days")
+    days = _write_day_totals(read_movements(spark, location), out)
+    write_snapshot(spark, location, out, totalled=True)
+    return days.select("product_id", "transaction_type", F.to_date("created_at").alias("day"), "quantity", "movements")
+
+
 def post_and_reorder(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """Post the waiting movement requests, then list what to reorder from the written catalog and ledger."""
     out = _out(spark, output, "post-and-reorder")

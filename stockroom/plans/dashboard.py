@@ -9,18 +9,22 @@ from stockroom.operators import forecast, movements, replenishment, sales, synth
 from stockroom.operators.posting import next_id
 from stockroom.plans.reports import DEFAULT_AS_OF
 from stockroom.session import new_work_dir
-from stockroom.sources.tables import read_table, write_snapshot
+from stockroom.sources.tables import read_movements, read_table, write_snapshot
 from stockroom.sources.writers import write_ledger, write_table
 
 
-def dashboard_row_sets(products: DataFrame, ledger: DataFrame, as_of, threshold: int = 50) -> dict[str, DataFrame]:
-    """The dashboard's five row sets: headline figures, lowest stock, recent movements, top sellers, monthly in/out."""
+def dashboard_row_sets(products: DataFrame, ledger: DataFrame, as_of, threshold: int = 50, days: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The dashboard's five row sets: headline figures, lowest stock, recent movements, top sellers, monthly in/out.
+
+    ``days`` may hold the ledger as daily totals, for the row sets that need no more.
+    """
+    days = ledger if days is None else days
     return {
         "kpis": valuation.dashboard_kpis(products, threshold),
         "lowest_stock": replenishment.lowest_stock(products, threshold, 10),
         "recent_movements": movements.recent_movements(products, ledger, 10),
-        "top_sellers": sales.dashboard_top_sellers(products, ledger, 10),
-        "monthly_in_out": movements.monthly_in_out(ledger, as_of, 12),
+        "top_sellers": sales.dashboard_top_sellers(products, days, 10),
+        "monthly_in_out": movements.monthly_in_out(days, as_of, 12),
     }
 
 
@@ -32,7 +36,7 @@ def dashboard_refresh(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, o
     row per month), so numbering its rows is cheap.
     """
     out = output.rstrip("/") if output else new_work_dir(spark, "dashboard")
-    sets = dashboard_row_sets(read_table(spark, location, "products"), read_table(spark, location, "stock_transactions"), as_of)
+    sets = dashboard_row_sets(read_table(spark, location, "products"), read_table(spark, location, "stock_transactions"), as_of, days=read_movements(spark, location))
     frames = []
     for order, (name, df) in enumerate(sets.items()):
         written = write_table(df.coalesce(1), f"{out}/{name}")

@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.functions import ReportFilter, month_before
+from stockroom.functions import ReportFilter, month_before, starts_day
 from stockroom.operators import linking, movements, planning, replenishment, sales, type_suggestions, valuation
-from stockroom.sources.tables import read_ledger, read_table
+from stockroom.sources.tables import read_ledger, read_movements, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -26,8 +26,13 @@ def _ledger(spark: SparkSession, location: str, since: str | None = None, until:
     return read_ledger(spark, location, since, until)
 
 
-def _filtered_ledger(spark: SparkSession, location: str, f: ReportFilter | None) -> DataFrame:
-    return _ledger(spark, location, *(f or ReportFilter()).months)
+def _days(spark: SparkSession, location: str, since: str | None = None, until: str | None = None, at=None) -> DataFrame:
+    """The ledger for reports that sum whole days; those that start ``at`` another time than midnight need its rows."""
+    return (read_movements if at is None or starts_day(at) else read_ledger)(spark, location, since, until)
+
+
+def _filtered_days(spark: SparkSession, location: str, f: ReportFilter | None) -> DataFrame:
+    return _days(spark, location, *(f or ReportFilter()).months)
 
 
 def list_products(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +76,7 @@ def top_value_products(spark: SparkSession, location: str, limit: int = 20) -> D
 
 
 def net_change_by_type(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    return valuation.net_change_by_type(_catalog(spark, location), _ledger(spark, location, month_before(as_of, days=days)), as_of, days)
+    return valuation.net_change_by_type(_catalog(spark, location), _days(spark, location, month_before(as_of, days=days), at=as_of), as_of, days)
 
 
 def low_stock_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, threshold: int = 50) -> DataFrame:
@@ -114,7 +119,7 @@ def history_totals(
 
 
 def product_stock_summary(spark: SparkSession, location: str, ids=None) -> DataFrame:
-    return movements.product_stock_summary(_catalog(spark, location), _ledger(spark, location), ids)
+    return movements.product_stock_summary(_catalog(spark, location), _days(spark, location), ids)
 
 
 def recent_movements(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
@@ -122,27 +127,27 @@ def recent_movements(spark: SparkSession, location: str, limit: int = 10) -> Dat
 
 
 def movement_detail(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_detail(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
+    return movements.movement_detail(_catalog(spark, location), _ledger(spark, location, *(f or ReportFilter()).months), f)
 
 
 def movement_summary(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_summary(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
+    return movements.movement_summary(_catalog(spark, location), _filtered_days(spark, location, f), f)
 
 
 def movement_by_type(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.movement_by_type(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
+    return movements.movement_by_type(_catalog(spark, location), _filtered_days(spark, location, f), f)
 
 
 def daily_trend(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.daily_trend(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
+    return movements.daily_trend(_catalog(spark, location), _filtered_days(spark, location, f), f)
 
 
 def daily_in_out(spark: SparkSession, location: str, f: ReportFilter | None = None) -> DataFrame:
-    return movements.daily_in_out(_catalog(spark, location), _filtered_ledger(spark, location, f), f)
+    return movements.daily_in_out(_catalog(spark, location), _filtered_days(spark, location, f), f)
 
 
 def monthly_in_out(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return movements.monthly_in_out(_ledger(spark, location, month_before(as_of, months=months)), as_of, months)
+    return movements.monthly_in_out(_days(spark, location, month_before(as_of, months=months)), as_of, months)
 
 
 def ledger_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -162,31 +167,31 @@ def ledger_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dashboard_top_sellers(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
-    return sales.dashboard_top_sellers(_catalog(spark, location), _ledger(spark, location), limit)
+    return sales.dashboard_top_sellers(_catalog(spark, location), _days(spark, location), limit)
 
 
 def top_sellers(spark: SparkSession, location: str, limit: int = 20) -> DataFrame:
-    return sales.top_sellers(_catalog(spark, location), _ledger(spark, location), limit)
+    return sales.top_sellers(_catalog(spark, location), _days(spark, location), limit)
 
 
 def slow_movers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
-    return sales.slow_movers(_catalog(spark, location), _ledger(spark, location), as_of, limit)
+    return sales.slow_movers(_catalog(spark, location), _days(spark, location), as_of, limit)
 
 
 def monthly_sales(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
-    return sales.monthly_sales(_catalog(spark, location), _ledger(spark, location, month_before(as_of, months=months)), as_of, months)
+    return sales.monthly_sales(_catalog(spark, location), _days(spark, location, month_before(as_of, months=months), at=as_of), as_of, months)
 
 
 def sales_by_type(spark: SparkSession, location: str) -> DataFrame:
-    return sales.sales_by_type(_catalog(spark, location), _ledger(spark, location))
+    return sales.sales_by_type(_catalog(spark, location), _days(spark, location))
 
 
 def brand_sales(spark: SparkSession, location: str) -> DataFrame:
-    return sales.brand_sales(_catalog(spark, location), _ledger(spark, location))
+    return sales.brand_sales(_catalog(spark, location), _days(spark, location))
 
 
 def top_brands_share(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
-    return sales.top_brands_share(_catalog(spark, location), _ledger(spark, location), k)
+    return sales.top_brands_share(_catalog(spark, location), _days(spark, location), k)
 
 
 def approx_monthly_unique_products(spark: SparkSession, location: str) -> DataFrame:
@@ -206,19 +211,19 @@ def author_activity(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, day
 
 
 def reorder_point(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, lead_days: int = 14) -> DataFrame:
-    return planning.reorder_point(_catalog(spark, location), _ledger(spark, location, month_before(as_of, days=30)), as_of, lead_days)
+    return planning.reorder_point(_catalog(spark, location), _days(spark, location, month_before(as_of, days=30), at=as_of), as_of, lead_days)
 
 
 def abc_classification(spark: SparkSession, location: str) -> DataFrame:
-    return planning.abc_classification(_catalog(spark, location), _ledger(spark, location))
+    return planning.abc_classification(_catalog(spark, location), _days(spark, location))
 
 
 def stock_turnover_by_type(spark: SparkSession, location: str, since="2025-01-01 00:00:00", months: int = 12) -> DataFrame:
-    return planning.stock_turnover_by_type(_catalog(spark, location), _ledger(spark, location, month_before(since)), since, months)
+    return planning.stock_turnover_by_type(_catalog(spark, location), _days(spark, location, month_before(since), at=since), since, months)
 
 
 def month_end_valuation(spark: SparkSession, location: str, year: int = 2025) -> DataFrame:
-    return planning.month_end_valuation(_catalog(spark, location), _ledger(spark, location, f"{year}-02"), year)
+    return planning.month_end_valuation(_catalog(spark, location), _days(spark, location, f"{year}-02"), year)
 
 
 def linked_accounts(spark: SparkSession, location: str) -> DataFrame:
