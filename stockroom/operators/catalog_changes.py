@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from stockroom.functions import as_timestamp
 from stockroom.functions.sequencing import running_sum
 from stockroom.schemas import column_names
+from stockroom.session import new_work_dir
 from stockroom.sources.payloads import whole_number
+from stockroom.sources.writers import write_table
 
 
 def _blank(c: str):
@@ -140,6 +142,9 @@ def import_products(products: DataFrame, requests: DataFrame, first_id: int, as_
         .otherwise(F.lit("duplicate_code"))
     )
     marked = marked.withColumn("status", status).withColumn("product_id", F.when(F.col("status") == "inserted", new_id))
+    needed = ["seq", "batch_id", "status", "first_invalid", "product_id", "code", "final_code", "name", "type", "brand", "price", "quantity", "image", "date"]
+    # both results come from these rows, which are decided once
+    marked = write_table(marked.select(needed), f"{new_work_dir(products.sparkSession, 'import-products')}/marked")
     outcomes = marked.select(
         "seq",
         "batch_id",

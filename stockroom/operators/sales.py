@@ -166,28 +166,20 @@ def approx_monthly_unique_products(ledger: DataFrame, relative_error: float = 0.
     )
 
 
-def approx_quantity_percentiles(products: DataFrame, ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per (type, direction): exact row count and approximate median, p90 and p99 of movement size.
+def approx_quantity_percentiles(products: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per (type, direction): row count, median, p90 and p99 of movement size.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group (rank
-    error about 1/``accuracy``); values come from the data.
+    Movements are counted per product, direction and size before they meet the catalog, and per type after it.
+    A running sum of these counts then gives the exact percentiles: the smallest size that so many movements don't exceed.
+    Movements without a quantity count as rows, not as sizes.
     """
-    typed = with_canonical(products).select(F.col("id").alias("__pid"), F.col("type_group").alias("type"))
-    rows = ledger.select("product_id", direction().alias("transaction_type"), "quantity").where(
-        F.col("transaction_type").isin("in", "out")
-    )
-    joined = rows.join(typed, rows["product_id"] == typed["__pid"], "inner")
-    pct = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
-    return (
-        joined.groupBy("type", "transaction_type")
-        .agg(F.count(F.lit(1)).alias("row_count"), pct.alias("p"))
-        .select(
-            "type",
-            "transaction_type",
-            "row_count",
-            F.col("p")[0].cast("int").alias("p50"),
-            F.col("p")[1].cast("int").alias("p90"),
-            F.col("p")[2].cast("int").alias("p99"),
-        )
-        .orderBy("type", "transaction_type")
-    )
+    typed = with_canonical(products).select(F.col("id").alias("product_id"), F.col("type_group").alias("type"))
+    rows = ledger.select("product_id", direction().alias("transaction_type"), "quantity").where(F.col("transaction_type").isin("in", "out"))
+    sizes = rows.groupBy("product_id", "transaction_type", "quantity").agg(F.count(F.lit(1)).alias("n")).join(typed, "product_id")
+    sizes = sizes.groupBy("type", "transaction_type", "quantity").agg(F.sum("n").alias("n")).withColumn("sized", F.when(F.col("quantity").isNotNull(), F.col("n")))
+    # one row per size that occurs
+    group = Window.partitionBy("type", "transaction_type")
+    upto = F.sum("sized").over(group.orderBy("quantity").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = sizes.select("*", upto.alias("upto"), F.sum("sized").over(group).alias("all_sized"))
+    percentiles = [F.min(F.when(F.col("upto") * 100 >= F.col("all_sized") * p, F.col("quantity"))).cast("int").alias(f"p{p}") for p in (50, 90, 99)]
+    return ranked.groupBy("type", "transaction_type").agg(F.sum("n").alias("row_count"), *percentiles).orderBy("type", "transaction_type")

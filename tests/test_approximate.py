@@ -1,4 +1,4 @@
-"""Approximate queries stay within their stated error of the exact answers."""
+"""Estimates stay within their stated error of the exact answers, and percentiles from counts are exact."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def test_monthly_unique_products_within_five_percent(spark, medium):
     assert all(r.unique_products >= 1 and r.total_quantity == units[r.month] for r in rows)
 
 
-def test_quantity_percentiles_rank_error(spark, medium):
+def test_quantity_percentiles(spark, medium):
     products = read_table(spark, medium, "products")
     ledger = read_table(spark, medium, "stock_transactions")
     rows = sales.approx_quantity_percentiles(products, ledger).collect()
@@ -49,4 +49,4 @@ def test_quantity_percentiles_rank_error(spark, medium):
             assert got in values
             lo = sum(v < got for v in values)
             hi = sum(v <= got for v in values)
-            assert lo - 0.01 * n <= f * n <= hi + 0.01 * n
+            assert lo < f * n <= hi + 1e-9 * n
