@@ -215,14 +215,16 @@ def test_quality_on_held_out_labels(spark, data_dir):
 def test_attention_gradients_match_differences():
     draw = np.random.default_rng(0)
     features, first, labels = draw.normal(size=(9, 4)), np.array([0, 2, 3, 9]), np.array([1.0, 0.0, 1.0])
+    terms = draw.integers(0, 4, (9, 5)).astype(np.uint16)
     model = AttentionModel(np.zeros(4), np.ones(4), hidden=3, gate=2)
+    model.weights["vectors"][1:4] = draw.normal(size=(3, 8))
 
     def loss():
-        p = model.forward(features, first)["p"]
+        p = model.forward(features, first, terms)["p"]
         return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
 
-    for name, gradient in model.gradients(features, first, labels).items():
-        at = (0,) * gradient.ndim
+    for name, gradient in model.gradients(features, first, labels, terms).items():
+        at = (1,) * gradient.ndim if name == "vectors" else (0,) * gradient.ndim
         kept = model.weights[name][at]
         model.weights[name][at] = kept + 1e-5
         above = loss()
@@ -231,6 +233,16 @@ def test_attention_gradients_match_differences():
         model.weights[name][at] = kept
 
 
+def test_quality_learns_words(spark, documents):
+    # both kinds have the same letters, lengths and marks, so only the words tell them apart
+    draw = np.random.default_rng(3)
+    words = {1: ["stone", "river", "amble"], 0: ["notes", "rivre", "blame"]}
+    docs = documents([" ".join(draw.choice(words[i % 2], 60)) for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    rows = score_quality(docs, fit_quality(docs, labels)).where("doc_id >= 200").collect()
+    assert len(rows) == 100 and all(r.predicted == r.doc_id % 2 for r in rows)
+
+
 def test_quality_of_odd_texts(spark, odd_texts, documents):
     docs = documents([*["plain words in a row"] * 20, *["!!! ### !!!"] * 20])
     labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)] + [(None, 1), (3, None), (999, 0)], "doc_id bigint, quality int")
