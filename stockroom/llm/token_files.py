@@ -1,16 +1,20 @@
 """Token-id files in patched frame-of-reference blocks.
 
-A file holds whole documents in ``doc_id`` order.  Ids are cut into blocks of 256;
-a block stores its smallest id, then every id's distance from it in as many bits as
-a set share of them needs, then the few larger distances as exceptions.  An index of
-block starts lets a reader decode any stretch of ids without the rest.
+Ids are cut into blocks of 256; a block stores its smallest id, then every id's
+distance from it in as many bits as a set share of them needs, then the few larger
+distances as exceptions.  An index of block starts lets a reader decode any stretch of
+ids without the rest.
 
-Layout, little-endian: ``PFR1``, writing task and file number (uint32), then the
+Each task writes one file, a row of sections of whole documents.  Files are thus as large
+as Spark's partitions, while writers and readers hold one section at a time, and a large
+file can be read by several tasks.
+
+A section, little-endian: ``PFR2``, writing task and section number (uint32), then the
 counts of documents, ids and blocks (uint64); per document its id (int64), whether it
-has one (uint8) and its end among the file's ids (uint64); per block its start in the
+has one (uint8) and its end among the section's ids (uint64); per block its start in the
 data (uint64), smallest id (uint32), bit width (uint8) and number of exceptions
-(uint16); the data; a line feed.  Block data are the packed distances, the exceptions'
-places (uint8) and their distances (uint32).
+(uint16); the data; ``SECTION_END``, which occurs nowhere else.  Block data are the packed
+distances, the exceptions' places (uint8) and their distances (uint32).
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.shipping import ship_by_value
-from stockroom.llm.binary_files import read_files, write_files
+from stockroom.llm.binary_files import read_sections, write_sections
 from stockroom.llm.common import materialize
 from stockroom.llm.encoding import TextEncoder
 from stockroom.llm.words import ragged, text_slices
@@ -34,6 +38,7 @@ from stockroom.llm.words import ragged, text_slices
 BLOCK = 256
 AT_ONCE = 512
 HEADER = "<4sIIQQQ"
+SECTION_END = "\nend of section\n"
 DOCS = (("<i8", "ids"), ("u1", "has_id"), ("<u8", "ends"))
 BLOCKS = (("<u8", "starts"), ("<u4", "lowest"), ("u1", "widths"), ("<u2", "exceptions"))
 
@@ -68,19 +73,19 @@ def pack_blocks(ids: np.ndarray, share: float = 0.9) -> tuple[list[np.ndarray],
     return [starts, lowest, widths, exceptions], data
 
 
-class TokenFile:
-    """One file's content: its documents, and any stretch of its ids."""
+class TokenSection:
+    """One section's content: its documents, and any stretch of its ids."""
 
     def __init__(self, content: bytes):
         magic, self.task, self.number, n_docs, self.n_ids, n_blocks = struct.unpack_from(HEADER, content)
-        if magic != b"PFR1":
-            raise ValueError("not a token-id file")
+        if magic != b"PFR2":
+            raise ValueError("not a section of token ids")
         at = struct.calcsize(HEADER)
         for columns, n in ((DOCS, n_docs), (BLOCKS, n_blocks)):
             for kind, name in columns:
                 setattr(self, name, np.frombuffer(content, kind, n, at))
                 at += np.dtype(kind).itemsize * n
-        self.data = np.frombuffer(content, np.uint8, len(content) - 1 - at, at)
+        self.data = np.frombuffer(content, np.uint8, len(content) - at, at)
 
     def read(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``, decoding only their blocks."""
@@ -118,15 +123,20 @@ class TokenFile:
             doc = last
 
 
-def build_file(task: int, number: int, doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    blocks, data = pack_blocks(ids)
+def build_section(task: int, number: int, doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> bytes:
     docs = [np.array([d or 0 for d in doc_ids]), np.array([d is not None for d in doc_ids]), np.cumsum(sizes)]
-    parts = [struct.pack(HEADER, b"PFR1", task, number, len(doc_ids), len(ids), len(blocks[0]))]
-    parts += [values.astype(kind).tobytes() for (kind, _), values in zip((*DOCS, *BLOCKS), (*docs, *blocks))]
-    return b"".join([*parts, data.tobytes(), b"\n"])
-
-
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, ids_per_file: int = 2 << 20, by_id: bool = True) -> None:
+    # should packed ids ever spell the section's end, store all of them as exceptions, whose highest byte is 0
+    for share in (0.9, 0.0):
+        blocks, data = pack_blocks(ids, share)
+        parts = [struct.pack(HEADER, b"PFR2", task, number, len(doc_ids), len(ids), len(blocks[0]))]
+        parts += [values.astype(kind).tobytes() for (kind, _), values in zip((*DOCS, *BLOCKS), (*docs, *blocks))]
+        content = b"".join([*parts, data.tobytes()])
+        if SECTION_END.encode() not in content:
+            return content
+    raise ValueError("the document ids spell the end of a section")
+
+
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, ids_per_section: int = 2 << 20, by_id: bool = True) -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, in ascending ``doc_id`` order.
 
     With ``by_id=False`` documents keep the order in which ``docs`` holds them, such as that of a
@@ -134,7 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  NULL and empty texts
     hold just the end id.  Rows without ``doc_id`` come first; rows that repeat one
-    stay side by side.  A file takes documents until it has ``ids_per_file`` ids.
+    stay side by side.  A section takes documents until it has ``ids_per_section`` ids.
     """
 
     def run(batches):
@@ -146,19 +156,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             doc_ids += batch.column("doc_id").to_pylist()
             sizes.append(counts + 1)
             held += len(parts[-1])
-            if held >= ids_per_file:
-                yield _one_row(build_file(task, number, doc_ids, np.concatenate(sizes), np.concatenate(parts)))
+            if held >= ids_per_section:
+                yield _one_row(build_section(task, number, doc_ids, np.concatenate(sizes), np.concatenate(parts)))
                 doc_ids, sizes, parts, held, number = [], [], [], 0, number + 1
         if doc_ids:
-            yield _one_row(build_file(task, number, doc_ids, np.concatenate(sizes), np.concatenate(parts)))
+            yield _one_row(build_section(task, number, doc_ids, np.concatenate(sizes), np.concatenate(parts)))
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id") if by_id else rows
-    write_files(ordered.mapInArrow(run, "content binary"), folder, last_byte=ord("\n"))
+    write_sections(ordered.mapInArrow(run, "content binary"), folder, SECTION_END)
 
 
 def _one_row(content: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([content[:-1]], pa.binary())], ["content"])
+    return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,19 +180,23 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for content in batch.column("content"):
-                file, rows, start = TokenFile(content.as_py()), [], 0
-                for doc_id, ids in file.documents():
-                    rows.append((file.task, file.number, doc_id, start, len(ids), zlib.crc32(ids.astype("<u4"))))
+                section, rows, start = TokenSection(content.as_py()), [], 0
+                for doc_id, ids in section.documents():
+                    rows.append((section.task, section.number, doc_id, start, len(ids), zlib.crc32(ids.astype("<u4"))))
                     start += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     names = ["task", "number", "doc_id", "inside", "n_tokens", "ids_crc32"]
-    found = materialize(read_files(spark, folder).mapInArrow(run, ", ".join(f"{n} bigint" for n in names)), "token-index")
-    files = found.groupBy("task", "number").agg(F.sum("n_tokens").alias("n_ids"))
-    # one row per file of millions of ids
-    before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
-    files = materialize(files.select("task", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before")), "token-files")
-    return found.join(files, ["task", "number"]).select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
+    found = materialize(read_sections(spark, folder, SECTION_END).mapInArrow(run, ", ".join(f"{n} bigint" for n in names)), "token-index")
+    sections = found.groupBy("task", "number").agg(F.sum("n_tokens").alias("n_ids"))
+    tasks = sections.groupBy("task").agg(F.sum("n_ids").alias("n_ids"))
+    earlier = (Window.unboundedPreceding, -1)
+    # one row per file
+    tasks = tasks.select("task", F.coalesce(F.sum("n_ids").over(Window.orderBy("task").rowsBetween(*earlier)), F.lit(0)).alias("before"))
+    inside = F.sum("n_ids").over(Window.partitionBy("task").orderBy("number").rowsBetween(*earlier))
+    starts = sections.select("task", "number", F.coalesce(inside, F.lit(0)).alias("earlier")).join(tasks, "task")
+    starts = materialize(starts.select("task", "number", (F.col("before") + F.col("earlier")).alias("before")), "token-sections")
+    return found.join(starts, ["task", "number"]).select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 ship_by_value(__name__)

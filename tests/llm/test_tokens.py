@@ -11,7 +11,7 @@ import pytest
 
 from stockroom.llm.encoding import TextEncoder
 from stockroom.llm.token_counts import PrefixCounter, count_prefixes, longest_prefix
-from stockroom.llm.token_files import TokenFile, build_file, pack_blocks, read_documents, write_token_files
+from stockroom.llm.token_files import SECTION_END, TokenSection, build_section, pack_blocks, read_documents, write_token_files
 
 
 def texts_of(spark, location, odd_texts):
@@ -68,10 +68,10 @@ def test_words_of_any_script_have_exact_prefixes(word_tokenizer):
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 5000])
 def test_blocks_round_trip(n, high):
     ids = np.random.default_rng(n).integers(0, high, n).astype(np.uint32)
-    file = TokenFile(build_file(0, 0, [1] if n else [], np.array([n] if n else [], int), ids))
-    assert np.array_equal(file.read(0, n), ids)
+    section = TokenSection(build_section(0, 0, [1] if n else [], np.array([n] if n else [], int), ids))
+    assert np.array_equal(section.read(0, n), ids)
     if n > 300:
-        assert np.array_equal(file.read(250, 300), ids[250:300])
+        assert np.array_equal(section.read(250, 300), ids[250:300])
 
 
 def test_rare_large_ids_become_exceptions():
@@ -81,11 +81,19 @@ def test_rare_large_ids_become_exceptions():
     assert (lowest[0], widths[0], exceptions[0], len(data)) == (7, 0, 2, 10)
 
 
+def test_ids_that_spell_the_end_of_a_section_are_packed_otherwise():
+    # made up for the test: at eight bits an id, these are the very bytes of the mark
+    ids = np.array([0, *SECTION_END.encode(), 255] * 20, np.uint32)
+    assert SECTION_END.encode() in pack_blocks(ids, 1.0)[1].tobytes()
+    content = build_section(0, 0, [1], np.array([len(ids)]), ids)
+    assert SECTION_END.encode() not in content and np.array_equal(TokenSection(content).read(0, len(ids)), ids)
+
+
 def test_files_hold_all_documents_in_order(spark, small, odd_texts, documents, word_tokenizer, scratch):
     path, library = word_tokenizer
     texts = texts_of(spark, small, odd_texts)
     docs = documents(texts).repartition(5).unionByName(documents([(None, "no id", None, None)]))
-    write_token_files(docs, f"{scratch}/files", path, ids_per_file=4000)
+    write_token_files(docs, f"{scratch}/files", path, ids_per_section=4000)
     found = sorted(read_documents(spark, f"{scratch}/files").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == [None, *range(len(texts))]
     start = 0
@@ -93,6 +101,12 @@ def test_files_hold_all_documents_in_order(spark, small, odd_texts, documents, w
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    # a large file can be read by several tasks
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert sorted(read_documents(spark, f"{scratch}/files").collect(), key=lambda r: r.start) == found
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_an_empty_table_gives_empty_files(documents, spark, word_tokenizer, scratch):
