@@ -87,11 +87,9 @@ def stream_daily_trend(spark: SparkSession, location: str, work: str | None = No
 def stream_ledger_ingest(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Load the ledger stream into the month-partitioned ledger once, quarantining invalid directions."""
     w = _work(spark, work, "stream-ledger-ingest")
-    rows_q, bad_q = ledger.run_ledger_ingest(
+    ledger.run_ledger_ingest(
         read_stream(spark, location, "stock_transactions"), f"{w}/stock_transactions", f"{w}/quarantine", f"{w}/checkpoint"
-    )
-    rows_q.awaitTermination()
-    bad_q.awaitTermination()
+    ).awaitTermination()
     out = spark.read.schema(schema("stock_transactions").add("month", "string")).parquet(f"{w}/stock_transactions")
     return out.select(*column_names("stock_transactions"), "month").orderBy("id")
 

@@ -9,11 +9,13 @@ dates of the original values in any session time zone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions import direction
 from stockroom.schemas import column_names
+from stockroom.sources.writers import with_month
 
 
 def daily_totals(ledger: DataFrame, lateness: str = "1 day") -> DataFrame:
@@ -83,25 +85,23 @@ def read_daily_totals(spark, sink: str) -> DataFrame:
 def run_ledger_ingest(ledger: DataFrame, sink: str, quarantine: str, checkpoint: str, available_now: bool = True):
     """Load new ledger rows into the conformed ledger (partitioned by month) and quarantine the rest.
 
-    A row delivered again with the same id is dropped by de-duplication state
-    on ``id``; the file sinks' logs make every batch's output appear once.
-    Returns the two StreamingQuery handles (rows, quarantine).
+    One query reads the stream and keeps the ids that it has seen, so a row delivered again is
+    dropped.  Each micro-batch goes to its own folders below ``sink`` and ``quarantine``,
+    ``batch_id=<n>``; one that is repeated after a failure replaces them.
     """
-    d = direction()
-    deduped = ledger.dropDuplicates(["id"])
-    good = deduped.where(d.isin("in", "out")).withColumn("transaction_type", d).select(
-        *column_names("stock_transactions"), F.date_format("created_at", "yyyy-MM").alias("month")
-    )
-    bad = deduped.where(~F.coalesce(d.isin("in", "out"), F.lit(False)))
-
-    def start(df, path, cp, partition=None):
-        w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", cp).outputMode("append")
-        if partition:
-            w = w.partitionBy(partition)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
 
-    return start(good, sink, f"{checkpoint}/rows", "month"), start(bad, quarantine, f"{checkpoint}/quarantine")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        d = direction()
+        good = with_month(batch.where(d.isin("in", "out")).withColumn("transaction_type", d).select(*column_names("stock_transactions")))
+        good.write.mode("overwrite").partitionBy("month").parquet(f"{sink}/batch_id={batch_id}")
+        bad = batch.where(~F.coalesce(d.isin("in", "out"), F.lit(False)))
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        batch.unpersist()
+
+    w = ledger.dropDuplicates(["id"]).writeStream.outputMode("append").foreachBatch(store).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
 
 def run_request_dedupe(requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True):

@@ -103,6 +103,20 @@ def test_ledger_ingest_writes_each_id_once(spark):
     land(landing, "stock_transactions", "stock_transactions-002", second)
     rows = [(r.id, r.transaction_type, r.month) for r in streams.stream_ledger_ingest(spark, str(landing), work).collect()]
     assert rows == [(1, "in", "2025-01"), (2, "out", "2025-01"), (4, "in", None)]
+    assert [r.id for r in spark.read.parquet(f"{work}/quarantine").collect()] == [3]
+
+
+def test_ledger_ingest_repeats_a_failed_batch_without_double_rows(spark):
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    land(landing, "stock_transactions", "stock_transactions", [ledger_row(1, 1, "in", 5, T0), ledger_row(2, 1, "move", 2, T0)])
+    work = new_work_dir(spark, "ingest-repeat")
+    streams.stream_ledger_ingest(spark, str(landing), work)
+    # as if the run had ended after its writes but before the batch was marked as done
+    commits = Path(work.replace("file:", "")) / "checkpoint/commits"
+    for mark in ("0", ".0.crc"):
+        (commits / mark).unlink()
+    assert [r.id for r in streams.stream_ledger_ingest(spark, str(landing), work).collect()] == [1]
+    assert [r.id for r in spark.read.parquet(f"{work}/quarantine").collect()] == [2]
 
 
 def test_daily_totals_across_a_restart_equal_batch_totals(spark):
