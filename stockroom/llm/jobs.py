@@ -88,9 +88,10 @@ def token_files(spark: SparkSession, location: str, output: str | None = None, t
     return write_and_index(read_corpus(spark, location, "documents"), output, tokenizers)
 
 
-def write_and_index(docs: DataFrame, output: str | None = None, tokenizers: str | None = None, by_id: bool = True) -> DataFrame:
+def write_and_index(docs: DataFrame, output: str | None = None, tokenizers: str | None = None, **settings) -> DataFrame:
+    """Write token-id files, with the settings of ``write_token_files``, and read back what they hold."""
     folder = output or f"{new_work_dir(docs.sparkSession, 'token-ids')}/files"
-    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizers), by_id=by_id)
+    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizers), **settings)
     return read_documents(docs.sparkSession, folder)
 
 

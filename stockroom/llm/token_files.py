@@ -136,7 +136,16 @@ def build_section(task: int, number: int, doc_ids: list[int | None], sizes: np.n
     raise ValueError("the document ids spell the end of a section")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, ids_per_section: int = 2 << 20, by_id: bool = True) -> None:
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int = 2,
+    ids_per_section: int = 2 << 20,
+    by_id: bool = True,
+    remember: int = 400_000,
+    slice_bytes: int = 4 << 20,
+) -> None:
     """Encode every text and write the ids, each document closed by ``end_id``, in ascending ``doc_id`` order.
 
     With ``by_id=False`` documents keep the order in which ``docs`` holds them, such as that of a
@@ -145,12 +154,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     Needs ``doc_id`` and ``text``; other columns are ignored.  NULL and empty texts
     hold just the end id.  Rows without ``doc_id`` come first; rows that repeat one
     stay side by side.  A section takes documents until it has ``ids_per_section`` ids.
+    Tasks need less memory, but more time, if they ``remember`` fewer words and encode smaller slices of text.
     """
 
     def run(batches):
-        encoder, task, number = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, task, number = TextEncoder(tokenizer_path, remember), TaskContext.get().partitionId(), 0
         doc_ids, sizes, parts, held = [], [], [], 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", slice_bytes):
             ids, counts = encoder.encode(batch.column("text"))
             parts.append(np.insert(ids, np.cumsum(counts), np.uint32(end_id)))
             doc_ids += batch.column("doc_id").to_pylist()
