@@ -49,7 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Write the token-id files in the mixture's order and return what they hold per document."""
-    return write_and_index(docs, by_id=False)
+    # the executors' memory still holds what earlier stages left there
+    return write_and_index(docs, by_id=False, remember=100_000, slice_bytes=1 << 20)
 
 
 STAGES = [
