@@ -158,11 +158,12 @@ def guarded_fold(valid: DataFrame, group: str | None = None, chunk_size: int = 6
         F.col("quantity").cast("bigint"),
         "opening",
         F.floor(F.col("seq") / F.lit(int(chunk_size))).cast("bigint").alias("chunk"),
-    )
-    chunk = Window.partitionBy("fold_group", "product_id", "chunk").orderBy("seq")
-    before = F.coalesce(F.sum(signed).over(chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).repartition("fold_group", "product_id", "chunk")  # rows that arrive by product alone would keep a busy one in one task
+    chunk = Window.partitionBy("fold_group", "product_id", "chunk")
+    before = F.coalesce(F.sum(signed).over(chunk.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rows = rows.withColumn("before", before).withColumn("__reach", F.when(F.col("is_out"), F.col("quantity") - F.col("before")))
-    ahead = chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # from the last row backwards: a frame that ends at the last row would be read anew for every row
+    ahead = chunk.orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = _stored(rows.withColumn("need", (F.max("__reach").over(ahead) + F.col("before")).cast("bigint")).drop("__reach"), "risky-requests")
     ends = rows.agg(F.min("chunk"), F.max("chunk")).first()
     if ends[0] == ends[1]:

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stockroom.operators import balance_maps, posting
 from stockroom.operators.balance_maps import ChunkMap
@@ -273,3 +274,17 @@ def test_products_with_a_huge_withdrawal_are_followed_in_order(spark, monkeypatc
     valid = spark.createDataFrame([(r["seq"], r["product_id"], r["type"] == "out", r["quantity"], 5) for r in reqs], "seq BIGINT, product_id BIGINT, is_out BOOLEAN, quantity BIGINT, opening BIGINT")
     got = {r.seq: (r.status, r.previous_quantity, r.new_quantity, r.available) for r in posting.guarded_fold(valid, chunk_size=8).collect()}
     assert got == sequential_post({1: 5, 2: 5}, reqs)
+
+
+def test_a_busy_product_is_looked_ahead_in_parallel_and_linear_time(spark, monkeypatch):
+    looked, stored = [], posting._stored
+    monkeypatch.setattr(posting, "_stored", lambda rows, label: looked.append(rows) or stored(rows, label))
+    valid = spark.range(4000).selectExpr("id AS seq", "1L AS product_id", "id % 2 = 0 AS is_out", "5L AS quantity", "0L AS opening").repartition("product_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        posting.guarded_fold(valid, chunk_size=100)
+        assert looked[0].select(F.spark_partition_id()).distinct().count() > 1
+        # a frame up to the last row is computed anew for every row
+        assert "unboundedfollowing" not in looked[0]._jdf.queryExecution().executedPlan().toString().lower()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
