@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.sequencing import running_sum
@@ -63,17 +63,29 @@ def _decide(frames):
         yield frame(close())
 
 
-def decide_batches(needs: DataFrame, chunk_size: int = 65536) -> DataFrame:
+def _chunks(rows: DataFrame, chunk_size: int) -> Column:
+    """A number for each range of ``batch_order`` that holds about ``chunk_size`` of ``rows``, rising with it."""
+    wanted = -(-rows.count() // int(chunk_size))
+    if wanted < 2:
+        return F.lit(0).cast("bigint")
+    shares = [i / wanted for i in range(1, wanted)]
+    ends = rows.agg(F.percentile_approx("batch_order", shares, max(10000, 10 * wanted))).first()[0]
+    return F.size(F.filter(F.lit(sorted(set(ends))), lambda end: end < F.col("batch_order"))).cast("bigint")
+
+
+def decide_batches(needs: DataFrame, chunk_size: int = 1 << 18) -> DataFrame:
     """``batch_id, product_id, start_balance, committed`` for every (batch, product).
 
     ``needs`` holds one row per (batch, product): ``batch_id, batch_order, product_id, opening`` (the stored balance), ``doomed``
     (some request fails whatever the balance), ``need`` (the smallest balance before the batch with which none
-    of its withdrawals is refused; NULL without any) and ``net`` (its effect if it commits).  Batches with an order within the same
-    ``chunk_size`` are decided by one task.  Every round is written to shared storage.
+    of its withdrawals is refused; NULL without any) and ``net`` (its effect if it commits).  Doomed batches move no
+    balance and take no part in the rounds; of the others, a task decides consecutive ones with about ``chunk_size`` rows.
+    Every round is written to shared storage.
     """
     work = new_work_dir(needs.sparkSession, "batch-rounds")
-    chunk = F.floor(F.col("batch_order") / F.lit(int(chunk_size))).cast("bigint")
-    state = needs.select("batch_id", "batch_order", "product_id", "opening", F.col("need").cast("bigint"), "net", chunk.alias("chunk"), F.when(F.col("doomed"), False).alias("committed"))
+    needs = write_table(needs.withColumn("need", F.col("need").cast("bigint")), f"{work}/needs")
+    able = needs.where(~F.col("doomed"))
+    state = able.select("batch_id", "batch_order", "product_id", "opening", "need", "net", _chunks(able, chunk_size).alias("chunk"), F.lit(None).cast("boolean").alias("committed"))
     state = write_table(state, f"{work}/round-0")
     number, is_open = 0, F.col("committed").isNull()
     while not state.where(is_open).isEmpty():
@@ -90,8 +102,10 @@ def decide_batches(needs: DataFrame, chunk_size: int = 65536) -> DataFrame:
         decided = bounded.repartition("chunk").sortWithinPartitions("chunk", "batch_order", "product_id").mapInPandas(_decide, ROUND_SCHEMA)
         settled = state.join(unsettled, "chunk", "left_anti").select(*decided.columns)
         state = write_table(settled.unionByName(decided), f"{work}/round-{number}")
+    committed = state.where("committed").select("batch_id").distinct().withColumn("committed", F.lit(True))
+    verdicts = needs.join(committed, "batch_id", "left").withColumn("committed", F.coalesce("committed", F.lit(False)))
     net = F.when(F.col("committed"), F.col("net")).otherwise(0)
-    started = running_sum(state, ["product_id"], ["batch_order"], net, F.col("chunk"), "moved", inclusive=False)
+    started = running_sum(verdicts, ["product_id"], ["batch_order"], net, F.floor(F.col("batch_order") / F.lit(65536)), "moved", inclusive=False)
     return started.select("batch_id", "product_id", (F.col("opening") + F.col("moved")).alias("start_balance"), "committed")
 
 

@@ -303,7 +303,7 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 # ---------------------------------------------------------------- all-or-nothing batches
 
-def apply_batches(products: DataFrame, requests: DataFrame, chunk_size: int = 65536) -> DataFrame:
+def apply_batches(products: DataFrame, requests: DataFrame, chunk_size: int = 1 << 18) -> DataFrame:
     """One outcome per request of all-or-nothing batches.
 
     ``batch_id, seq, position, product_id, status, committed, previous_quantity,
@@ -313,7 +313,7 @@ def apply_batches(products: DataFrame, requests: DataFrame, chunk_size: int = 65
     Within a batch each product's rows are independent of other products, so
     a batch commits exactly when, for each of its products, the committed
     balance meets that product's ``need``.  ``decide_batches`` settles that in parallel rounds over
-    one narrow row per (batch, product), each task taking the batches of ``chunk_size`` consecutive ``seq``.
+    one narrow row per (batch, product), each task taking consecutive batches with about ``chunk_size`` of them.
     Row statuses are then folded in parallel per (batch, product) from the balance before the batch.  The
     checked requests and the verdicts are stored in the shared checkpoint folder, since several branches read them.
     """

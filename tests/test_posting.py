@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockroom.operators import balance_maps, posting
+from stockroom.operators import balance_maps, batch_rounds, posting
 from stockroom.operators.balance_maps import ChunkMap
 from tests.helpers import frame, movement, product, request
 
@@ -288,3 +288,14 @@ def test_a_busy_product_is_looked_ahead_in_parallel_and_linear_time(spark, monke
         assert "unboundedfollowing" not in looked[0]._jdf.queryExecution().executedPlan().toString().lower()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_closely_dependent_batches_far_apart_take_one_round(spark, monkeypatch):
+    written, write = [], batch_rounds.write_table
+    monkeypatch.setattr(batch_rounds, "write_table", lambda rows, path: written.append(path.rpartition("/")[2]) or write(rows, path))
+    reqs = [request(1 + i * 100_000, 1, "in" if i % 3 == 2 else "out", 5, batch_id=i) for i in range(9)]
+    reqs += [request(2 + i * 100_000, 42, "in", 5, batch_id=100 + i) for i in range(9)]
+    cat = frame(spark, "products", [product(1, quantity=5)])
+    got = {r.seq: (r.position, r.status, r.committed, r.previous_quantity, r.new_quantity, r.available) for r in posting.apply_batches(cat, frame(spark, "movement_requests", reqs)).collect()}
+    assert got == sequential_batches({1: 5}, reqs)[0]
+    assert "round-1" in written and "round-2" not in written
