@@ -27,8 +27,8 @@ from stockroom.session import checkpoint_root
 
 FEATURES = ["out_1m", "out_3m", "out_6m", "out_12m", "in_1m", "in_3m", "sales_1m", "active_months", "month_of_year"]
 
-
 TARGET = 0
+ROWS_IN_A_PART = 500_000  # the model reads its rows some hundred times, each part from one task's memory
 
 
 def _month_index(ts, as_of) -> F.Column:
@@ -73,11 +73,19 @@ def monthly_features(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _in_small_parts(rows: DataFrame) -> DataFrame:
+    """Stored monthly rows in parts of about ``ROWS_IN_A_PART`` at most; smaller ones stay as they are."""
+    largest, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    if largest is None or largest <= ROWS_IN_A_PART:
+        return rows
+    return rows.repartition(-(-total // ROWS_IN_A_PART), "product_id", "m").sortWithinPartitions("product_id", "m")
+
+
 def fit_demand_model(training: DataFrame, seed: int = 0, max_iter: int = 30):
     """A gradient-boosted tree model of next-month units out, fitted with Spark ML."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=4, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(training.where(F.col("active_months") > 0))
+    return Pipeline(stages=[assembler, gbt]).fit(_in_small_parts(training.where(F.col("active_months") > 0)))
 
 
 def forecast_product_demand(products: DataFrame, ledger: DataFrame, as_of, seed: int = 0) -> DataFrame:

@@ -65,3 +65,14 @@ def test_forecast_covers_every_product(spark, small):
     rows = forecast.forecast_product_demand(cat, read_table(spark, small, "stock_transactions"), AS_OF).collect()
     assert len(rows) == cat.count()
     assert all(r.forecast_out_30d >= 0 and r.suggested_order_qty >= 0 for r in rows)
+
+
+def test_the_model_reads_its_rows_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "ROWS_IN_A_PART", 100, raising=False)
+    fitted = []
+    monkeypatch.setattr(forecast.Pipeline, "fit", lambda self, rows: fitted.append(rows))
+    months = spark.range(2000, numPartitions=1).selectExpr("id AS product_id", "-1 AS m", "1D AS active_months")
+    forecast.fit_demand_model(months)
+    forecast.fit_demand_model(months.limit(100))
+    sizes = [[r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()] for rows in fitted]
+    assert sum(sizes[0]) == 2000 and max(sizes[0]) < 200 and sizes[1] == [100]
