@@ -28,6 +28,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
 }
+ROWS_IN_A_PART = 1_000_000
 
 
 def _or_dash(c: str | Column) -> Column:
@@ -46,6 +47,9 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
 
     The data goes to a new sibling folder first; its part files are joined there in
     order, the joined file is renamed to ``path`` and the folder, made by this call, is removed.
+
+    A CSV file is read back in parallel, line by line.  Where fields hold line breaks, only a reader that starts at the top can
+    tell where rows begin: the part files then stay, and the same rows are read from them in parallel.
     """
     spark = rows.sparkSession
     names = list(labels)
@@ -53,13 +57,14 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
     staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     header = b""
     if fmt == "csv":
-        labelled.write.options(**CSV_OPTIONS | {"header": str(not single_file).lower()}).csv(staging)
+        labelled.write.options(**CSV_OPTIONS | {"header": str(not single_file).lower(), "maxRecordsPerFile": ROWS_IN_A_PART}).csv(staging)
         header = (",".join('"' + label.replace('"', '""') + '"' for label in labels.values()) + "\n").encode()
     elif fmt == "json":
         labelled.write.option("ignoreNullFields", "false").json(staging)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     final = path if single_file else staging
+    broken = single_file and fmt == "csv" and _has_line_breaks(spark, staging)
     if single_file:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -80,15 +85,37 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
             out.close()
         if not fs.rename(joined, jvm.org.apache.hadoop.fs.Path(path)):
             raise RuntimeError(f"could not move the export to {path}")
+        if broken:
+            return _read_parts(spark, staging, labels)
         fs.delete(folder, True)
-    return read_export(spark, final, labels, fmt)
+    return read_export(spark, final, labels, fmt, line_breaks=not single_file)
+
+
+def _has_line_breaks(spark, path: str) -> bool:
+    """Whether a field of fully quoted CSV files holds a line break: it cuts the row where a quote is still open."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return not spark.read.option("lineSep", "\n").text(path).where(F.contains(line, F.lit("\r")) | (quotes % 2 == 1)).isEmpty()
+
 
+def _read_parts(spark, folder: str, labels: dict[str, str]) -> DataFrame:
+    """Rows of CSV part files without headers, in the order of the files, each file by one task."""
+    schema = ", ".join(f"`{n}` STRING" for n in labels)
+    parts = spark.read.schema(schema).options(**CSV_OPTIONS | {"header": "false", "multiLine": "true"}).csv(folder)
+    name = F.col("_metadata.file_name")
+    place = [F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("__part"), name.alias("__file"), F.monotonically_increasing_id().alias("__row")]
+    rows = parts.select(*[F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(n) for n in labels], *place)
+    return rows.orderBy("__part", "__file", "__row").drop("__part", "__file", "__row")
 
-def read_export(spark, path: str, labels: dict[str, str], fmt: str = "csv") -> DataFrame:
-    """Rows of an export file, all strings, in file order, under their column names."""
+
+def read_export(spark, path: str, labels: dict[str, str], fmt: str = "csv", line_breaks: bool = True) -> DataFrame:
+    """Rows of an export file, all strings, in file order, under their column names.
+
+    A CSV file whose fields hold no ``line_breaks`` is read by many tasks, any other by one.
+    """
     schema = ", ".join(f"`{labels[n]}` STRING" for n in labels)
     if fmt == "csv":
-        df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
+        df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", line_breaks).option("enforceSchema", "false").csv(path)
     else:
         df = spark.read.schema(schema).json(path)
     return df.select(*[F.coalesce(F.col(f"`{labels[n]}`"), F.lit("")).alias(n) for n in labels])

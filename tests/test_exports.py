@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import decimal
 import json
@@ -59,6 +60,24 @@ def test_a_file_joins_parts_written_in_parallel(spark, scratch):
     assert exports.write_single_file(tasks.limit(0), f"{path}.none", {"n": "N"}).count() == 0
 
 
+def test_a_long_file_is_read_back_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_IN_A_PART", 300, raising=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for name, text in {"plain": 'a "b", c', "broken": 'a "\n" b', "returns": "a\rb\r\nc"}.items():
+            rows = spark.range(3000, numPartitions=2).select(F.col("id").cast("string").alias("n"), F.when(F.col("id") % 1000 == 7, text).otherwise("").alias("text"))
+            path = f"{scratch}/{name}.csv".replace("file:", "")
+            found = exports.write_single_file(rows, path, {"n": "N", "text": "Text"})
+            assert [tuple(r) for r in found.collect()] == [(str(i), text if i % 1000 == 7 else "") for i in range(3000)]
+            assert found.select(F.spark_partition_id()).distinct().count() > 1 or name != "plain"
+            with open(path, encoding="utf-8", newline="") as file:
+                assert [tuple(r) for r in csv.reader(file)] == [("N", "Text"), *(tuple(r) for r in found.collect())]
+            parts = list(Path(path).parent.glob(f"{name}.csv.parts-*/part-*"))
+            assert len(parts) == (0 if name == "plain" else 10)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_report_tables_end_with_a_total_line(spark, scratch):
     cat = frame(spark, "products", [product(1, price="10.005", quantity=2, type="A"), product(2, price="-1.00", quantity=3, type="B")])
     path = f"{scratch}/summary.json".replace("file:", "")
