@@ -154,11 +154,12 @@ def movement_detail(products: DataFrame, ledger: DataFrame, f: ReportFilter | No
 
 def _per_product_direction(rows: DataFrame) -> DataFrame:
     """Ledger rows of direction in/out reduced to one row per (product, direction)."""
+    count = F.sum if "movements" in rows.columns else F.count
     return (
         rows.select("product_id", direction().alias("transaction_type"), "quantity", movements(rows).alias("n"))
         .where(F.col("transaction_type").isin("in", "out"))
         .groupBy("product_id", "transaction_type")
-        .agg(F.sum("n").alias("n"), F.sum("quantity").cast("bigint").alias("q"))
+        .agg(count("n").alias("n"), F.sum("quantity").cast("bigint").alias("q"))
     )
 
 
