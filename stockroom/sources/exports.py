Notice line breaks while an export is written (export_movements_csv)

Symptom: A CSV export read all its part files once more, only to learn whether any field holds a line break.
Evidence: Exporting 4.0 million ledger rows read 12.12 million rows: the ledger and catalog, the part files as text, and the finished file.
Fix: The write itself now observes whether a field holds a line break, so the pass over the part files is gone; all CSV exports share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 827 s, shuffle 4.07 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 4.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4764 -> 3480 s, shuffle 24.53 -> 21.20 GB, spill 0.00 -> 0.00 GB, read 49.29 -> 26.81 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 271 MB; with hot keys, at 1 GB of input CPU 941 -> 805 s, shuffle 3.86 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.40 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockroom.functions import ReportFilter
@@ -56,7 +56,9 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
     labelled = rows.select(*[F.coalesce(F.col(n).cast("string"), F.lit("")).alias(labels[n]) for n in names])
     staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     header = b""
+    written = Observation()
     if fmt == "csv":
+        labelled = labelled.observe(written, F.bool_or(_has_line_breaks(labels)).alias("line_breaks"))
         labelled.write.options(**CSV_OPTIONS | {"header": str(not single_file).lower(), "maxRecordsPerFile": ROWS_IN_A_PART}).csv(staging)
         header = (",".join('"' + label.replace('"', '""') + '"' for label in labels.values()) + "\n").encode()
     elif fmt == "json":
@@ -64,7 +66,7 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     final = path if single_file else staging
-    broken = single_file and fmt == "csv" and _has_line_breaks(spark, staging)
+    broken = single_file and fmt == "csv" and bool(written.get.get("line_breaks"))
     if single_file:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -91,11 +93,10 @@ def write_single_file(rows: DataFrame, path: str, labels: dict[str, str], fmt: s
     return read_export(spark, final, labels, fmt, line_breaks=not single_file)
 
 
-def _has_line_breaks(spark, path: str) -> bool:
-    """Whether a field of fully quoted CSV files holds a line break: it cuts the row where a quote is still open."""
-    line = F.col("value")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    return not spark.read.option("lineSep", "\n").text(path).where(F.contains(line, F.lit("\r")) | (quotes % 2 == 1)).isEmpty()
+def _has_line_breaks(labels: dict[str, str]) -> Column:
+    """Whether any labelled field of a row holds a line break; collected while the rows are written, so no file is read for it."""
+    text = F.concat(*[F.col(f"`{label}`") for label in labels.values()])
+    return F.contains(text, F.lit("\n")) | F.contains(text, F.lit("\r"))
 
 
 def _read_parts(spark, folder: str, labels: dict[str, str]) -> DataFrame:

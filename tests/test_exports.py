@@ -9,6 +9,7 @@ import json
 from pathlib import Path
 
 from pyspark import TaskContext
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from stockroom.operators import movements
@@ -78,6 +79,16 @@ def test_a_long_file_is_read_back_by_many_tasks(spark, scratch, monkeypatch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_line_breaks_are_noticed_while_the_rows_are_written(spark, scratch, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "text", None)  # no pass over the written files looks for them
+    for name, text in {"none": "a", "feed": "a\nb", "return": "\r"}.items():
+        rows = spark.createDataFrame([(None, None), ("", text), (text, None)], "n STRING, text STRING").coalesce(1)
+        path = f"{scratch}/{name}.csv".replace("file:", "")
+        found = exports.write_single_file(rows, path, {"n": "N (first)", "text": "Text"}).collect()
+        assert [tuple(r) for r in found] == [("", ""), ("", text), (text, "")]
+        assert bool(list(Path(path).parent.glob(f"{name}.csv.parts-*"))) == (name != "none")
+
+
 def test_report_tables_end_with_a_total_line(spark, scratch):
     cat = frame(spark, "products", [product(1, price="10.005", quantity=2, type="A"), product(2, price="-1.00", quantity=3, type="B")])
     path = f"{scratch}/summary.json".replace("file:", "")
