@@ -135,7 +135,7 @@ def movement_detail(products: DataFrame, ledger: DataFrame, f: ReportFilter | No
         F.col("price").alias("product_price"),
     )
     joined = rows.join(details, rows["product_id"] == details["__pid"], "inner" if inner else "left")
-    return joined.select(
+    newest_first = joined.select(
         "id",
         "transaction_type",
         "quantity",
@@ -148,8 +148,8 @@ def movement_detail(products: DataFrame, ledger: DataFrame, f: ReportFilter | No
         "product_type",
         "product_brand",
         "product_price",
-        (F.col("quantity") * F.col("product_price")).cast("decimal(21,2)").alias("transaction_value"),
     ).orderBy(*_newest_first())
+    return newest_first.withColumn("transaction_value", (F.col("quantity") * F.col("product_price")).cast("decimal(21,2)"))
 
 
 def _per_product_direction(rows: DataFrame) -> DataFrame:

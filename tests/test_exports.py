@@ -51,6 +51,26 @@ def test_movements_csv_marks_missing_products(spark, scratch):
     assert rows["NaN"].Product == "Unknown" and rows["NaN"].Action == "out"
 
 
+def test_movements_keep_their_order_and_rows_on_odd_input(spark, scratch):
+    cat = frame(spark, "products", [product(1, price="0.05") | {"name": ""}, product(2, name="A", price=None), product(2, name="A", price=None), product(None, code="N")])
+    ledger = frame(
+        spark,
+        "stock_transactions",
+        [movement(5, 1, "in", 3, None), movement(6, None, None, 2, None, reference_number=""), movement(1, 1, "IN ", None, AT), movement(2, 2, "out", 4, AT)],
+    )
+    detail = [(r.id, r.product_name, r.transaction_value) for r in movements.movement_detail(cat, ledger).collect()]
+    assert detail == [(2, "A", None), (2, "A", None), (1, "", None), (6, None, None), (5, "", decimal.Decimal("0.15"))]
+    rows = [tuple(r) for r in exports.export_movements_csv(cat, ledger, f"{scratch}/odd.csv".replace("file:", "")).collect()]
+    day = "05/03/2025"
+    assert rows == [
+        (day, "A", "Tools", "out", "4", "NaN", "-"),
+        (day, "A", "Tools", "out", "4", "NaN", "-"),
+        (day, "Unknown", "Tools", "IN ", "", "", "-"),
+        ("", "Unknown", "-", "", "2", "NaN", "-"),
+        ("", "Unknown", "Tools", "in", "3", "0.15", "-"),
+    ]
+
+
 def test_a_file_joins_parts_written_in_parallel(spark, scratch):
     rows = spark.range(1000, numPartitions=7).select(F.col("id").cast("string").alias("n"))
     tasks = rows.select(F.udf(lambda n: f"{n} {TaskContext.get().partitionId()}")("n").alias("n"))

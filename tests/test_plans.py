@@ -62,3 +62,8 @@ def test_ledger_aggregates_run_before_the_catalog_join(spark, small):
     text = plan_text(reports(spark, small)["movement_by_type"])
     join_at = text.index("Join")
     assert text.index("partial_count", join_at) > join_at
+
+
+def test_movement_values_are_made_after_the_sort(spark, small):
+    text = plan_text(movements.movement_detail(read_table(spark, small, "products"), read_table(spark, small, "stock_transactions")))
+    assert text.count("rangepartitioning") == 1 and text.rindex("AS transaction_value") < text.index("rangepartitioning")
