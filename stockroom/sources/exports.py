Format exported movements after the sort (export_movements_csv)

Symptom: The export made its date, quantity and value texts twice: once to find the sort's ranges, once to move the rows.
Evidence: Over 4.0 million ledger rows it wrote 378 MB of shuffle and read 512 MB; 244 MB of it were formatted rows that also carried the stored time and id to sort by.
Fix: Movements are sorted as stored and formatted afterwards, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 827 s, shuffle 4.07 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 4.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4764 -> 3480 s, shuffle 24.53 -> 21.20 GB, spill 0.00 -> 0.00 GB, read 49.29 -> 26.81 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 271 MB; with hot keys, at 1 GB of input CPU 941 -> 805 s, shuffle 3.86 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.40 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -172,8 +172,10 @@ MOVEMENT_LABELS = {
 
 
 def _movement_rows(detail: DataFrame, date_pattern: str, missing_value: str) -> DataFrame:
+    """Movements as display strings, newest first; they are made after the sort, which moves the shorter stored values."""
     value = F.when(F.col("product_price").isNull(), F.lit(missing_value)).otherwise(_money(F.col("quantity") * F.col("product_price")))
-    return detail.select(
+    newest_first = detail.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
+    return newest_first.select(
         F.coalesce(F.date_format("created_at", date_pattern), F.lit("")).alias("Date"),
         F.when(F.col("product_name").isNull() | (F.col("product_name") == ""), F.lit("Unknown")).otherwise(F.col("product_name")).alias("Product"),
         _or_dash("product_type").alias("Type"),
@@ -181,9 +183,7 @@ def _movement_rows(detail: DataFrame, date_pattern: str, missing_value: str) ->
         F.col("quantity").cast("string").alias("Quantity"),
         value.alias("Value"),
         _or_dash("reference_number").alias("Reference"),
-        "created_at",
-        "id",
-    ).orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc()).drop("created_at", "id")
+    )
 
 
 def export_movements_csv(products: DataFrame, ledger: DataFrame, path: str, f: ReportFilter | None = None) -> DataFrame:

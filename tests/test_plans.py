@@ -6,6 +6,7 @@ import datetime as dt
 
 from stockroom.functions import ReportFilter
 from stockroom.operators import movements, replenishment, sales, valuation
+from stockroom.sources import exports
 from stockroom.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -67,3 +68,9 @@ def test_ledger_aggregates_run_before_the_catalog_join(spark, small):
 def test_movement_values_are_made_after_the_sort(spark, small):
     text = plan_text(movements.movement_detail(read_table(spark, small, "products"), read_table(spark, small, "stock_transactions")))
     assert text.count("rangepartitioning") == 1 and text.rindex("AS transaction_value") < text.index("rangepartitioning")
+
+
+def test_exported_texts_are_made_after_the_sort(spark, small, monkeypatch):
+    monkeypatch.setattr(exports, "write_single_file", lambda rows, *_: rows)
+    text = plan_text(exports.export_movements_csv(read_table(spark, small, "products"), read_table(spark, small, "stock_transactions"), ""))
+    assert text.count("rangepartitioning") == 1 and text.rindex("date_format") < text.index("rangepartitioning")
